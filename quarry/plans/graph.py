@@ -250,3 +250,16 @@ def pagerank_top_nodes(spark: SparkSession, base_dir: str, out_dir: str | None =
         write_tsv(stored.where(F.col("rounds") == k).orderBy("rank").select("node", "score"),
                   f"{out}/top_{k}.tsv", single_file=True)
     return stored
+
+
+# ---------------------------------------------------------------- packed binary index
+
+
+def packed_degree_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Out-degree index written as 16-byte little-endian ``(node, degree)`` records and
+    read back; every reading task takes whole records only."""
+    from quarry.sources.packed import read_packed, write_packed
+
+    out = output_folder(spark, "packed_degree_roundtrip", out_dir)
+    write_packed(g.out_degree(_edges(spark, base_dir)), f"{out}/records", "<qq")
+    return read_packed(spark, f"{out}/records", ["node", "out_degree"], "<qq")

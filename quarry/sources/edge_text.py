@@ -20,7 +20,7 @@ STATUS_BAD = "quarantine"
 
 def classify_edge_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``status``, ``reason`` and the parsed ``src``, ``dst``, ``weight`` to each line."""
-    text = F.regexp_replace(F.col(line_col), "\r$", "")
+    text = F.regexp_replace(F.col(line_col), "\r\\z", "")
     fields = F.split(text, "\t", -1)
     parts = [F.get(fields, i) for i in range(3)]
     shaped = F.forall(fields, lambda f: f.rlike(INTEGER_PATTERN))
