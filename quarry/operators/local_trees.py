@@ -1,0 +1,131 @@
+"""Growing the subtree under one small node inside a single task (NumPy).
+
+The distributed grower hands a node here once it holds at most a bounded number of rows,
+so one task never receives an unbounded group. The rules are the distributed ones:
+weighted counts, every distinct value a candidate (numeric ``x <= v``, text ``x == v``),
+gains compared after rounding to 12 decimals with ties to the smallest value and then
+the alphabetically first feature, splits only above ``min_gain``, leaves by majority with
+a tie giving 1, children of node i at 2i + 1 and 2i + 2, and the same seeded feature
+subsets per node. This module imports only NumPy, pandas and hashlib, so it can be
+shipped to the Python workers by value.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+import numpy as np
+import pandas as pd
+
+_LN2 = np.log(2.0)
+
+
+def _h(text: str) -> int:
+    return int(hashlib.md5(text.encode("utf-8")).hexdigest()[:13], 16)
+
+
+def _entropy(pos, n):
+    pos = np.asarray(pos, dtype=float)
+    n = np.asarray(n, dtype=float)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        p = pos / n
+        q = 1.0 - p
+        h = -p * (np.log(p) / _LN2) - q * (np.log(q) / _LN2)
+    return np.where((p > 0) & (p < 1), h, 0.0)
+
+
+def _gain(n, pos, nl, pl):
+    nr = n - nl
+    pr = pos - pl
+    with np.errstate(divide="ignore", invalid="ignore"):
+        wl = np.where(n > 0, nl / n, 0.0)
+        wr = np.where(n > 0, nr / n, 0.0)
+    return _entropy(pos, n) - wl * _entropy(pl, nl) - wr * _entropy(pr, nr)
+
+
+def feature_subset(features, seed: int, tree: int, node: int):
+    d = len(features)
+    size = 1 + _h(f"{seed}:{tree}:{node}:size") % d
+    ranked = sorted(features, key=lambda f: (_h(f"{seed}:{tree}:{node}:{f}"), f))
+    return set(ranked[:size])
+
+
+def _best_numeric(x, w, wy, n, pos):
+    keep = ~np.isnan(x)
+    if not keep.any():
+        return None
+    order = np.argsort(x[keep], kind="stable")
+    xs = x[keep][order]
+    cw = np.cumsum(w[keep][order])
+    cp = np.cumsum(wy[keep][order])
+    last = np.r_[np.nonzero(np.diff(xs))[0], len(xs) - 1]
+    gains = _gain(n, pos, cw[last], cp[last])
+    rounded = np.round(gains, 12)
+    i = int(np.argmax(rounded))
+    return float(rounded[i]), float(xs[last][i]), None, float(gains[i])
+
+
+def _best_text(x, w, wy, n, pos):
+    frame = pd.DataFrame({"x": x, "w": w, "wy": wy})
+    frame = frame[frame["x"].notna()]
+    if frame.empty:
+        return None
+    grouped = frame.groupby("x", sort=True)[["w", "wy"]].sum()
+    values = sorted(grouped.index.tolist())
+    grouped = grouped.loc[values]
+    gains = _gain(n, pos, grouped["w"].to_numpy(), grouped["wy"].to_numpy())
+    rounded = np.round(gains, 12)
+    i = int(np.argmax(rounded))
+    return float(rounded[i]), None, values[i], float(gains[i])
+
+
+def grow_subtree(pdf: pd.DataFrame, numeric, categorical, depth: int, feature_seed,
+                 min_rows: float, min_gain: float, max_depth: int) -> pd.DataFrame:
+    """Node rows (tree, node, depth, rows, positives, label, is_leaf, feature, num_value,
+    cat_value, gain, left, right) of the subtree rooted at the group's node."""
+    tree = int(pdf["tree"].iloc[0])
+    root = int(pdf["node"].iloc[0])
+    w = pdf["weight"].to_numpy(dtype=float)
+    y = pdf["y"].to_numpy(dtype=float)
+    wy = w * y
+    num = {f: pdf[f].to_numpy(dtype=float) for f in numeric}
+    cat = {f: pdf[f].astype(object).where(pdf[f].notna(), None).to_numpy() for f in categorical}
+    features = list(numeric) + list(categorical)
+    out = []
+    stack = [(root, depth, np.arange(len(pdf)))]
+    while stack:
+        node, level, idx = stack.pop()
+        n = float(w[idx].sum())
+        pos = float(wy[idx].sum())
+        label = int(pos * 2 >= n)
+        best = None
+        if 0 < pos < n and n > min_rows and level < max_depth:
+            allowed = (set(features) if feature_seed is None
+                       else feature_subset(features, feature_seed, tree, node))
+            for f in sorted(allowed):
+                if f in num:
+                    cand = _best_numeric(num[f][idx], w[idx], wy[idx], n, pos)
+                else:
+                    cand = _best_text(cat[f][idx], w[idx], wy[idx], n, pos)
+                if cand is not None and (best is None or cand[0] > best[1][0]):
+                    best = (f, cand)
+            if best is not None and not best[1][3] > min_gain:
+                best = None
+        if best is None:
+            out.append((tree, node, level, n, pos, label, True, None, None, None, None, None, None))
+            continue
+        f, (_, num_value, cat_value, gain) = best
+        if f in num:
+            left_mask = num[f][idx] <= num_value
+        else:
+            left_mask = np.array([v == cat_value for v in cat[f][idx]], dtype=bool)
+        out.append((tree, node, level, n, pos, label, False, f, num_value, cat_value, gain,
+                    2 * node + 1, 2 * node + 2))
+        stack.append((2 * node + 2, level + 1, idx[~left_mask]))
+        stack.append((2 * node + 1, level + 1, idx[left_mask]))
+    cols = ["tree", "node", "depth", "rows", "positives", "label", "is_leaf", "feature",
+            "num_value", "cat_value", "gain", "left", "right"]
+    frame = pd.DataFrame(out, columns=cols)
+    for c in ("left", "right"):
+        frame[c] = frame[c].astype("Int64")
+    return frame

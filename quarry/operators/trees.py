@@ -233,18 +233,40 @@ def _route_left(numeric: Sequence[str], categorical: Sequence[str]) -> Column:
     return F.coalesce(*tests, F.lit(False))
 
 
+def _subtree_grower(numeric, categorical, depth, feature_seed, min_rows, min_gain, max_depth):
+    """The one-argument function ``applyInPandas`` runs per small node."""
+    from quarry.operators import local_trees
+
+    def grow(pdf):
+        return local_trees.grow_subtree(pdf, numeric, categorical, depth, feature_seed,
+                                        min_rows, min_gain, max_depth)
+
+    return grow
+
+
 def fit_trees(spark: SparkSession, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
               label: str, work_dir: str, weights: DataFrame | None = None, row_id: str = "row_id",
               feature_seed: int | None = None, min_rows: int = 0, min_gain: float = MIN_GAIN,
-              max_depth: int = 60, buckets: int = 16) -> DataFrame:
+              max_depth: int = 60, buckets: int = 16, local_rows: int = 200_000) -> DataFrame:
     """Grow one tree per ``tree`` in ``weights`` (or a single tree 0 on all rows).
 
     A node becomes a leaf when it is pure, has ``<= min_rows`` rows, reaches ``max_depth``,
     or no split gains more than ``min_gain``; a leaf takes the majority label, a tie
     giving 1. With ``feature_seed`` each node considers a seeded random feature subset.
-    Each level's nodes and row assignments are written under ``work_dir``.
-    Returns the node table (see ``NODE_SCHEMA``).
+
+    Nodes holding more than ``local_rows`` rows are split level by level with distributed
+    aggregates; a node at or below it (a bounded group) has its whole subtree grown in one
+    task by ``applyInPandas`` with the same rules, so deep levels do not each cost a round
+    of Spark jobs. ``local_rows=0`` keeps every level distributed. Each level's nodes and
+    row assignments are written under ``work_dir``. Returns the node table (``NODE_SCHEMA``).
     """
+    import sys
+
+    from pyspark import StorageLevel, cloudpickle
+
+    from quarry.operators import local_trees
+
+    cloudpickle.register_pickle_by_value(sys.modules[local_trees.__name__])
     features = list(numeric) + list(categorical)
     data = df.select(F.col(row_id).alias("row_id"), *features,
                      (F.col(label) != 0).cast("int").alias("y"))
@@ -260,10 +282,30 @@ def fit_trees(spark: SparkSession, df: DataFrame, numeric: Sequence[str], catego
     levels = []
     depth = 0
     while True:
-        assign = spark.read.parquet(assign_path)
-        joined = assign.join(data, "row_id")
-        totals = joined.groupBy("tree", "node").agg(
-            F.sum("weight").alias("rows"), F.sum(F.col("weight") * F.col("y")).alias("positives"))
+        joined = (spark.read.parquet(assign_path).join(data, "row_id")
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+        totals_path = f"{work_dir}/totals_{depth}"
+        joined.groupBy("tree", "node").agg(
+            F.sum("weight").alias("rows"), F.sum(F.col("weight") * F.col("y")).alias("positives"),
+            F.count(F.lit(1)).alias("_members")).write.parquet(totals_path)
+        totals = spark.read.parquet(totals_path)
+        big = F.col("_members") > F.lit(local_rows)
+        if local_rows > 0:
+            grow = _subtree_grower(list(numeric), list(categorical), depth, feature_seed,
+                                   float(min_rows), min_gain, max_depth)
+            small = totals.where(~big).select("tree", "node")
+            local_path = f"{work_dir}/local_{depth}"
+            (joined.join(small, ["tree", "node"], "left_semi")
+             .select("tree", "node", "weight", "y", *features)
+             .groupBy("tree", "node").applyInPandas(grow, NODE_SCHEMA)
+             .write.parquet(local_path))
+            levels.append(spark.read.parquet(local_path))
+            if totals.where(big).limit(1).count() == 0:
+                joined.unpersist()
+                break
+            totals = totals.where(big)
+            joined = joined.join(totals.select("tree", "node"), ["tree", "node"], "left_semi")
+        totals = totals.drop("_members")
         cells = feature_cells(joined.withColumnRenamed("weight", "w"), numeric, categorical,
                               ["tree", "node", "w", "y"])
         if feature_seed is not None:
@@ -289,6 +331,7 @@ def fit_trees(spark: SparkSession, df: DataFrame, numeric: Sequence[str], catego
         splits = level.where(~F.col("is_leaf")).select("tree", "node", "feature", "num_value",
                                                        "cat_value", "left", "right")
         if splits.limit(1).count() == 0:
+            joined.unpersist()
             break
         routed = (joined.join(splits, ["tree", "node"])
                   .select("tree", "row_id", "weight",
@@ -297,6 +340,7 @@ def fit_trees(spark: SparkSession, df: DataFrame, numeric: Sequence[str], catego
         depth += 1
         assign_path = f"{work_dir}/assign_{depth}"
         routed.write.parquet(assign_path)
+        joined.unpersist()
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)

@@ -170,3 +170,24 @@ CASES = [
 def test_tree_jobs_match_sql(spark, small_dir, odd_dir, job, sql):
     for base in (small_dir, odd_dir):
         assert_matches_sql(job(spark, base), base, sql)
+
+
+def _node_rows(nodes):
+    cols = ["tree", "node", "depth", "is_leaf", "label", "feature", "num_value", "cat_value",
+            "left", "right"]
+    return sorted(tuple(r) for r in nodes.select(*cols).collect())
+
+
+def test_local_subtrees_equal_distributed_levels(spark, small_dir):
+    samples = plans._samples(spark, small_dir)
+    weights = tr.bootstrap_weights(spark, samples, "row_id", 3, 5)
+    for kwargs in ({}, {"weights": weights, "feature_seed": 11}):
+        local = tr.fit_trees(spark, samples, plans.NUMERIC, plans.CATEGORICAL, "label",
+                             job_folder(spark, "test_local_tree"), **kwargs)
+        spread = tr.fit_trees(spark, samples, plans.NUMERIC, plans.CATEGORICAL, "label",
+                              job_folder(spark, "test_spread_tree"), local_rows=0, **kwargs)
+        a, b = _node_rows(local), _node_rows(spread)
+        assert len(a) == len(b) and len(a) > 3
+        for x, y in zip(a, b):
+            assert x[:6] == y[:6] and x[7:] == y[7:]
+            assert (x[6] is None and y[6] is None) or abs(x[6] - y[6]) < 1e-12
