@@ -258,3 +258,18 @@ def related_title_graph(spark: SparkSession, base_dir: str, out_dir: str | None
     write_csv(edges.select(F.col("src").alias("Source"), F.col("dst").alias("Target")),
               f"{out}/edges.csv", header=True)
     return edges
+
+
+RELATED_TITLE_NODES_SQL = f"""
+SELECT node, count(*) AS link_ends, 3.0 * sqrt(count(*)) AS radius
+FROM (SELECT src AS node FROM ({RELATED_TITLE_GRAPH_SQL}) UNION ALL SELECT dst FROM ({RELATED_TITLE_GRAPH_SQL}))
+GROUP BY node
+"""
+
+
+def related_title_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nodes of the related-title graph with their link ends and radius 3 * sqrt(ends),
+    the node list a force-directed drawing of that graph needs."""
+    from quarry.operators.graph import node_sizes
+
+    return node_sizes(related_title_graph(spark, base_dir), 3.0)

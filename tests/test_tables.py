@@ -27,6 +27,7 @@ CASES = [
     (catalog.first_similar_per_title, catalog.FIRST_SIMILAR_SQL),
     (catalog.drop_reciprocal_edges, catalog.SIMILAR_EDGES_SQL),
     (catalog.related_title_graph, catalog.RELATED_TITLE_GRAPH_SQL),
+    (catalog.related_title_nodes, catalog.RELATED_TITLE_NODES_SQL),
     (cleaning.recode_binary, cleaning.RECODED_GENDER_SQL),
     (cleaning.fill_nulls, cleaning.FILLED_CATEGORIES_SQL),
     (cleaning.replace_value, cleaning.REPLACED_AGE_SQL),
