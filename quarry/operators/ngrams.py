@@ -7,6 +7,8 @@ grouping is by the exact bigram text: case, spacing and Unicode form all matter.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,15 +19,17 @@ def filter_min_support(df: DataFrame, min_occurrences: int = 300, min_books: int
                     & (F.col("books") >= F.lit(min_books)))
 
 
-def ratio_of_sums(df: DataFrame, key: str, num: str, den: str,
+def ratio_of_sums(df: DataFrame, key: str | Sequence[str], num: str, den: str,
                   num_name: str | None = None, den_name: str | None = None) -> DataFrame:
-    """``(key, sum(num), sum(den), ratio)`` with the ratio of the sums as a double.
+    """``(key..., sum(num), sum(den), ratio)`` with the ratio of the sums as a double.
 
-    Sums are exact 64-bit integers; a zero denominator gives a null ratio.
+    ``key`` is one column or several. Sums are exact 64-bit integers; a zero denominator
+    gives a null ratio.
     """
     num_name = num_name or num
     den_name = den_name or den
-    return (df.groupBy(key)
+    keys = [key] if isinstance(key, str) else list(key)
+    return (df.groupBy(*keys)
             .agg(F.sum(num).cast("long").alias(num_name), F.sum(den).cast("long").alias(den_name))
             .withColumn("ratio", F.try_divide(F.col(num_name).cast("double"),
                                               F.col(den_name).cast("double"))))
@@ -37,6 +41,17 @@ def bigram_ratios(df: DataFrame, min_occurrences: int = 300, min_books: int = 12
                          "bigram", "occurrences", "books")
 
 
+def yearly_bigram_ratios(df: DataFrame, min_occurrences: int = 300, min_books: int = 12) -> DataFrame:
+    """``(bigram, year, occurrences, books, ratio)`` per bigram and year over supported rows.
+
+    A row with a null year passes the support filter but has no year to count under, so
+    it drops out here. The aggregate is partial per task, so a bigram holding a large share
+    of all rows still reaches the shuffle as one row per task and year.
+    """
+    supported = filter_min_support(df, min_occurrences, min_books).where(F.col("year").isNotNull())
+    return ratio_of_sums(supported, ["bigram", "year"], "occurrences", "books")
+
+
 def top_k_by_ratio(ratios: DataFrame, key: str = "bigram", k: int = 15) -> DataFrame:
     """``(key, ratio, position)``: the k highest ratios, ties by key in code-point order.
 

@@ -224,13 +224,36 @@ NODE_SCHEMA = ("tree int, node long, depth int, rows double, positives double, l
                "left long, right long")
 
 
-def _route_left(numeric: Sequence[str], categorical: Sequence[str]) -> Column:
-    """Whether a row goes left at its node's split (unknown text and nulls go right)."""
-    tests = ([F.when(F.col("feature") == F.lit(f), F.col(f).cast("double") <= F.col("num_value"))
-              for f in numeric]
-             + [F.when(F.col("feature") == F.lit(f), F.col(f).cast("string") == F.col("cat_value"))
-                for f in categorical])
-    return F.coalesce(*tests, F.lit(False))
+def _feature_arrays(numeric: Sequence[str], categorical: Sequence[str]) -> list[Column]:
+    """A row's features as two arrays, numbers and texts, in the given feature order."""
+    nums = F.array(*[F.col(f).cast("double") for f in numeric]) if numeric else F.array().cast("array<double>")
+    cats = F.array(*[F.col(f).cast("string") for f in categorical]) if categorical else F.array().cast("array<string>")
+    return [nums.alias("_nums"), cats.alias("_cats")]
+
+
+def _with_feature_index(splits: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+    """Add the 1-based array position of each split's feature (``_num_idx`` or ``_cat_idx``)."""
+    def position(names):
+        if not names:
+            return F.lit(None).cast("int")
+        found = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("feature")).cast("int")
+        return F.when(found > 0, found)
+    return splits.withColumns({"_num_idx": position(numeric), "_cat_idx": position(categorical)})
+
+
+def _route_left() -> Column:
+    """Whether a row goes left at its node's split (unknown text and nulls go right).
+
+    The split's feature is looked up by position in the row's feature arrays, so the test
+    is one expression whatever the number of features, and stays small when many tree
+    levels are planned in one stage.
+    """
+    return F.coalesce(
+        F.when(F.col("_num_idx").isNotNull(),
+               F.element_at("_nums", F.col("_num_idx")) <= F.col("num_value")),
+        F.when(F.col("_cat_idx").isNotNull(),
+               F.element_at("_cats", F.col("_cat_idx")) == F.col("cat_value")),
+        F.lit(False))
 
 
 def _subtree_grower(numeric, categorical, depth, feature_seed, min_rows, min_gain, max_depth):
@@ -333,9 +356,10 @@ def fit_trees(spark: SparkSession, df: DataFrame, numeric: Sequence[str], catego
         if splits.limit(1).count() == 0:
             joined.unpersist()
             break
-        routed = (joined.join(splits, ["tree", "node"])
+        routed = (joined.select("tree", "node", "row_id", "weight", *_feature_arrays(numeric, categorical))
+                  .join(_with_feature_index(splits, numeric, categorical), ["tree", "node"])
                   .select("tree", "row_id", "weight",
-                          F.when(_route_left(numeric, categorical), F.col("left"))
+                          F.when(_route_left(), F.col("left"))
                           .otherwise(F.col("right")).alias("node")))
         depth += 1
         assign_path = f"{work_dir}/assign_{depth}"
@@ -355,24 +379,24 @@ def predict(df: DataFrame, nodes: DataFrame, numeric: Sequence[str], categorical
     tree in ``nodes`` scores every row. One join per tree level; the node table is joined
     by key, so AQE broadcasts it when it is small.
     """
-    features = list(numeric) + list(categorical)
-    rows = df.select(F.col(row_id).alias("row_id"), *features)
+    rows = df.select(F.col(row_id).alias("row_id"), *_feature_arrays(numeric, categorical))
     if pairs is None:
         trees = [r[0] for r in nodes.select("tree").distinct().collect()]
         start = rows.select(F.explode(F.array(*[F.lit(t) for t in trees])).alias("tree"), "row_id",
-                            *features)
+                            "_nums", "_cats")
     else:
         start = pairs.select("tree", "row_id").join(rows, "row_id")
     max_depth = nodes.agg(F.max("depth")).first()[0] or 0
-    table = nodes.select("tree", "node", "is_leaf", "label", "feature", "num_value", "cat_value",
-                         "left", "right")
+    table = _with_feature_index(
+        nodes.select("tree", "node", "is_leaf", "label", "feature", "num_value", "cat_value",
+                     "left", "right"), numeric, categorical)
     current = start.withColumn("node", F.lit(0).cast("long"))
     for _ in range(max_depth):
         stepped = current.join(table, ["tree", "node"])
         current = stepped.select(
-            "tree", "row_id", *features,
+            "tree", "row_id", "_nums", "_cats",
             F.when(F.col("is_leaf"), F.col("node"))
-             .when(_route_left(numeric, categorical), F.col("left"))
+             .when(_route_left(), F.col("left"))
              .otherwise(F.col("right")).alias("node"))
     return (current.join(table.select("tree", "node", "label"), ["tree", "node"])
             .select("tree", "row_id", F.col("label").alias("prediction")))

@@ -19,7 +19,7 @@ NEIGHBOURS = 5
 
 LATEST_TITLES_SQL = """
 SELECT id, title, original_language, release_date, genre_ids, adult, popularity, vote_count,
-       imdb_rating, wins_noms, budget, is_good_rating, fetched_at
+       imdb_rating, wins_noms, budget, is_good_rating, CAST(fetched_at AS TIMESTAMP) AS fetched_at
 FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn FROM titles)
 WHERE rn = 1
 """
@@ -138,6 +138,19 @@ RELATED_TITLE_GRAPH_SQL = _drop_reciprocal_sql(
     f"SELECT source_id AS src, target AS dst FROM ({FIRST_SIMILAR_SQL}) "
     f"WHERE source_id IN (SELECT id FROM ({TOP_TITLES_SQL}))")
 
+WINS_BIN_WIDTH = 25
+
+TITLE_RATING_BUCKETS_SQL = f"""
+SELECT CASE WHEN is_good_rating = '0' THEN 'bad rating' ELSE 'good rating' END AS rating_class,
+       CAST(floor(imdb_rating) AS INTEGER) AS rating_bin,
+       CAST(floor(wins_noms / 25) * 25 AS INTEGER) AS wins_bin,
+       count(*) AS titles,
+       avg(popularity) AS mean_popularity
+FROM ({LATEST_TITLES_SQL})
+WHERE imdb_rating IS NOT NULL AND wins_noms IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
 
 def latest_title_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current row per title id: its most recent fetch."""
@@ -273,3 +286,21 @@ def related_title_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     from quarry.operators.graph import node_sizes
 
     return node_sizes(related_title_graph(spark, base_dir), 3.0)
+
+
+def title_rating_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current titles per rating class, whole-point rating bin and wins-and-nominations bin.
+
+    The cells of a binned version of the rating / wins scatter chart: ``rating_bin`` is the
+    rating rounded down to a whole point, ``wins_bin`` the lower bound of a 25-wide bin of
+    wins plus nominations. Titles without a rating or a wins count have no cell. One
+    partial aggregate, so no title row crosses the shuffle.
+    """
+    t = cat.label_binary_class(latest_title_snapshot(spark, base_dir)).where(
+        F.col("imdb_rating").isNotNull() & F.col("wins_noms").isNotNull())
+    width = F.lit(WINS_BIN_WIDTH)
+    return t.groupBy(
+        "rating_class",
+        F.floor("imdb_rating").cast("int").alias("rating_bin"),
+        (F.floor(F.col("wins_noms") / width) * width).cast("int").alias("wins_bin"),
+    ).agg(F.count(F.lit(1)).alias("titles"), F.avg("popularity").alias("mean_popularity"))

@@ -59,6 +59,18 @@ SELECT product_id, count(*) AS purchases,
 FROM purchases GROUP BY product_id
 """
 
+PURCHASE_SEGMENTS_SQL = f"""
+SELECT CAST(CASE WHEN gender = 'M' THEN 0 ELSE 1 END AS INTEGER) AS gender,
+       CASE WHEN age = '55+' THEN '56-100' ELSE age END AS age,
+       city_category,
+       count(*) AS purchases,
+       count({_PURCHASE_VALUE}) AS priced,
+       sum({_PURCHASE_VALUE}) AS total_amount,
+       avg({_PURCHASE_VALUE}) AS mean_amount
+FROM purchases
+GROUP BY 1, 2, 3
+"""
+
 
 def _purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "purchases")
@@ -104,3 +116,19 @@ def purchase_facet_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = cl.facet_counts(_purchases(spark, base_dir), "product_id", "purchases")
     ranked = global_position(counts, [F.desc("purchases"), F.asc("product_id")])
     return ranked.select("product_id", "purchases", F.col("position").cast("int"))
+
+
+def purchase_amount_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total and mean cleaned purchase amount per gender code, age band and city category.
+
+    Rows go through the cleaning recipe first (so gender is its 0/1 code and the top age
+    band reads '56-100'); the amount is the leniently read purchase text. ``purchases``
+    counts every row of the segment and ``priced`` the rows with a readable amount, which
+    are the rows the total and mean cover. Negative amounts are kept as written.
+    """
+    cleaned = cl.coerce_numeric(cl.clean_purchases(_purchases(spark, base_dir)), "purchase", "amount")
+    return cleaned.groupBy("gender", "age", "city_category").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.count("amount").alias("priced"),
+        F.sum("amount").alias("total_amount"),
+        F.avg("amount").alias("mean_amount"))

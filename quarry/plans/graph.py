@@ -166,7 +166,7 @@ def heaviest_out_edge(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def degree_difference_histogram(spark: SparkSession, base_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
-    """Nodes per degree difference, in two stages like the original two chained jobs.
+    """Nodes per degree difference, in two stages: a per-node table, then its histogram.
 
     Stage one writes the per-node difference table; stage two reads it, counts nodes per
     difference and writes the histogram as headerless TSV in numeric order.
@@ -263,3 +263,25 @@ def packed_degree_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | N
     out = output_folder(spark, "packed_degree_roundtrip", out_dir)
     write_packed(g.out_degree(_edges(spark, base_dir)), f"{out}/records", "<qq")
     return read_packed(spark, f"{out}/records", ["node", "out_degree"], "<qq")
+
+
+def pagerank_from_packed(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """PageRank (10 rounds, damping 0.85, dangling dropped) ranked from packed binary files.
+
+    The edge list is exported as 8-byte little-endian ``(src, dst)`` int32 records and the
+    out-degree index as 16-byte ``(node, out_degree)`` int64 records; the ranking then
+    reads both files back, dividing each source's score by its stored degree. Ids beyond
+    the int32 range stop the export with an error instead of wrapping. The scores equal
+    ``pagerank_scores`` on the same edges.
+    """
+    from quarry.sources.packed import read_packed, write_packed
+
+    out = output_folder(spark, "pagerank_from_packed", out_dir)
+    edges = _edges(spark, base_dir).select("src", "dst")
+    write_packed(edges, f"{out}/edges", "<ii")
+    write_packed(g.out_degree(edges), f"{out}/degrees", "<qq")
+    packed_edges = read_packed(spark, f"{out}/edges", ["src", "dst"], "<ii")
+    degrees = read_packed(spark, f"{out}/degrees", ["node", "out_degree"], "<qq")
+    scores = pr.pagerank(spark, packed_edges, f"{out}/state", DAMPING, ROUNDS, "drop",
+                         out_degrees=degrees)
+    return scores.select(F.col("node").cast("long").alias("node"), "score")

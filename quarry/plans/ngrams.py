@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.ngrams import bigram_ratios, filter_min_support, top_k_by_ratio
+from quarry.operators.ngrams import (bigram_ratios, filter_min_support, top_k_by_ratio,
+                                     yearly_bigram_ratios)
 from quarry.plans.common import output_folder, save_table
 from quarry.sources.tables import read_table
 from quarry.sources.text import write_tsv
@@ -30,6 +31,16 @@ WHERE occurrences >= 300 AND books >= 12
 GROUP BY bigram
 """
 
+YEARLY_BIGRAM_RATIOS_SQL = """
+SELECT bigram, year,
+       CAST(sum(occurrences) AS BIGINT) AS occurrences,
+       CAST(sum(books) AS BIGINT) AS books,
+       CAST(sum(occurrences) AS DOUBLE) / CAST(sum(books) AS DOUBLE) AS ratio
+FROM ngram_counts
+WHERE occurrences >= 300 AND books >= 12 AND year IS NOT NULL
+GROUP BY bigram, year
+"""
+
 TOP_BIGRAM_RATIOS_SQL = """
 WITH r AS (
   SELECT bigram, CAST(sum(occurrences) AS DOUBLE) / CAST(sum(books) AS DOUBLE) AS ratio
@@ -51,6 +62,15 @@ def supported_bigram_rows(spark: SparkSession, base_dir: str) -> DataFrame:
                               MIN_OCCURRENCES, MIN_BOOKS)
 
 
+def bigram_yearly_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences per book per bigram and year over well-supported rows.
+
+    Shows how a phrase's ratio moves from year to year; summed over years it gives the
+    all-years ratio of ``bigram_ratio_all``.
+    """
+    return yearly_bigram_ratios(read_table(spark, base_dir, "ngram_counts"), MIN_OCCURRENCES, MIN_BOOKS)
+
+
 def bigram_ratio_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences per book for every bigram with at least one well-supported row."""
     return bigram_ratios(read_table(spark, base_dir, "ngram_counts"), MIN_OCCURRENCES, MIN_BOOKS)

@@ -40,6 +40,23 @@ SELECT meet_id, athlete_id, apparatus, total_score,
 FROM d
 """
 
+MEDAL_TABLE_SQL = f"""
+WITH r AS (
+  SELECT nationality,
+         CASE WHEN total_score IS NULL THEN NULL
+              ELSE rank() OVER (PARTITION BY meet_id, apparatus ORDER BY total_score DESC NULLS LAST)
+         END AS rank
+  FROM ({_DEDUPED}))
+SELECT nationality,
+       count(*) FILTER (WHERE rank = 1) AS gold,
+       count(*) FILTER (WHERE rank = 2) AS silver,
+       count(*) FILTER (WHERE rank = 3) AS bronze,
+       count(*) AS medals
+FROM r
+WHERE rank <= 3
+GROUP BY nationality
+"""
+
 
 def _results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apparatus results with repeated (meet, athlete, apparatus) rows collapsed."""
@@ -65,3 +82,21 @@ def flag_above_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each apparatus result is strictly above the overall mean total."""
     return rk.flag_above_mean(_results(spark, base_dir), "total_score").select(
         "meet_id", "athlete_id", "apparatus", "total_score", "above")
+
+
+def apparatus_medal_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gold, silver and bronze apparatus places per nationality over all meets.
+
+    A place is the competition rank within a meet's apparatus, so tied athletes share a
+    medal and the next place is skipped (two golds leave no silver). Nationalities with no
+    medal are left out. Ranks come from a window per (meet, apparatus), about two dozen
+    rows each; the count per nationality is a partial aggregate.
+    """
+    results = _results(spark, base_dir)
+    ranked = rk.rank_within(results, ["meet_id", "apparatus"], "total_score")
+    medals = ranked.where(F.col("rank") <= 3)
+    return medals.groupBy("nationality").agg(
+        F.count_if(F.col("rank") == 1).alias("gold"),
+        F.count_if(F.col("rank") == 2).alias("silver"),
+        F.count_if(F.col("rank") == 3).alias("bronze"),
+        F.count(F.lit(1)).alias("medals"))

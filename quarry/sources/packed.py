@@ -148,7 +148,11 @@ class _PackedWriter(DataSourceArrowWriter):
                     column = batch.column(n)
                     if column.null_count:
                         raise ValueError(f"column {n} has nulls; packed records cannot hold them")
-                    packed[n] = column.to_numpy()
+                    values = column.to_numpy()
+                    bounds = np.iinfo(dtype[n])
+                    if len(values) and (values.min() < bounds.min or values.max() > bounds.max):
+                        raise ValueError(f"column {n} has values outside the {dtype[n]} range")
+                    packed[n] = values
                 out.write(packed.tobytes())
                 records += batch.num_rows
         return _Written(target, records)

@@ -113,6 +113,7 @@ CASES = [
     (plans.pagerank_scores, plans.PAGERANK_SCORES_SQL),
     (plans.pagerank_uniform_dangling, plans.PAGERANK_UNIFORM_DANGLING_SQL),
     (plans.pagerank_top_nodes, plans.PAGERANK_TOP_NODES_SQL),
+    (plans.pagerank_from_packed, plans.PAGERANK_SCORES_SQL),
 ]
 
 

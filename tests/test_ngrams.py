@@ -29,6 +29,7 @@ def test_top_k_ties_by_code_point(spark):
 CASES = [
     (plans.supported_bigram_rows, plans.SUPPORTED_BIGRAM_ROWS_SQL),
     (plans.bigram_ratio_all, plans.BIGRAM_RATIOS_SQL),
+    (plans.bigram_yearly_ratio, plans.YEARLY_BIGRAM_RATIOS_SQL),
     (plans.bigram_top_ratio, plans.TOP_BIGRAM_RATIOS_SQL),
 ]
 

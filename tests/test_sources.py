@@ -80,3 +80,11 @@ def test_text_round_trips_keep_bytes(spark):
     write_tsv(ngrams, tsv_out)
     back = read_tsv(spark, tsv_out, "bigram string, ratio double")
     assert sorted(map(tuple, back.collect())) == [("of the", 12.5), ('say "hi"', 3.0)]
+
+
+def test_packed_writer_refuses_values_beyond_the_layout(spark, tmp_path):
+    from quarry.sources.packed import write_packed
+
+    wide = spark.createDataFrame([(1, 2), (2**31, 3)], "src long, dst long")
+    with pytest.raises(Exception, match="outside"):
+        write_packed(wide, str(tmp_path / "wide"), "<ii")

@@ -46,6 +46,9 @@ CASES = [
     (ranking.apparatus_rank, ranking.APPARATUS_RANK_SQL),
     (ranking.overall_rank, ranking.OVERALL_RANK_SQL),
     (ranking.flag_above_mean, ranking.ABOVE_MEAN_SQL),
+    (ranking.apparatus_medal_table, ranking.MEDAL_TABLE_SQL),
+    (cleaning.purchase_amount_by_segment, cleaning.PURCHASE_SEGMENTS_SQL),
+    (catalog.title_rating_buckets, catalog.TITLE_RATING_BUCKETS_SQL),
 ]
 
 

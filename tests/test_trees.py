@@ -75,7 +75,7 @@ def test_sample_features_sizes(spark):
 
 
 def _brute_force_tree(rows, features, numeric, depth=0, max_depth=2):
-    """Reference grower on Python lists: same gain, tie and stopping rules."""
+    """Brute-force grower on Python lists: same gain, tie and stopping rules."""
     n = len(rows)
     pos = sum(1 for r in rows if r["label"] != 0)
 
