@@ -26,6 +26,8 @@ from quarry.functions.stats import binary_entropy, split_gain
 from quarry.operators.ordering import global_position
 
 GAIN_DECIMALS = 12
+# Largest model (nodes over all trees) that prediction broadcasts as per-tree maps.
+MAP_WALK_MAX_NODES = 200_000
 MIN_GAIN = 1e-8
 
 
@@ -372,12 +374,18 @@ def fit_trees(spark: SparkSession, df: DataFrame, numeric: Sequence[str], catego
 
 
 def predict(df: DataFrame, nodes: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
-            pairs: DataFrame | None = None, row_id: str = "row_id") -> DataFrame:
+            pairs: DataFrame | None = None, row_id: str = "row_id",
+            map_walk_max_nodes: int = MAP_WALK_MAX_NODES) -> DataFrame:
     """``(tree, row_id, prediction)``: walk each row down its tree from the root.
 
     ``pairs`` (``tree, row_id``) restricts which trees score which rows; by default every
-    tree in ``nodes`` scores every row. One join per tree level; the node table is joined
-    by key, so AQE broadcasts it when it is small.
+    tree in ``nodes`` scores every row.
+
+    A model of at most ``map_walk_max_nodes`` nodes (a size counted before anything is
+    broadcast) becomes one row per tree holding a map from node id to split, broadcast to
+    every task; each row then walks its tree in a single higher-order ``aggregate`` of
+    ``depth`` steps, with no join per level. A larger model is joined by ``(tree, node)``
+    once per level instead.
     """
     rows = df.select(F.col(row_id).alias("row_id"), *_feature_arrays(numeric, categorical))
     if pairs is None:
@@ -386,10 +394,13 @@ def predict(df: DataFrame, nodes: DataFrame, numeric: Sequence[str], categorical
                             "_nums", "_cats")
     else:
         start = pairs.select("tree", "row_id").join(rows, "row_id")
-    max_depth = nodes.agg(F.max("depth")).first()[0] or 0
+    max_depth, node_count = nodes.agg(F.max("depth"), F.count(F.lit(1))).first()
+    max_depth = max_depth or 0
     table = _with_feature_index(
         nodes.select("tree", "node", "is_leaf", "label", "feature", "num_value", "cat_value",
                      "left", "right"), numeric, categorical)
+    if node_count <= map_walk_max_nodes:
+        return _predict_by_map(start, table, max_depth)
     current = start.withColumn("node", F.lit(0).cast("long"))
     for _ in range(max_depth):
         stepped = current.join(table, ["tree", "node"])
@@ -402,6 +413,31 @@ def predict(df: DataFrame, nodes: DataFrame, numeric: Sequence[str], categorical
             .select("tree", "row_id", F.col("label").alias("prediction")))
 
 
+def _predict_by_map(start: DataFrame, table: DataFrame, max_depth: int) -> DataFrame:
+    """Walk rows down a small model held as one ``node -> split`` map per tree."""
+    split = F.struct("is_leaf", "label", "_num_idx", "_cat_idx", "num_value", "cat_value",
+                     "left", "right")
+    models = table.groupBy("tree").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("node").cast("long"), split))).alias("_model"))
+
+    def step(node, _):
+        n = F.try_element_at(F.col("_model"), node)
+        goes_left = F.coalesce(
+            F.when(n["_num_idx"].isNotNull(),
+                   F.element_at("_nums", n["_num_idx"]) <= n["num_value"]),
+            F.when(n["_cat_idx"].isNotNull(),
+                   F.element_at("_cats", n["_cat_idx"]) == n["cat_value"]),
+            F.lit(False))
+        return (F.when(n["is_leaf"], node).when(goes_left, n["left"].cast("long"))
+                .otherwise(n["right"].cast("long")))
+
+    root = F.lit(0).cast("long")
+    leaf = (F.aggregate(F.sequence(F.lit(1), F.lit(max_depth)), root, step)
+            if max_depth > 0 else root)
+    return (start.join(F.broadcast(models), "tree")
+            .select("tree", "row_id", F.try_element_at(F.col("_model"), leaf)["label"].alias("prediction")))
+
+
 def out_of_bag_vote(df: DataFrame, votes: DataFrame, row_id: str = "row_id") -> DataFrame:
     """``(row_id, vote)``: majority of the trees that scored the row, a tie giving 0 and
     no tree giving -1."""

@@ -132,6 +132,20 @@ def test_full_tree_fits_training_rows(spark):
     nodes = tr.fit_trees(spark, df, ["x"], ["c"], "label", job_folder(spark, "test_tree_full"))
     pred = tr.predict(df, nodes, ["x"], ["c"]).join(df, "row_id")
     assert pred.where("prediction <> label").count() == 0
+    by_join = tr.predict(df, nodes, ["x"], ["c"], map_walk_max_nodes=0).join(df, "row_id")
+    assert by_join.where("prediction <> label").count() == 0
+
+
+def test_prediction_paths_agree_with_nulls_and_unseen_text(spark, small_dir):
+    samples = plans._samples(spark, small_dir).select("row_id", "num_0", "num_1", "cat_0", "label")
+    nodes = tr.fit_trees(spark, samples, ["num_0", "num_1"], ["cat_0"], "label",
+                         job_folder(spark, "test_tree_paths"), max_depth=4)
+    odd = spark.createDataFrame([(-1, None, 0.5, "never-seen", 0), (-2, 0.1, None, None, 1)],
+                                samples.schema)
+    scored = samples.unionByName(odd)
+    by_map = tr.predict(scored, nodes, ["num_0", "num_1"], ["cat_0"])
+    by_join = tr.predict(scored, nodes, ["num_0", "num_1"], ["cat_0"], map_walk_max_nodes=0)
+    assert sorted(map(tuple, by_map.collect())) == sorted(map(tuple, by_join.collect()))
 
 
 def test_out_of_bag_vote_rules(spark):
