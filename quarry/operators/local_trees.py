@@ -65,15 +65,27 @@ def _best_numeric(x, w, wy, n, pos):
     return float(rounded[i]), float(xs[last][i]), None, float(gains[i])
 
 
-def _best_text(x, w, wy, n, pos):
-    frame = pd.DataFrame({"x": x, "w": w, "wy": wy})
-    frame = frame[frame["x"].notna()]
-    if frame.empty:
+def _encode_text(values):
+    """Sorted distinct non-null texts and each row's code into them (-1 for null)."""
+    present = np.array([v is not None for v in values], dtype=bool)
+    codes = np.full(len(values), -1, dtype=np.int64)
+    if not present.any():
+        return np.array([], dtype=object), codes
+    distinct, inverse = np.unique(np.asarray(values[present], dtype=object), return_inverse=True)
+    codes[present] = inverse
+    return distinct, codes
+
+
+def _best_text(codes, distinct, w, wy, n, pos):
+    keep = codes >= 0
+    if not keep.any():
         return None
-    grouped = frame.groupby("x", sort=True)[["w", "wy"]].sum()
-    values = sorted(grouped.index.tolist())
-    grouped = grouped.loc[values]
-    gains = _gain(n, pos, grouped["w"].to_numpy(), grouped["wy"].to_numpy())
+    size = len(distinct)
+    seen = np.bincount(codes[keep], minlength=size) > 0
+    wl = np.bincount(codes[keep], weights=w[keep], minlength=size)[seen]
+    pl = np.bincount(codes[keep], weights=wy[keep], minlength=size)[seen]
+    values = distinct[seen]
+    gains = _gain(n, pos, wl, pl)
     rounded = np.round(gains, 12)
     i = int(np.argmax(rounded))
     return float(rounded[i]), None, values[i], float(gains[i])
@@ -90,6 +102,7 @@ def grow_subtree(pdf: pd.DataFrame, numeric, categorical, depth: int, feature_se
     wy = w * y
     num = {f: pdf[f].to_numpy(dtype=float) for f in numeric}
     cat = {f: pdf[f].astype(object).where(pdf[f].notna(), None).to_numpy() for f in categorical}
+    encoded = {f: _encode_text(cat[f]) for f in categorical}
     features = list(numeric) + list(categorical)
     out = []
     stack = [(root, depth, np.arange(len(pdf)))]
@@ -106,7 +119,8 @@ def grow_subtree(pdf: pd.DataFrame, numeric, categorical, depth: int, feature_se
                 if f in num:
                     cand = _best_numeric(num[f][idx], w[idx], wy[idx], n, pos)
                 else:
-                    cand = _best_text(cat[f][idx], w[idx], wy[idx], n, pos)
+                    distinct, codes = encoded[f]
+                    cand = _best_text(codes[idx], distinct, w[idx], wy[idx], n, pos)
                 if cand is not None and (best is None or cand[0] > best[1][0]):
                     best = (f, cand)
             if best is not None and not best[1][3] > min_gain:

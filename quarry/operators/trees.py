@@ -26,7 +26,7 @@ from quarry.functions.stats import binary_entropy, split_gain
 from quarry.operators.ordering import global_position
 
 GAIN_DECIMALS = 12
-# Largest model (nodes over all trees) that prediction broadcasts as per-tree maps.
+# Largest model (nodes over all trees) that prediction ships to every task as arrays.
 MAP_WALK_MAX_NODES = 200_000
 MIN_GAIN = 1e-8
 
@@ -382,10 +382,9 @@ def predict(df: DataFrame, nodes: DataFrame, numeric: Sequence[str], categorical
     tree in ``nodes`` scores every row.
 
     A model of at most ``map_walk_max_nodes`` nodes (a size counted before anything is
-    broadcast) becomes one row per tree holding a map from node id to split, broadcast to
-    every task; each row then walks its tree in a single higher-order ``aggregate`` of
-    ``depth`` steps, with no join per level. A larger model is joined by ``(tree, node)``
-    once per level instead.
+    broadcast) is shipped to every task as flat arrays, and each Arrow batch of rows walks
+    its trees with vectorised array indexing, with no join per level. A larger model is
+    joined by ``(tree, node)`` once per level instead.
     """
     rows = df.select(F.col(row_id).alias("row_id"), *_feature_arrays(numeric, categorical))
     if pairs is None:
@@ -414,28 +413,83 @@ def predict(df: DataFrame, nodes: DataFrame, numeric: Sequence[str], categorical
 
 
 def _predict_by_map(start: DataFrame, table: DataFrame, max_depth: int) -> DataFrame:
-    """Walk rows down a small model held as one ``node -> split`` map per tree."""
-    split = F.struct("is_leaf", "label", "_num_idx", "_cat_idx", "num_value", "cat_value",
-                     "left", "right")
-    models = table.groupBy("tree").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("node").cast("long"), split))).alias("_model"))
-
-    def step(node, _):
-        n = F.try_element_at(F.col("_model"), node)
-        goes_left = F.coalesce(
-            F.when(n["_num_idx"].isNotNull(),
-                   F.element_at("_nums", n["_num_idx"]) <= n["num_value"]),
-            F.when(n["_cat_idx"].isNotNull(),
-                   F.element_at("_cats", n["_cat_idx"]) == n["cat_value"]),
-            F.lit(False))
-        return (F.when(n["is_leaf"], node).when(goes_left, n["left"].cast("long"))
-                .otherwise(n["right"].cast("long")))
-
-    root = F.lit(0).cast("long")
-    leaf = (F.aggregate(F.sequence(F.lit(1), F.lit(max_depth)), root, step)
-            if max_depth > 0 else root)
-    return (start.join(F.broadcast(models), "tree")
-            .select("tree", "row_id", F.try_element_at(F.col("_model"), leaf)["label"].alias("prediction")))
+    """Walk rows down a small model held as flat arrays, in vectorised batches.
+
+    The model's splits (bounded by the caller's size check) are brought to the driver
+    once and numbered densely, each split naming its children by number; every task then
+    moves a whole Arrow batch of rows one level per step with array indexing. The walker
+    is a closure, so executors receive it by value and need no copy of this package.
+    """
+    model = table.select("tree", "node", "is_leaf", "label", "_num_idx", "_cat_idx", "num_value",
+                         "cat_value", "left", "right").toPandas()
+    walk = _batch_walker(model, max_depth)
+    return start.mapInPandas(walk, "tree int, row_id long, prediction int")
+
+
+def _batch_walker(model, max_depth: int):
+    """The function ``mapInPandas`` runs: ``(tree, row_id, _nums, _cats)`` batches in,
+    ``(tree, row_id, prediction)`` out."""
+    import numpy as np
+
+    model = model.sort_values(["tree", "node"]).reset_index(drop=True)
+    pos = {(int(t), int(n)): i for i, (t, n) in enumerate(zip(model["tree"], model["node"]))}
+    roots = {int(t): pos[(int(t), 0)] for t in model["tree"].unique()}
+
+    def child(col):
+        return np.array([pos.get((int(t), int(c)), -1) if c == c and c is not None else -1
+                         for t, c in zip(model["tree"], model[col])], dtype=np.int64)
+
+    is_leaf = model["is_leaf"].to_numpy(dtype=bool)
+    label = model["label"].to_numpy(dtype=np.int32)
+    num_idx = model["_num_idx"].fillna(0).to_numpy(dtype=np.int64)
+    cat_idx = model["_cat_idx"].fillna(0).to_numpy(dtype=np.int64)
+    num_value = model["num_value"].astype("float64").to_numpy()
+    cat_value = model["cat_value"].to_numpy(dtype=object)
+    left, right = child("left"), child("right")
+
+    def _matrix(column, dtype):
+        """A batch's array column as a 2-D array (nulls in a float array become NaN)."""
+        import numpy as np
+
+        values = [np.asarray(v, dtype=dtype) if v is not None else None for v in column]
+        width = max((len(v) for v in values if v is not None), default=0)
+        out = np.full((len(values), width), np.nan if dtype is np.float64 else None, dtype=dtype)
+        for i, v in enumerate(values):
+            if v is not None and len(v):
+                out[i, :len(v)] = v
+        return out
+
+    def walk(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            n = len(pdf)
+            if n == 0:
+                continue
+            cur = pdf["tree"].map(roots).to_numpy(dtype=np.int64)
+            nums = _matrix(pdf["_nums"], np.float64)
+            cats = _matrix(pdf["_cats"], object)
+            rows = np.arange(n)
+            for _ in range(max_depth):
+                fi, ci = num_idx[cur], cat_idx[cur]
+                go_left = np.zeros(n, dtype=bool)
+                has_num = fi > 0
+                if has_num.any():
+                    x = nums[rows[has_num], fi[has_num] - 1]
+                    go_left[has_num] = x <= num_value[cur[has_num]]
+                has_cat = ci > 0
+                if has_cat.any():
+                    x = cats[rows[has_cat], ci[has_cat] - 1]
+                    want = cat_value[cur[has_cat]]
+                    go_left[has_cat] = np.array([a is not None and a == b for a, b in zip(x, want)],
+                                                dtype=bool)
+                cur = np.where(is_leaf[cur], cur, np.where(go_left, left[cur], right[cur]))
+            yield pd.DataFrame({"tree": pdf["tree"].to_numpy(dtype=np.int32),
+                                "row_id": pdf["row_id"].to_numpy(dtype=np.int64),
+                                "prediction": label[cur]})
+
+    return walk
+
 
 
 def out_of_bag_vote(df: DataFrame, votes: DataFrame, row_id: str = "row_id") -> DataFrame:
