@@ -199,11 +199,13 @@ def out_of_bag_pairs(df: DataFrame, weights: DataFrame, row_id: str = "row_id",
     return every.join(weights.select("tree", "row_id"), ["tree", "row_id"], "left_anti")
 
 
-def sample_features(nodes: DataFrame, features: Sequence[str], seed: int = 0) -> DataFrame:
+def sample_features(nodes: DataFrame, features: Sequence[str], seed: int = 0,
+                    node_type: str = "int") -> DataFrame:
     """``(tree, node, feature)``: a seeded subset per tree node, of size 1..d.
 
     ``size = 1 + h('seed:tree:node:size') mod d``; the features with the smallest
-    ``h('seed:tree:node:NAME')`` (ties by name) are chosen.
+    ``h('seed:tree:node:NAME')`` (ties by name) are chosen. ``node_type`` is the type of
+    the returned node id (``long`` for the heap ids of deep trees).
     """
     d = len(features)
     sized = nodes.select("tree", "node",
@@ -214,7 +216,7 @@ def sample_features(nodes: DataFrame, features: Sequence[str], seed: int = 0) ->
     w = Window.partitionBy("tree", "node").orderBy(
         h(F.lit(seed), F.col("tree"), F.col("node"), F.col("feature")), F.col("feature"))
     return (each.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("_size"))
-            .select(F.col("tree").cast("int").alias("tree"), F.col("node").cast("int").alias("node"),
+            .select(F.col("tree").cast("int").alias("tree"), F.col("node").cast(node_type).alias("node"),
                     "feature"))
 
 
@@ -334,7 +336,7 @@ def fit_trees(spark: SparkSession, df: DataFrame, numeric: Sequence[str], catego
         cells = feature_cells(joined.withColumnRenamed("weight", "w"), numeric, categorical,
                               ["tree", "node", "w", "y"])
         if feature_seed is not None:
-            chosen = sample_features(totals.select("tree", "node"), features, feature_seed)
+            chosen = sample_features(totals.select("tree", "node"), features, feature_seed, "long")
             cells = cells.join(chosen, ["tree", "node", "feature"], "left_semi")
         best = best_split(best_split_values(cells, ["tree", "node"], buckets), ["tree", "node"], min_gain)
         splittable = ((F.col("positives") > 0) & (F.col("positives") < F.col("rows"))

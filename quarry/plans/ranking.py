@@ -10,6 +10,9 @@ from quarry.sources.tables import read_table
 
 RESULT_KEY = ["meet_id", "athlete_id", "apparatus"]
 
+# The six apparatus of men's artistic gymnastics, in competition order.
+APPARATUS = ["floor", "pommel_horse", "rings", "vault", "parallel_bars", "high_bar"]
+
 _DEDUPED = """
 SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY meet_id, athlete_id, apparatus) AS rn
                FROM gym_scores) WHERE rn = 1
@@ -57,6 +60,19 @@ WHERE rank <= 3
 GROUP BY nationality
 """
 
+MEET_LEADERBOARD_SQL = f"""
+WITH s AS (
+  SELECT meet_id, athlete_id, sum(total_score) AS all_around,
+         {", ".join(f"sum(total_score) FILTER (WHERE apparatus = '{a}') AS {a}" for a in APPARATUS)}
+  FROM ({_DEDUPED}) GROUP BY meet_id, athlete_id),
+r AS (
+  SELECT *, CASE WHEN all_around IS NULL THEN NULL
+                 ELSE CAST(rank() OVER (PARTITION BY meet_id ORDER BY round(all_around, 3) DESC NULLS LAST)
+                           AS INTEGER) END AS rank
+  FROM s)
+SELECT meet_id, rank, athlete_id, all_around, {", ".join(APPARATUS)} FROM r WHERE rank <= 3
+"""
+
 
 def _results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apparatus results with repeated (meet, athlete, apparatus) rows collapsed."""
@@ -100,3 +116,20 @@ def apparatus_medal_table(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(F.col("rank") == 2).alias("silver"),
         F.count_if(F.col("rank") == 3).alias("bronze"),
         F.count(F.lit(1)).alias("medals"))
+
+
+def meet_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per meet, the all-around top three with each athlete's apparatus totals side by side.
+
+    One aggregate per (meet, athlete) gives the all-around sum and one column per
+    apparatus (null where the athlete has no result there); the rank is the all-around
+    competition rank compared at 3 decimals, so ties share a place and a tie for third
+    lists every tied athlete.
+    """
+    score = F.col("total_score")
+    sums = _results(spark, base_dir).groupBy("meet_id", "athlete_id").agg(
+        F.sum(score).alias("all_around"),
+        *[F.sum(F.when(F.col("apparatus") == F.lit(a), score)).alias(a) for a in APPARATUS])
+    ranked = rk.rank_within(sums, ["meet_id"], "all_around", rank_on=F.round("all_around", 3))
+    return ranked.where(F.col("rank") <= 3).select(
+        "meet_id", "rank", "athlete_id", "all_around", *APPARATUS)

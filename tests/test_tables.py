@@ -47,6 +47,7 @@ CASES = [
     (ranking.overall_rank, ranking.OVERALL_RANK_SQL),
     (ranking.flag_above_mean, ranking.ABOVE_MEAN_SQL),
     (ranking.apparatus_medal_table, ranking.MEDAL_TABLE_SQL),
+    (ranking.meet_leaderboard, ranking.MEET_LEADERBOARD_SQL),
     (cleaning.purchase_amount_by_segment, cleaning.PURCHASE_SEGMENTS_SQL),
     (catalog.title_rating_buckets, catalog.TITLE_RATING_BUCKETS_SQL),
 ]

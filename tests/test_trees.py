@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql
 from quarry.operators import trees as tr
@@ -205,3 +206,16 @@ def test_local_subtrees_equal_distributed_levels(spark, small_dir):
         for x, y in zip(a, b):
             assert x[:6] == y[:6] and x[7:] == y[7:]
             assert (x[6] is None and y[6] is None) or abs(x[6] - y[6]) < 1e-12
+
+
+def test_forest_splits_use_features_from_their_own_subset(spark, small_dir):
+    out = job_folder(spark, "test_forest_subsets")
+    subsets = plans.forest_feature_subsets(spark, small_dir, out)
+    nodes = spark.read.parquet(f"{out}/nodes")
+    per_node = subsets.groupBy("tree", "node").agg(
+        F.count_if("chosen").alias("chosen"), F.count("feature").alias("size"))
+    assert per_node.count() == nodes.count()
+    assert per_node.where("size < 1 OR size > 15").count() == 0
+    got = per_node.join(nodes.select("tree", "node", "is_leaf"), ["tree", "node"])
+    assert got.where("(is_leaf AND chosen <> 0) OR (NOT is_leaf AND chosen <> 1)").count() == 0
+    assert nodes.where("NOT is_leaf").count() > 0
