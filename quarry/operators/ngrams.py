@@ -52,6 +52,21 @@ def yearly_bigram_ratios(df: DataFrame, min_occurrences: int = 300, min_books: i
     return ratio_of_sums(supported, ["bigram", "year"], "occurrences", "books")
 
 
+def ratio_change(yearly: DataFrame, key: str = "bigram") -> DataFrame:
+    """Per key, the ratio in its first and last year and the change between them.
+
+    ``yearly`` holds ``(key, year, ..., ratio)`` with one row per key and year. One
+    aggregate with ``min_by`` / ``max_by``: partial per task, no window and no sort.
+    Keys seen in a single year have equal first and last years and a change of 0.
+    """
+    return (yearly.groupBy(key)
+            .agg(F.count(F.lit(1)).alias("years"),
+                 F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+                 F.min_by("ratio", "year").alias("first_ratio"),
+                 F.max_by("ratio", "year").alias("last_ratio"))
+            .withColumn("change", F.col("last_ratio") - F.col("first_ratio")))
+
+
 def top_k_by_ratio(ratios: DataFrame, key: str = "bigram", k: int = 15) -> DataFrame:
     """``(key, ratio, position)``: the k highest ratios, ties by key in code-point order.
 

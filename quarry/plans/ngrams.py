@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.ngrams import (bigram_ratios, filter_min_support, top_k_by_ratio,
-                                     yearly_bigram_ratios)
+from quarry.operators.ngrams import (bigram_ratios, filter_min_support, ratio_change,
+                                     top_k_by_ratio, yearly_bigram_ratios)
 from quarry.plans.common import output_folder, save_table
 from quarry.sources.tables import read_table
 from quarry.sources.text import write_tsv
@@ -41,6 +41,14 @@ WHERE occurrences >= 300 AND books >= 12 AND year IS NOT NULL
 GROUP BY bigram, year
 """
 
+BIGRAM_RATIO_CHANGE_SQL = f"""
+WITH y AS ({YEARLY_BIGRAM_RATIOS_SQL})
+SELECT bigram, count(*) AS years, min(year) AS first_year, max(year) AS last_year,
+       arg_min(ratio, year) AS first_ratio, arg_max(ratio, year) AS last_ratio,
+       arg_max(ratio, year) - arg_min(ratio, year) AS change
+FROM y GROUP BY bigram
+"""
+
 TOP_BIGRAM_RATIOS_SQL = """
 WITH r AS (
   SELECT bigram, CAST(sum(occurrences) AS DOUBLE) / CAST(sum(books) AS DOUBLE) AS ratio
@@ -71,6 +79,16 @@ def bigram_yearly_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
     return yearly_bigram_ratios(read_table(spark, base_dir, "ngram_counts"), MIN_OCCURRENCES, MIN_BOOKS)
 
 
+def bigram_ratio_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each bigram's occurrences per book moved from its first to its last supported year.
+
+    Built on ``bigram_yearly_ratio``: per bigram, the number of supported years, the first
+    and last of them, the ratio in each and the change (last minus first), for finding
+    phrases that rose or fell in use.
+    """
+    return ratio_change(bigram_yearly_ratio(spark, base_dir))
+
+
 def bigram_ratio_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences per book for every bigram with at least one well-supported row."""
     return bigram_ratios(read_table(spark, base_dir, "ngram_counts"), MIN_OCCURRENCES, MIN_BOOKS)

@@ -30,6 +30,7 @@ CASES = [
     (plans.supported_bigram_rows, plans.SUPPORTED_BIGRAM_ROWS_SQL),
     (plans.bigram_ratio_all, plans.BIGRAM_RATIOS_SQL),
     (plans.bigram_yearly_ratio, plans.YEARLY_BIGRAM_RATIOS_SQL),
+    (plans.bigram_ratio_change, plans.BIGRAM_RATIO_CHANGE_SQL),
     (plans.bigram_top_ratio, plans.TOP_BIGRAM_RATIOS_SQL),
 ]
 
@@ -48,3 +49,14 @@ def test_top_listing_written_in_order(spark, small_dir):
     assert [b for b, _ in listing] == [b for b, _ in expected]
     for (_, a), (_, b) in zip(listing, expected):
         assert abs(a - b) <= 1e-12 * abs(b)
+
+
+def test_ratio_change_first_and_last_year(spark):
+    from quarry.operators.ngrams import ratio_change
+
+    yearly = spark.createDataFrame(
+        [("a b", 2001, 4.0), ("a b", 1999, 1.0), ("a b", 2000, 9.0), ("c d", 2005, 2.5)],
+        "bigram string, year int, ratio double")
+    got = {r.bigram: (r.years, r.first_year, r.last_year, r.first_ratio, r.last_ratio, r.change)
+           for r in ratio_change(yearly).collect()}
+    assert got == {"a b": (3, 1999, 2001, 1.0, 4.0, 3.0), "c d": (1, 2005, 2005, 2.5, 2.5, 0.0)}
