@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
 from conftest import assert_matches_sql, assert_same_rows
 from quarry.plans import edge_text, graph
 from quarry.session import job_folder, read_marker
 from quarry.sources import edge_text as et
 from quarry.sources.packed import read_packed, write_packed
-from quarry.sources.text import read_csv, read_tsv, write_csv, write_tsv
+from quarry.sources.text import read_csv, read_nested_records, read_tsv, write_csv, write_tsv
 
 
 def test_edge_line_rules(spark):
@@ -88,3 +90,41 @@ def test_packed_writer_refuses_values_beyond_the_layout(spark, tmp_path):
     wide = spark.createDataFrame([(1, 2), (2**31, 3)], "src long, dst long")
     with pytest.raises(Exception, match="outside"):
         write_packed(wide, str(tmp_path / "wide"), "<ii")
+
+
+NESTED = StructType([StructField("city", StringType()), StructField("population_2012", LongType()),
+                     StructField("growth", MapType(StringType(), LongType()))])
+
+
+def test_nested_records_loose_syntax(spark):
+    out = job_folder(spark, "test_nested_loose").replace("file:", "")
+    os.makedirs(out)
+    # Made-up records in the loose script style: bare keys, single quotes, trailing commas.
+    lines = ["[",
+             "  {city: 'Springfield', population_2012: 100, growth: {year_2013: 5, year_2014: -2,},},",
+             "  {'city': \"O'Hare\", population_2012: null, growth: {}},",
+             "",
+             "  {city: 'Broken', population_2012: 12x},",
+             "];"]
+    with open(os.path.join(out, "records.txt"), "w", encoding="utf-8") as f:
+        f.write("\n".join(lines) + "\n")
+    rows = [tuple(r) for r in read_nested_records(spark, out, NESTED).collect()]
+    assert rows == [("Springfield", 100, {"year_2013": 5, "year_2014": -2}),
+                    ("O'Hare", None, {}),
+                    (None, None, None)]
+
+
+def test_nested_records_round_trip(spark, small_dir):
+    table = spark.read.parquet(f"{small_dir}/city_growth.parquet").select("city", "population_2012",
+                                                                          "growth")
+    out = job_folder(spark, "test_nested_round_trip")
+    table.select(F.concat(F.to_json(F.struct("city", "population_2012", "growth")), F.lit(","))
+                 ).write.text(out)
+    back = read_nested_records(spark, out, NESTED)
+
+    def flat(df):
+        return df.select("city", "population_2012", F.array_sort(F.map_entries("growth")).alias("g"))
+
+    assert back.count() == table.count()
+    assert flat(back).exceptAll(flat(table)).count() == 0
+    assert flat(table).exceptAll(flat(back)).count() == 0
