@@ -55,6 +55,25 @@ def coerce_numeric(df: DataFrame, col: str, out: str = "value") -> DataFrame:
     return df.withColumn(out, parse_decimal(F.col(col)))
 
 
+def cell_transform(df: DataFrame, col: str, transform: Callable, on_error: str = "keep-original",
+                   out: str | None = None) -> DataFrame:
+    """Apply a cell expression to ``col`` with an error policy for cells it cannot handle.
+
+    ``transform`` maps the column to a new Column that is null where the cell could not
+    be transformed (write it with ``try_cast`` / ``try_divide`` and similar). With
+    ``keep-original`` such a cell keeps its old value (cast to the result type), with
+    ``set-to-blank`` it becomes null. A null cell stays null either way.
+    """
+    if on_error not in ("keep-original", "set-to-blank"):
+        raise ValueError("on_error must be 'keep-original' or 'set-to-blank'")
+    original = F.col(col)
+    result = transform(original)
+    if on_error == "keep-original":
+        result = F.when(original.isNull(), F.lit(None)).otherwise(
+            F.coalesce(result, original.try_cast(df.select(result.alias("_r")).schema["_r"].dataType)))
+    return df.withColumn(out or col, result)
+
+
 def apply_steps(df: DataFrame, steps: Sequence[Step]) -> DataFrame:
     """Apply cleaning steps in order."""
     for step in steps:

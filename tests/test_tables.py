@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, assert_same_rows
 from quarry.operators import cleaning as cl
@@ -141,3 +142,17 @@ def test_related_graph_writes_csv(spark, small_dir):
         assert header.value == "Source,Target"
     lines = spark.read.text(f"{out}/sources/titles.csv").count()
     assert lines >= spark.read.parquet(f"{out}/sources/table").count()
+
+
+def test_cell_transform_error_policies(spark):
+    df = spark.createDataFrame([(" 12 ",), ("abc",), (None,), ("7",)], "v string")
+
+    def doubled(c):
+        return (F.trim(c).try_cast("int") * 2).cast("string")
+
+    kept = [r.v for r in cl.cell_transform(df, "v", doubled, "keep-original").collect()]
+    blank = [r.v for r in cl.cell_transform(df, "v", doubled, "set-to-blank").collect()]
+    assert kept == ["24", "abc", None, "14"]
+    assert blank == ["24", None, None, "14"]
+    with pytest.raises(ValueError):
+        cl.cell_transform(df, "v", doubled, "store-error")
