@@ -27,7 +27,7 @@ from quarry.operators.ordering import global_position
 
 GAIN_DECIMALS = 12
 # Largest model (nodes over all trees) that prediction ships to every task as arrays.
-MAP_WALK_MAX_NODES = 200_000
+BATCH_WALK_MAX_NODES = 200_000
 MIN_GAIN = 1e-8
 
 
@@ -377,13 +377,13 @@ def fit_trees(spark: SparkSession, df: DataFrame, numeric: Sequence[str], catego
 
 def predict(df: DataFrame, nodes: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
             pairs: DataFrame | None = None, row_id: str = "row_id",
-            map_walk_max_nodes: int = MAP_WALK_MAX_NODES) -> DataFrame:
+            batch_walk_max_nodes: int = BATCH_WALK_MAX_NODES) -> DataFrame:
     """``(tree, row_id, prediction)``: walk each row down its tree from the root.
 
     ``pairs`` (``tree, row_id``) restricts which trees score which rows; by default every
     tree in ``nodes`` scores every row.
 
-    A model of at most ``map_walk_max_nodes`` nodes (a size counted before anything is
+    A model of at most ``batch_walk_max_nodes`` nodes (a size counted before anything is
     broadcast) is shipped to every task as flat arrays, and each Arrow batch of rows walks
     its trees with vectorised array indexing, with no join per level. A larger model is
     joined by ``(tree, node)`` once per level instead.
@@ -400,8 +400,8 @@ def predict(df: DataFrame, nodes: DataFrame, numeric: Sequence[str], categorical
     table = _with_feature_index(
         nodes.select("tree", "node", "is_leaf", "label", "feature", "num_value", "cat_value",
                      "left", "right"), numeric, categorical)
-    if node_count <= map_walk_max_nodes:
-        return _predict_by_map(start, table, max_depth)
+    if node_count <= batch_walk_max_nodes:
+        return _predict_in_batches(start, table, max_depth)
     current = start.withColumn("node", F.lit(0).cast("long"))
     for _ in range(max_depth):
         stepped = current.join(table, ["tree", "node"])
@@ -414,7 +414,7 @@ def predict(df: DataFrame, nodes: DataFrame, numeric: Sequence[str], categorical
             .select("tree", "row_id", F.col("label").alias("prediction")))
 
 
-def _predict_by_map(start: DataFrame, table: DataFrame, max_depth: int) -> DataFrame:
+def _predict_in_batches(start: DataFrame, table: DataFrame, max_depth: int) -> DataFrame:
     """Walk rows down a small model held as flat arrays, in vectorised batches.
 
     The model's splits (bounded by the caller's size check) are brought to the driver

@@ -133,7 +133,7 @@ def test_full_tree_fits_training_rows(spark):
     nodes = tr.fit_trees(spark, df, ["x"], ["c"], "label", job_folder(spark, "test_tree_full"))
     pred = tr.predict(df, nodes, ["x"], ["c"]).join(df, "row_id")
     assert pred.where("prediction <> label").count() == 0
-    by_join = tr.predict(df, nodes, ["x"], ["c"], map_walk_max_nodes=0).join(df, "row_id")
+    by_join = tr.predict(df, nodes, ["x"], ["c"], batch_walk_max_nodes=0).join(df, "row_id")
     assert by_join.where("prediction <> label").count() == 0
 
 
@@ -145,7 +145,7 @@ def test_prediction_paths_agree_with_nulls_and_unseen_text(spark, small_dir):
                                 samples.schema)
     scored = samples.unionByName(odd)
     by_map = tr.predict(scored, nodes, ["num_0", "num_1"], ["cat_0"])
-    by_join = tr.predict(scored, nodes, ["num_0", "num_1"], ["cat_0"], map_walk_max_nodes=0)
+    by_join = tr.predict(scored, nodes, ["num_0", "num_1"], ["cat_0"], batch_walk_max_nodes=0)
     assert sorted(map(tuple, by_map.collect())) == sorted(map(tuple, by_join.collect()))
 
 
