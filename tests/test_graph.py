@@ -96,6 +96,37 @@ def test_pagerank_uniform_sums_to_one(spark, tiny):
     assert abs(total - 1.0) < 1e-12
 
 
+def _power_iteration(edges, rounds, damping=0.85):
+    """Plain PageRank on Python lists: the same rules, dangling score dropped."""
+    nodes = sorted({a for a, _ in edges} | {b for _, b in edges})
+    out = {}
+    for a, _ in edges:
+        out[a] = out.get(a, 0) + 1
+    score = {v: 1.0 / len(nodes) for v in nodes}
+    for _ in range(rounds):
+        nxt = {v: (1 - damping) / len(nodes) for v in nodes}
+        for a, b in edges:
+            nxt[b] += damping * score[a] / out[a]
+        score = nxt
+    return score
+
+
+def test_pagerank_with_hot_sources_matches_power_iteration(spark):
+    # A made-up star: node 0 links to 400 targets (with repeats), so it holds far more
+    # links than an average partition and its links are split over several buckets.
+    edges = [(0, t) for t in range(1, 401)] + [(0, 5), (0, 5)]
+    edges += [(t, (t * 7) % 401) for t in range(1, 401, 3)] + [(401, 0), (402, 402)]
+    df = spark.createDataFrame([(a, b, 1) for a, b in edges], "src long, dst long, weight int")
+    state = job_folder(spark, "test_pagerank_hot")
+    scores = dict(map(tuple, pr.pagerank(spark, df, state, 0.85, 4).collect()))
+    hot = {r.src: r.buckets for r in spark.read.parquet(f"{state}/hot_sources").collect()}
+    assert hot.get(0, 0) > 1
+    expect = _power_iteration(edges, 4)
+    assert scores.keys() == expect.keys()
+    for node, value in expect.items():
+        assert abs(scores[node] - value) < 1e-12
+
+
 CASES = [
     (plans.distinct_edges, plans.DISTINCT_EDGES_SQL),
     (plans.filter_edges, plans.FILTERED_EDGES_SQL),
