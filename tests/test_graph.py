@@ -8,7 +8,7 @@ from conftest import assert_matches_sql, assert_same_rows
 from quarry.operators import graph as g
 from quarry.operators import pagerank as pr
 from quarry.plans import graph as plans
-from quarry.session import job_folder
+from quarry.session import job_folder, path_exists
 
 # A tiny graph with a repeated row, a reciprocal pair, a self-loop, an all-negative
 # source, degree ties, a source-only node (0), a sink (4) and an unused id (3).
@@ -160,3 +160,19 @@ def test_heaviest_out_edge_text_output(spark, small_dir):
     lines = [r.value for r in spark.read.text(f"{out}/tsv").collect()]
     parsed = [tuple(int(x) for x in line.split("\t")) for line in lines]
     assert_same_rows(parsed, [tuple(r) for r in table.collect()])
+
+
+def test_pagerank_reregisters_stored_tables(spark, tiny):
+    state = job_folder(spark, "test_pagerank_reregister")
+    first = dict(map(tuple, pr.pagerank(spark, tiny, state, 0.85, 2).collect()))
+    names = [t.name for t in spark.catalog.listTables() if t.name.startswith("quarry_bucketed_")]
+    for name in names:
+        # External tables: dropping the catalog entry keeps the stored files.
+        spark.sql(f"DROP TABLE {name}")
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    assert path_exists(spark, f"{state}/links_in_{parts}_buckets/_SUCCESS")
+    again = dict(map(tuple, pr.pagerank(spark, tiny, state, 0.85, 3).collect()))
+    fresh = dict(map(tuple, pr.pagerank(spark, tiny, job_folder(spark, "t3"), 0.85, 3).collect()))
+    assert first.keys() == again.keys() == fresh.keys()
+    for node in fresh:
+        assert abs(fresh[node] - again[node]) < 1e-15
