@@ -7,7 +7,8 @@ A layout is a struct-style format: ``<`` then one letter per field, ``i`` for a
 * Writing: every task writes its partition as one file of whole records, converting each
   Arrow batch with one NumPy call; the job commits only when every task succeeded.
 * Reading: files are cut into record-aligned byte ranges (``recordsPerSplit`` records
-  each), so every task reads whole records only, and a file whose size is not a multiple
+  each, by default about ``spark.sql.files.maxPartitionBytes``), so every task reads
+  whole records only, and a file whose size is not a multiple
   of the record size fails the job. Files are opened through ``pyarrow.fs``, so the path
   may be local, HDFS or an object store, as long as every executor can reach it.
 """
@@ -181,6 +182,15 @@ def register(spark) -> None:
     spark.dataSource.register(PackedRecordsDataSource)
 
 
+def _bytes(text: str) -> int:
+    """A Spark size setting (``134217728``, ``128m``, ``1g``, ``64k``, ``128MB``) in bytes."""
+    value = str(text).strip().lower().rstrip("b")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if value and value[-1] in units:
+        return int(float(value[:-1]) * units[value[-1]])
+    return int(value)
+
+
 def write_packed(df, path: str, layout: str = "<qq") -> None:
     """Write integer columns as packed records, one file per partition."""
     register(df.sparkSession)
@@ -189,9 +199,18 @@ def write_packed(df, path: str, layout: str = "<qq") -> None:
 
 
 def read_packed(spark, path: str, columns: list[str], layout: str = "<qq",
-                records_per_split: int = 1 << 20):
-    """Read packed records back as a DataFrame with the given column names."""
+                records_per_split: int | None = None):
+    """Read packed records back as a DataFrame with the given column names.
+
+    By default a split holds as many whole records as fit in the session's
+    ``spark.sql.files.maxPartitionBytes`` (128 MB unless set), the split size Spark's
+    own file sources aim for, whatever the record width.
+    """
     register(spark)
+    if records_per_split is None:
+        limit = spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")
+        size = record_dtype(layout, list(columns)).itemsize
+        records_per_split = max(1, _bytes(limit) // size)
     return (spark.read.format(FORMAT_NAME).option("layout", layout)
             .option("columns", ",".join(columns)).option("recordsPerSplit", str(records_per_split))
             .load(path))

@@ -128,3 +128,20 @@ def test_nested_records_round_trip(spark, small_dir):
     assert back.count() == table.count()
     assert flat(back).exceptAll(flat(table)).count() == 0
     assert flat(table).exceptAll(flat(back)).count() == 0
+
+
+def test_packed_split_size_follows_partition_bytes(spark):
+    from quarry.sources.packed import _bytes
+
+    assert _bytes("134217728") == 128 << 20
+    assert _bytes("128m") == _bytes("128MB") == 128 << 20
+    assert _bytes("1g") == 1 << 30
+    out = job_folder(spark, "test_packed_splits")
+    write_packed(spark.range(1000).selectExpr("id AS a", "id * 2 AS b").coalesce(1), out, "<qq")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(16 * 100))
+    try:
+        back = read_packed(spark, out, ["a", "b"], "<qq")
+        assert back.rdd.getNumPartitions() == 10
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(r.a for r in back.collect()) == list(range(1000))
