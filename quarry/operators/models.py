@@ -63,9 +63,9 @@ def assign_folds(df: DataFrame, label: str, k: int = 10, seed: int = 100,
 
 
 def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
-    """Feature vector column from numeric columns; rows with a null feature are dropped."""
-    clean = df.dropna(subset=list(cols))
-    return clean.withColumn(out, array_to_vector(F.array(*[F.col(c).cast("double") for c in cols])))
+    """Feature vector column from numeric columns; a null counts as 0, so no row is lost."""
+    values = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in cols]
+    return df.withColumn(out, array_to_vector(F.array(*values)))
 
 
 def accuracy_of(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> float:

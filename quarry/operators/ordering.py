@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_folder
+
 
 def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     """One row per key: the row with the greatest ``order_col`` (all columns kept).
 
-    A hash aggregate with ``max_by`` instead of a window: partial aggregation runs before
-    the shuffle and no sort is needed. Rows equal in key and ``order_col`` must be copies.
+    Partial aggregation runs before the shuffle, and each column has its own ``max_by``, so
+    columns that the caller does not use are neither read nor shuffled. Rows equal in key
+    and ``order_col`` must be copies.
     """
     others = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in others])
-    return (df.groupBy(*keys).agg(F.max_by(packed, F.col(order_col)).alias("_latest"))
-            .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in others])
+    return (df.groupBy(*keys).agg(*[F.max_by(c, order_col).alias(c) for c in others])
             .select(*df.columns))
 
 
@@ -37,6 +38,7 @@ def global_position(df: DataFrame, order: list[Column], position: str = "positio
     no larger than partitions x groups, give each partition's starting number. The sorted
     rows are checkpointed first, so both passes see the same partitions.
     """
+    checkpoint_folder(df.sparkSession)
     full_order = ([F.col(group)] if group else []) + order
     ranked = (df.orderBy(*full_order)
               .withColumn("_pid", F.spark_partition_id())

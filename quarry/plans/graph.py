@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from quarry.operators import graph as g
 from quarry.operators import pagerank as pr
 from quarry.plans.common import output_folder, save_table
 from quarry.session import job_folder
-from quarry.sources.tables import read_table, table_path
+from quarry.sources.tables import read_table
 from quarry.sources.text import write_tsv
 
 DAMPING = 0.85
@@ -181,12 +179,6 @@ def degree_difference_histogram(spark: SparkSession, base_dir: str,
 # ---------------------------------------------------------------- PageRank
 
 
-def _pagerank_state(spark: SparkSession, base_dir: str, rounds_tag: str, dangling: str) -> str:
-    """A stable state folder per input and parameters, so a rerun resumes."""
-    key = f"{table_path(base_dir, 'graph_edges')}|{DAMPING}|{dangling}|{rounds_tag}"
-    return job_folder(spark, "pagerank", hashlib.sha1(key.encode()).hexdigest()[:16])
-
-
 def _pagerank_sql(rounds: int, dangling: str = "drop", final: str | None = None) -> str:
     parts = [
         "nodes AS (SELECT DISTINCT node FROM (SELECT src AS node FROM graph_edges "
@@ -221,23 +213,35 @@ PAGERANK_TOP_NODES_SQL = _pagerank_sql(50, final="\nUNION ALL\n".join(
     f"FROM r{k} ORDER BY score DESC, node LIMIT 10)" for k in TOP_ROUNDS))
 
 
-def pagerank_scores(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """PageRank after 10 rounds, damping 0.85, dangling score dropped; final scores saved."""
-    state = _pagerank_state(spark, base_dir, "r", "drop")
+def pagerank_scores(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                    run_id: str | None = None) -> DataFrame:
+    """PageRank after 10 rounds, damping 0.85, dangling score dropped; final scores saved.
+
+    Every call ranks the edges as they are now. To resume a stopped run over the same
+    edges, give both calls the same ``run_id``.
+    """
+    state = job_folder(spark, "pagerank", run_id)
     scores = pr.pagerank(spark, _edges(spark, base_dir), state, DAMPING, ROUNDS, "drop")
     out = output_folder(spark, "pagerank_scores", out_dir)
     return save_table(spark, scores, f"{out}/scores")
 
 
-def pagerank_uniform_dangling(spark: SparkSession, base_dir: str) -> DataFrame:
-    """PageRank after 10 rounds with dangling score spread evenly, so totals stay 1."""
-    state = _pagerank_state(spark, base_dir, "r", "uniform")
+def pagerank_uniform_dangling(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
+    """PageRank after 10 rounds with dangling score spread evenly, so totals stay 1.
+
+    ``run_id`` resumes a stopped run, as in ``pagerank_scores``.
+    """
+    state = job_folder(spark, "pagerank-uniform", run_id)
     return pr.pagerank(spark, _edges(spark, base_dir), state, DAMPING, ROUNDS, "uniform")
 
 
-def pagerank_top_nodes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Top ten nodes after 10, 25 and 50 rounds of one run; one TSV listing per count."""
-    state = _pagerank_state(spark, base_dir, "r", "drop")
+def pagerank_top_nodes(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                       run_id: str | None = None) -> DataFrame:
+    """Top ten nodes after 10, 25 and 50 rounds of one run; one TSV listing per count.
+
+    ``run_id`` resumes a stopped run, as in ``pagerank_scores``.
+    """
+    state = job_folder(spark, "pagerank", run_id)
     pr.pagerank(spark, _edges(spark, base_dir), state, DAMPING, max(TOP_ROUNDS), "drop")
     out = output_folder(spark, "pagerank_top_nodes", out_dir)
     tops = None
@@ -268,19 +272,18 @@ def packed_degree_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | N
 def pagerank_from_packed(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """PageRank (10 rounds, damping 0.85, dangling dropped) ranked from packed binary files.
 
-    The edge list is exported as 8-byte little-endian ``(src, dst)`` int32 records and the
-    out-degree index as 16-byte ``(node, out_degree)`` int64 records; the ranking then
-    reads both files back, dividing each source's score by its stored degree. Ids beyond
-    the int32 range stop the export with an error instead of wrapping. The scores equal
-    ``pagerank_scores`` on the same edges.
+    The edge list is exported as 16-byte little-endian ``(src, dst)`` records and the
+    out-degree index as 16-byte ``(node, out_degree)`` records, both of 64-bit integers;
+    the ranking then reads both files back, dividing each source's score by its stored
+    degree. The scores equal ``pagerank_scores`` on the same edges.
     """
     from quarry.sources.packed import read_packed, write_packed
 
     out = output_folder(spark, "pagerank_from_packed", out_dir)
     edges = _edges(spark, base_dir).select("src", "dst")
-    write_packed(edges, f"{out}/edges", "<ii")
+    write_packed(edges, f"{out}/edges", "<qq")
     write_packed(g.out_degree(edges), f"{out}/degrees", "<qq")
-    packed_edges = read_packed(spark, f"{out}/edges", ["src", "dst"], "<ii")
+    packed_edges = read_packed(spark, f"{out}/edges", ["src", "dst"], "<qq")
     degrees = read_packed(spark, f"{out}/degrees", ["node", "out_degree"], "<qq")
     scores = pr.pagerank(spark, packed_edges, f"{out}/state", DAMPING, ROUNDS, "drop",
                          out_degrees=degrees)

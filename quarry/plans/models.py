@@ -78,7 +78,8 @@ def _prepared(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
     samples = _samples(spark, base_dir).select("row_id", *NUMERIC, "label")
     split = md.train_test_split(samples, TEST_SHARE, SPLIT_SEED)
     folds = md.assign_folds(split, "label", FOLDS, SPLIT_SEED)
-    scaled = md.standardize(folds, NUMERIC, ~F.col("is_test"), STANDARD)
+    # A constant feature has no standardised value; 0, the mean, keeps its rows.
+    scaled = md.standardize(folds, NUMERIC, ~F.col("is_test"), STANDARD).fillna(0.0, STANDARD)
     raw = md.assemble(scaled, NUMERIC, "raw_features")
     z = md.assemble(raw, STANDARD, "z_features")
     stored = save_table(spark, z.withColumn("label", F.col("label").cast("double")), f"{out}/prepared")

@@ -41,6 +41,8 @@ def _filesystem(path: str):
 
     if path.startswith("file:") and not path.startswith("file://"):
         path = "file://" + path[len("file:"):]
+    if path.startswith("s3a://"):
+        path = "s3://" + path[len("s3a://"):]
     filesystem, inner = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
     return filesystem, inner
 
@@ -94,10 +96,17 @@ class _PackedReader(DataSourceReader):
         filesystem, root = _filesystem(self.path)
         size = record_dtype(self.layout, self.names).itemsize
         infos = filesystem.get_file_info(fs.FileSelector(root, recursive=True))
+        # Writes list their files, so leftovers of failed tasks are never read; folders
+        # filled by other programs have no such lists.
+        listed: set[str] = set()
+        for info in infos:
+            if info.path.rsplit("/", 1)[-1].startswith("_files-"):
+                with filesystem.open_input_file(info.path) as file:
+                    listed.update(["", *file.read().decode().split("\n")])
         parts = []
         for info in sorted(infos, key=lambda i: i.path):
             name = info.path.rsplit("/", 1)[-1]
-            if info.type != fs.FileType.File or name.startswith(("_", ".")):
+            if info.type != fs.FileType.File or name.startswith(("_", ".")) or listed and name not in listed:
                 continue
             if info.size % size:
                 raise ValueError(f"{info.path}: {info.size} bytes is not a whole number of "
@@ -140,7 +149,7 @@ class _PackedWriter(DataSourceArrowWriter):
         filesystem, root = _filesystem(self.path)
         filesystem.create_dir(root, recursive=True)
         part = TaskContext.get().partitionId()
-        target = f"{root}/part-{part:05d}-{self.job}.bin"
+        target = f"{root}/part-{part:05d}-{self.job}-{uuid.uuid4().hex[:12]}.bin"
         records = 0
         with filesystem.open_output_stream(target) as out:
             for batch in iterator:
@@ -160,12 +169,17 @@ class _PackedWriter(DataSourceArrowWriter):
 
     def commit(self, messages):
         filesystem, root = _filesystem(self.path)
-        total = sum(m.records for m in messages if m is not None)
+        written = [m for m in messages if m is not None]
+        with filesystem.open_output_stream(f"{root}/_files-{self.job}") as out:
+            out.write("\n".join(m.path.rpartition("/")[2] for m in written).encode())
         with filesystem.open_output_stream(f"{root}/_SUCCESS") as out:
-            out.write(str(total).encode())
+            out.write(str(sum(m.records for m in written)).encode())
 
     def abort(self, messages):
-        return None
+        filesystem, _ = _filesystem(self.path)
+        for message in messages:
+            if message is not None:
+                filesystem.delete_file(message.path)
 
 
 def register(spark) -> None:

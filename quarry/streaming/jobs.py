@@ -9,8 +9,6 @@ The result after any run equals the batch job over every row seen so far.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +20,7 @@ from quarry.operators.cleaning import clean_purchases
 from quarry.operators.ngrams import filter_min_support, top_k_by_ratio
 from quarry.session import job_folder
 from quarry.sources import edge_text as et
-from quarry.sources.tables import read_table_stream, table_path
+from quarry.sources.tables import read_table_stream
 from quarry.streaming.sinks import VersionedTable, run_to_end, upsert_batches
 
 CLEANED_PURCHASE_STREAM_SQL = (
@@ -32,12 +30,9 @@ CLEANED_PURCHASE_STREAM_SQL = (
 TITLE_CATALOG_SQL = f"SELECT id, title, popularity, vote_count, fetched_at FROM ({LATEST_TITLES_SQL})"
 
 
-def _work(spark: SparkSession, job: str, base_dir: str, name: str, work_dir: str | None) -> str:
-    """A stable work folder per job and input, so that a rerun resumes."""
-    if work_dir:
-        return work_dir.rstrip("/")
-    key = hashlib.sha1(table_path(base_dir, name).encode()).hexdigest()[:16]
-    return job_folder(spark, job, key)
+def _work(spark: SparkSession, job: str, work_dir: str | None) -> str:
+    """The given work folder, with which a rerun resumes, or a new one."""
+    return work_dir.rstrip("/") if work_dir else job_folder(spark, job)
 
 
 def streaming_bigram_top_ratio(spark: SparkSession, base_dir: str,
@@ -47,7 +42,7 @@ def streaming_bigram_top_ratio(spark: SparkSession, base_dir: str,
     Per-bigram running sums live in the stream's state store; after each batch the top
     15 of the updated sums are written as a new version of the listing.
     """
-    work = _work(spark, "streaming_bigram_top_ratio", base_dir, "ngram_counts", work_dir)
+    work = _work(spark, "streaming_bigram_top_ratio", work_dir)
     rows = read_table_stream(spark, base_dir, "ngram_counts")
     sums = (filter_min_support(rows).groupBy("bigram")
             .agg(F.sum("occurrences").cast("long").alias("occurrences"),
@@ -74,7 +69,7 @@ def streaming_degree_upsert(spark: SparkSession, base_dir: str,
     update mode each batch carries the new totals of the nodes it touched, which replace
     those nodes' rows in the table.
     """
-    work = _work(spark, "streaming_degree_upsert", base_dir, "graph_edges", work_dir)
+    work = _work(spark, "streaming_degree_upsert", work_dir)
     edges = read_table_stream(spark, base_dir, "graph_edges")
     ends = edges.select(F.inline(F.array(
         F.struct(F.col("src").alias("node"), F.lit(0).alias("in_end"), F.lit(1).alias("out_end")),
@@ -104,7 +99,7 @@ def streaming_edge_ingest(spark: SparkSession, base_dir: str,
     Each batch writes its edges and quarantined lines under its own batch id, so a
     replayed batch replaces its own output instead of adding to it.
     """
-    work = _work(spark, "streaming_edge_ingest", base_dir, "edge_lines", work_dir)
+    work = _work(spark, "streaming_edge_ingest", work_dir)
     lines = read_table_stream(spark, base_dir, "edge_lines")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -133,7 +128,7 @@ def streaming_purchase_cleaning(spark: SparkSession, base_dir: str,
     The file sink records each batch's files in its own log, so readers see every
     committed row exactly once even after a restart.
     """
-    work = _work(spark, "streaming_purchase_cleaning", base_dir, "purchases", work_dir)
+    work = _work(spark, "streaming_purchase_cleaning", work_dir)
     cleaned = clean_purchases(read_table_stream(spark, base_dir, "purchases")).select(
         "row_id", "gender", "age", "product_category_2", "product_category_3", "purchase_over_1000")
     run_to_end(cleaned.writeStream.format("parquet").option("path", f"{work}/cleaned"),
@@ -147,7 +142,7 @@ def streaming_title_catalog(spark: SparkSession, base_dir: str,
 
     A late-arriving older fetch never replaces a newer row, whatever the batch order.
     """
-    work = _work(spark, "streaming_title_catalog", base_dir, "titles", work_dir)
+    work = _work(spark, "streaming_title_catalog", work_dir)
     fetches = read_table_stream(spark, base_dir, "titles")
     table = VersionedTable(spark, f"{work}/catalog")
 

@@ -1,19 +1,13 @@
-"""Shared fixtures: a local Spark session and DuckDB views over the same Parquet tables."""
+"""Shared fixtures: a local Spark session and the folders of test tables."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
 import pytest
 
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.exit("TEST_DATA_DIR must name the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
+from table_checks import data_root
 
 
 @pytest.fixture(scope="session")
@@ -48,60 +42,3 @@ def odd_dir() -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd-rows copy of the tables")
     return path
-
-
-def duckdb_rows(base_dir: str, sql: str) -> list[tuple]:
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in os.listdir(base_dir):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{base_dir}/{name}')")
-    return con.execute(sql).fetchall()
-
-
-def _norm(value):
-    if isinstance(value, float) and math.isnan(value):
-        return "NaN"
-    if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
-    if hasattr(value, "tzinfo") and value.tzinfo is not None:
-        return value.replace(tzinfo=None)
-    return value
-
-
-def _sort_key(row):
-    return tuple((v is None, repr(type(v)), v if not isinstance(v, (tuple, list)) else repr(v))
-                 for v in row)
-
-
-def _close(a, b, rel=1e-9, abs_tol=1e-12) -> bool:
-    if isinstance(a, float) or isinstance(b, float):
-        if a is None or b is None:
-            return a is b
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
-    return a == b
-
-
-def assert_same_rows(actual: list, expected: list, rel: float = 1e-9, ordered: bool = False):
-    """Multiset equality of rows, doubles compared with a relative tolerance."""
-    a = [tuple(_norm(v) for v in r) for r in actual]
-    e = [tuple(_norm(v) for v in r) for r in expected]
-    assert len(a) == len(e), f"row counts differ: {len(a)} vs {len(e)}"
-    if not ordered:
-        a = sorted(a, key=_sort_key)
-        e = sorted(e, key=_sort_key)
-    for x, y in zip(a, e):
-        assert _close(x, y, rel), f"rows differ: {x} vs {y}"
-
-
-def assert_matches_sql(df, base_dir: str, sql: str, rel: float = 1e-9):
-    """Compare a Spark result with DuckDB SQL over the same tables."""
-    assert_same_rows([tuple(r) for r in df.collect()], duckdb_rows(base_dir, sql), rel)

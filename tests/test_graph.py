@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_matches_sql, assert_same_rows
+from table_checks import assert_matches_sql, assert_same_rows
 from quarry.operators import graph as g
 from quarry.operators import pagerank as pr
 from quarry.plans import graph as plans
@@ -176,3 +176,15 @@ def test_pagerank_reregisters_stored_tables(spark, tiny):
     assert first.keys() == again.keys() == fresh.keys()
     for node in fresh:
         assert abs(fresh[node] - again[node]) < 1e-15
+
+
+def test_pagerank_follows_a_changed_table(spark, tmp_path):
+    from quarry.plans.graph import pagerank_scores
+
+    base = str(tmp_path)
+    edges = "src long, dst long, weight int"
+    spark.createDataFrame([(1, 2, 1), (2, 3, 1)], edges).write.parquet(f"{base}/graph_edges.parquet")
+    before = {r["node"] for r in pagerank_scores(spark, base).collect()}
+    spark.createDataFrame([(7, 8, 1)], edges).write.mode("append").parquet(f"{base}/graph_edges.parquet")
+    after = {r["node"] for r in pagerank_scores(spark, base).collect()}
+    assert (before, after) == ({1, 2, 3}, {1, 2, 3, 7, 8})

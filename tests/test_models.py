@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pytest
 
-from conftest import assert_matches_sql, data_root
+from table_checks import assert_matches_sql, data_root
 from quarry.plans import models as plans
 
 
@@ -108,3 +108,12 @@ def test_cross_validation_report_shape(spark, small_dir):
     for r in rows:
         assert 0 <= r.mean_train_accuracy <= 1 and 0 <= r.mean_validation_accuracy <= 1
         assert r.mean_fit_seconds > 0
+
+
+def test_constant_and_null_features_keep_their_rows(spark):
+    from quarry.operators import models as md
+
+    rows = spark.createDataFrame([(1, 2.0, 5.0), (2, None, 5.0), (3, 4.0, 5.0)], "row_id long, a double, b double")
+    scaled = md.standardize(rows, ["a", "b"]).fillna(0.0, ["z_0", "z_1"])
+    assembled = md.assemble(scaled, ["z_0", "z_1"]).orderBy("row_id").collect()
+    assert [list(r["features"]) for r in assembled] == [[-1.0, 0.0], [0.0, 0.0], [1.0, 0.0]]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_matches_sql, duckdb_rows
+from table_checks import assert_matches_sql, duckdb_rows
 from quarry.operators.ngrams import bigram_ratios, top_k_by_ratio
 from quarry.plans import ngrams as plans
 from quarry.session import job_folder

@@ -68,3 +68,10 @@ def test_pagerank_round_reads_links_in_place(spark, small_dir):
     # Only node-sized data moves: the scores sent to the links, and the partial inflow
     # sums going to their target node. Neither the link nor the node table is shuffled.
     assert len(shuffles) == 2
+
+
+def test_scaled_titles_read_only_their_columns(spark, small_dir):
+    from quarry.plans.catalog import scale_linear
+
+    plan = scale_linear(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "budget" not in plan.split("Relation")[0] and "genre_ids" not in plan.split("Relation")[0]

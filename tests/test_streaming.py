@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from conftest import assert_matches_sql, assert_same_rows
+from table_checks import assert_matches_sql, assert_same_rows
 from quarry.plans import edge_text, graph, ngrams
 from quarry.session import job_folder
 from quarry.streaming import jobs

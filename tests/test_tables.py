@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, assert_same_rows
+from table_checks import assert_matches_sql, assert_same_rows
 from quarry.operators import cleaning as cl
 from quarry.operators import related as rel
 from quarry.operators import series as se

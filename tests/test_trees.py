@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql
+from table_checks import assert_matches_sql
 from quarry.operators import trees as tr
 from quarry.plans import trees as plans
 from quarry.session import job_folder
