@@ -147,7 +147,9 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 20, id_col
         query, row, scores = search_shard(matrix(candidates), ids, matrix(asking), query_ids, k)
         return pa.table({"query_id": query_ids[query], "vec_id": ids[row], "score": scores})
 
-    keys = ["size", "shard", "block"]
+    # By number, so that Spark doesn't put several of these small but slow groups in one task.
+    keys, tasks = ["size", "shard", "block"], min(4 * shards * blocks, 10_000)
+    usable, asked = usable.repartition(tasks, *keys), asked.repartition(tasks, *keys)
     found = usable.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search, FOUND)
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k)
