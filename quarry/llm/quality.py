@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 8
 FEWEST_WORDS = 20
+COPIES = 256
 WHITE = r"[\x20\x09-\x0D]+"
 
 # Measures and their cutoffs, from lenient to strict; a text above a cutoff is rejected.
@@ -165,6 +166,9 @@ def judge_documents(docs: DataFrame, labels: DataFrame, folder: str, stratum: st
     passed = F.lit(True)
     for rule in RULES:
         passed = passed & F.coalesce(F.col(rule) <= F.col(f"{rule}_cutoff"), F.lit(True))
-    return table.join(cutoffs, "stratum", "left").select(
+    # A stratum may hold most documents, so each one's cutoffs are copied for many tasks.
+    copied = cutoffs.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
+    salted = table.withColumn("salt", F.pmod(F.xxhash64("doc_id", "n_words"), F.lit(COPIES)).cast("int"))
+    return salted.join(copied, ["stratum", "salt"], "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & passed).alias("kept"), "stratum")
