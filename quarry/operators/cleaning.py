@@ -11,7 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.numbers import parse_decimal, parse_integer
+from quarry.functions.numbers import (DECIMAL_PATTERN, SIGNED_INTEGER_PATTERN, parse_decimal,
+                                      parse_integer)
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -99,3 +100,28 @@ def clean_purchases(df: DataFrame) -> DataFrame:
 def facet_counts(df: DataFrame, col: str, count_name: str) -> DataFrame:
     """Rows per distinct value of ``col`` (exact match)."""
     return df.groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
+
+
+def infer_column_types(df: DataFrame, columns: list[str]) -> DataFrame:
+    """What each text column holds: cells that are blank, integers, decimals or other text.
+
+    Equal cells are counted first, so each distinct value is classified once. A column is
+    ``string`` when it holds other text or only blanks, ``double`` when it holds decimals,
+    else ``integer``.
+    """
+    cells = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])))
+    values = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    text = F.regexp_replace("value", r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
+    kind = (F.when(F.col("value").isNull() | (text == ""), "blanks")
+            .when(text.rlike(SIGNED_INTEGER_PATTERN), "integers")
+            .when(text.rlike(DECIMAL_PATTERN), "decimals")
+            .otherwise("texts"))
+    kinds = ["blanks", "integers", "decimals", "texts"]
+    found = values.withColumn("kind", kind).groupBy("column_name").agg(
+        *[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(k) for k in kinds],
+        F.count("value").alias("distinct_values"))
+    only_blanks = F.col("integers") + F.col("decimals") == 0
+    inferred = (F.when((F.col("texts") > 0) | only_blanks, "string")
+                .when(F.col("decimals") > 0, "double").otherwise("integer"))
+    return found.select("column_name", inferred.alias("inferred_type"), *kinds, "distinct_values")

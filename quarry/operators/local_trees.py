@@ -5,7 +5,7 @@ so one task never receives an unbounded group. The rules are the distributed one
 weighted counts, every distinct value a candidate (numeric ``x <= v``, text ``x == v``),
 gains compared after rounding to 12 decimals with ties to the smallest value and then
 the alphabetically first feature, splits only above ``min_gain``, leaves by majority with
-a tie giving 1, children of node i at 2i + 1 and 2i + 2, and the same seeded feature
+a tie giving 1, children named by appending 0 and 1 to the path of their parent, and the same seeded feature
 subsets per node. This module imports only NumPy, pandas and hashlib, so it can be
 shipped to the Python workers by value.
 """
@@ -43,7 +43,7 @@ def _gain(n, pos, nl, pl):
     return _entropy(pos, n) - wl * _entropy(pl, nl) - wr * _entropy(pr, nr)
 
 
-def feature_subset(features, seed: int, tree: int, node: int):
+def feature_subset(features, seed: int, tree: int, node: str):
     d = len(features)
     size = 1 + _h(f"{seed}:{tree}:{node}:size") % d
     ranked = sorted(features, key=lambda f: (_h(f"{seed}:{tree}:{node}:{f}"), f))
@@ -92,12 +92,12 @@ def _best_text(codes, distinct, w, wy, n, pos):
 
 
 def grow_subtree(pdf: pd.DataFrame, numeric, categorical, depth: int, feature_seed,
-                 min_rows: float, min_gain: float, max_depth: int) -> pd.DataFrame:
+                 min_rows: float, min_gain: float, max_depth: int | None) -> pd.DataFrame:
     """Node rows (tree, node, depth, rows, positives, label, is_leaf, feature, num_value,
     cat_value, gain, left, right) of the subtree rooted at the group's node."""
     tree = int(pdf["tree"].iloc[0])
-    root = int(pdf["node"].iloc[0])
-    w = pdf["weight"].to_numpy(dtype=float)
+    root = pdf["node"].iloc[0]
+    w = pdf["w"].to_numpy(dtype=float)
     y = pdf["y"].to_numpy(dtype=float)
     wy = w * y
     num = {f: pdf[f].to_numpy(dtype=float) for f in numeric}
@@ -112,7 +112,7 @@ def grow_subtree(pdf: pd.DataFrame, numeric, categorical, depth: int, feature_se
         pos = float(wy[idx].sum())
         label = int(pos * 2 >= n)
         best = None
-        if 0 < pos < n and n > min_rows and level < max_depth:
+        if 0 < pos < n and n > min_rows and (max_depth is None or level < max_depth):
             allowed = (set(features) if feature_seed is None
                        else feature_subset(features, feature_seed, tree, node))
             for f in sorted(allowed):
@@ -134,12 +134,9 @@ def grow_subtree(pdf: pd.DataFrame, numeric, categorical, depth: int, feature_se
         else:
             left_mask = np.array([v == cat_value for v in cat[f][idx]], dtype=bool)
         out.append((tree, node, level, n, pos, label, False, f, num_value, cat_value, gain,
-                    2 * node + 1, 2 * node + 2))
-        stack.append((2 * node + 2, level + 1, idx[~left_mask]))
-        stack.append((2 * node + 1, level + 1, idx[left_mask]))
+                    node + "0", node + "1"))
+        stack.append((node + "1", level + 1, idx[~left_mask]))
+        stack.append((node + "0", level + 1, idx[left_mask]))
     cols = ["tree", "node", "depth", "rows", "positives", "label", "is_leaf", "feature",
             "num_value", "cat_value", "gain", "left", "right"]
-    frame = pd.DataFrame(out, columns=cols)
-    for c in ("left", "right"):
-        frame[c] = frame[c].astype("Int64")
-    return frame
+    return pd.DataFrame(out, columns=cols)

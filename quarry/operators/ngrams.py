@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.ordering import global_position
+
 
 def filter_min_support(df: DataFrame, min_occurrences: int = 300, min_books: int = 12) -> DataFrame:
     """Rows meeting both inclusive minimums; a null in either column drops the row."""
@@ -77,3 +79,21 @@ def top_k_by_ratio(ratios: DataFrame, key: str = "bigram", k: int = 15) -> DataF
     top = ratios.orderBy(*order).limit(k)
     return top.select(key, "ratio",
                       F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"))
+
+
+def next_word_probabilities(counts: DataFrame) -> DataFrame:
+    """``(word, next_word, occurrences, probability, position)`` from bigram counts.
+
+    Uses rows with a positive count whose bigram is two non-empty words around one space.
+    Positions come from a distributed numbering, so a very common word's followers are not
+    sorted in one task.
+    """
+    words = F.split("bigram", " ", -1)
+    pairs = (counts.where((F.col("occurrences") > 0) & F.col("bigram").rlike("^[^ ]+ [^ ]+\\z"))
+             .groupBy(words[0].alias("word"), words[1].alias("next_word"))
+             .agg(F.sum("occurrences").alias("occurrences")))
+    placed = global_position(pairs, [F.desc("occurrences"), F.asc("next_word")], group="word")
+    totals = placed.groupBy("word").agg(F.sum("occurrences").alias("total"))
+    return placed.join(totals, "word").select(
+        "word", "next_word", "occurrences", (F.col("occurrences") / F.col("total")).alias("probability"),
+        F.col("position").cast("int").alias("position"))

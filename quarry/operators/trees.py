@@ -1,17 +1,17 @@
 """Entropy decision trees and bootstrap forests, grown level by level on Spark.
 
-Every step is an aggregate over a distributed table; only the chosen splits of a level
-(model parameters) decide whether another level is needed.
+Every step is an aggregate or a join over distributed tables; the driver only learns whether
+a level split any node, which decides if another level is needed.
 
 * Candidate splits are every distinct value of a feature. A numeric value v sends rows
   with ``x <= v`` left, a text value v sends rows equal to v left; the rest go right.
-* Left-side counts of all numeric candidates come from one running sum. To keep the
-  running sum off a single task per feature, distinct values are cut into quantile
-  buckets: each bucket's sum runs in its own task and starts from the total of the
-  buckets before it (a table of at most ``buckets`` rows per feature).
+* Rows are counted once per (node, feature, value) and the counts are stored in value order,
+  range-partitioned. Left-side counts are running sums inside a part plus the totals of the
+  parts before it, so no feature's values have to fit one task, whatever their number.
 * A forest grows all its trees in the same jobs, with ``tree`` in every key and the
   bootstrap draw counts as row weights.
-* Node ids are heap positions: the children of node i are 2i + 1 and 2i + 2.
+* Node ids are paths: the root is ``0``, and a node's left and right children append ``0``
+  and ``1``. They stay unique at any depth.
 """
 
 from __future__ import annotations
@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from quarry.functions.hashing import h
 from quarry.functions.stats import binary_entropy, split_gain
 from quarry.operators.ordering import global_position
+from quarry.session import job_folder
 
 GAIN_DECIMALS = 12
-# Largest model (nodes over all trees) that prediction ships to every task as arrays.
-BATCH_WALK_MAX_NODES = 200_000
 MIN_GAIN = 1e-8
+ROOT = "0"
 
 
 # ------------------------------------------------------------------ small building blocks
@@ -89,54 +89,50 @@ def feature_cells(df: DataFrame, numeric: Sequence[str], categorical: Sequence[s
     return df.select(*keep, F.inline(F.array(*parts)))
 
 
-def _running_left_counts(counts: DataFrame, keys: list[str], buckets: int) -> DataFrame:
-    """Add ``cum_n``, ``cum_pos``: totals over values <= this one within ``keys``."""
-    upto = Window.unboundedPreceding
-    if buckets <= 1:
-        w = Window.partitionBy(*keys).orderBy("num_value").rowsBetween(upto, Window.currentRow)
-        return (counts.withColumn("cum_n", F.sum("n").over(w))
-                .withColumn("cum_pos", F.sum("pos").over(w)))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*keys).agg(
-        F.percentile_approx("num_value", probs, 1000).alias("_bounds"))
-    staged = (counts.join(bounds, keys)
-              .withColumn("_b", F.size(F.filter("_bounds", lambda b: b < F.col("num_value"))))
-              .drop("_bounds"))
-    per_bucket = staged.groupBy(*keys, "_b").agg(F.sum("n").alias("_bn"), F.sum("pos").alias("_bp"))
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(upto, -1)
-    offsets = per_bucket.select(
-        *keys, "_b",
-        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_on"),
-        F.coalesce(F.sum("_bp").over(before), F.lit(0)).alias("_op"))
-    w = Window.partitionBy(*keys, "_b").orderBy("num_value").rowsBetween(upto, Window.currentRow)
-    return (staged.join(offsets, [*keys, "_b"])
-            .withColumn("cum_n", F.col("_on") + F.sum("n").over(w))
-            .withColumn("cum_pos", F.col("_op") + F.sum("pos").over(w))
-            .drop("_b", "_on", "_op"))
-
-
-def candidate_gains(cells: DataFrame, groups: Sequence[str], buckets: int = 16) -> DataFrame:
-    """Gain of every candidate split per group and feature.
+def store_value_counts(cells: DataFrame, path: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Count ``cells`` per group, feature and value, and store the counts in value order.
 
     ``cells`` holds ``(groups..., feature, num_value, cat_value, w, y)`` with ``w`` the row
-    weight and ``y`` 1 for a non-zero label. Returns
-    ``(groups..., feature, num_value, cat_value, gain)``.
+    weight and ``y`` 1 for a non-zero label. Returns the stored
+    ``(groups..., feature, num_value, cat_value, n, pos, part)``, where ``part`` numbers the
+    ranges the sorted values were cut into.
     """
-    groups = list(groups)
-    keys = groups + ["feature"]
-    counts = (cells.groupBy(*keys, "num_value", "cat_value")
-              .agg(F.sum("w").alias("n"), F.sum(F.col("w") * F.col("y")).alias("pos")))
-    totals = counts.groupBy(*keys).agg(F.sum("n").alias("n_all"), F.sum("pos").alias("pos_all"))
-    numeric = _running_left_counts(
-        counts.where(F.col("num_value").isNotNull()), keys, buckets).select(
-        *keys, "num_value", "cat_value", F.col("cum_n").alias("n_left"),
-        F.col("cum_pos").alias("pos_left"))
-    text = counts.where(F.col("cat_value").isNotNull()).select(
-        *keys, "num_value", "cat_value", F.col("n").alias("n_left"), F.col("pos").alias("pos_left"))
-    scored = numeric.unionByName(text).join(totals, keys)
-    return scored.select(*keys, "num_value", "cat_value",
-                         split_gain(F.col("n_all"), F.col("pos_all"), F.col("n_left"),
-                                    F.col("pos_left")).alias("gain"))
+    values = [*groups, "feature", "num_value", "cat_value"]
+    counts = cells.groupBy(*values).agg(F.sum("w").alias("n"), F.sum(F.col("w") * F.col("y")).alias("pos"))
+    counts.repartitionByRange(*values).withColumn("part", F.spark_partition_id()).write.parquet(path)
+    return cells.sparkSession.read.schema(counts.withColumn("part", F.lit(0)).schema).parquet(path)
+
+
+def candidate_gains(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Gain of every candidate split per group and feature, from stored value counts.
+
+    Returns ``(groups..., feature, num_value, cat_value, gain)`` with the weighted rows and
+    positives of the node (``n_all``, ``pos_all``) and of its left side (``n_left``,
+    ``pos_left``). Nulls are never a candidate and always go right.
+    """
+    keys = [*groups, "feature"]
+    is_number = F.col("num_value").isNotNull()
+    upto = Window.unboundedPreceding
+    per_part = counts.groupBy(*keys, "part").agg(
+        F.sum("n").alias("_n"), F.sum("pos").alias("_pos"),
+        F.sum(F.when(is_number, F.col("n"))).alias("_number_n"),
+        F.sum(F.when(is_number, F.col("pos"))).alias("_number_pos"))
+    whole = Window.partitionBy(*keys)
+    before = whole.orderBy("part").rowsBetween(upto, -1)
+    offsets = per_part.select(
+        *keys, "part", F.sum("_n").over(whole).alias("n_all"), F.sum("_pos").over(whole).alias("pos_all"),
+        F.coalesce(F.sum("_number_n").over(before), F.lit(0)).alias("_n_before"),
+        F.coalesce(F.sum("_number_pos").over(before), F.lit(0)).alias("_pos_before"))
+    running = Window.partitionBy(*keys, "part").orderBy("num_value").rowsBetween(upto, Window.currentRow)
+    candidates = counts.where(is_number | F.col("cat_value").isNotNull()).select(
+        *keys, "part", "num_value", "cat_value",
+        F.when(is_number, F.sum("n").over(running)).otherwise(F.col("n")).alias("_n"),
+        F.when(is_number, F.sum("pos").over(running)).otherwise(F.col("pos")).alias("_pos"))
+    return candidates.join(offsets, [*keys, "part"]).select(
+        *keys, "num_value", "cat_value", "n_all", "pos_all",
+        F.when(is_number, F.col("_n") + F.col("_n_before")).otherwise(F.col("_n")).alias("n_left"),
+        F.when(is_number, F.col("_pos") + F.col("_pos_before")).otherwise(F.col("_pos")).alias("pos_left"),
+    ).withColumn("gain", split_gain(F.col("n_all"), F.col("pos_all"), F.col("n_left"), F.col("pos_left")))
 
 
 def _best_by(df: DataFrame, keys: Sequence[str], order: list[Column], fields: list[str]) -> DataFrame:
@@ -147,23 +143,23 @@ def _best_by(df: DataFrame, keys: Sequence[str], order: list[Column], fields: li
         *keys, *[F.col(f"_best.{f}").alias(f) for f in fields])
 
 
-def best_split_values(cells: DataFrame, groups: Sequence[str] = (), buckets: int = 16) -> DataFrame:
-    """Best candidate per group and feature: highest gain (rounded to 12 decimals), ties
-    to the smallest value."""
-    gains = candidate_gains(cells, groups, buckets)
-    rounded = F.round("gain", GAIN_DECIMALS)
-    return _best_by(gains, [*groups, "feature"],
-                    [-rounded, F.col("num_value"), F.col("cat_value")],
-                    ["num_value", "cat_value", "gain"])
+SPLIT_FIELDS = ["num_value", "cat_value", "gain", "n_left", "pos_left"]
+
+
+def best_split_values(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Best candidate per group and feature from stored value counts: highest gain (rounded
+    to 12 decimals), ties to the smallest value."""
+    return _best_by(candidate_gains(counts, groups), [*groups, "feature"],
+                    [-F.round("gain", GAIN_DECIMALS), F.col("num_value"), F.col("cat_value")],
+                    SPLIT_FIELDS)
 
 
 def best_split(per_feature: DataFrame, groups: Sequence[str] = (),
                min_gain: float = MIN_GAIN) -> DataFrame:
     """The best feature per group (ties to the alphabetically first), kept only when its
     gain exceeds ``min_gain``."""
-    rounded = F.round("gain", GAIN_DECIMALS)
-    best = _best_by(per_feature, list(groups), [-rounded, F.col("feature")],
-                    ["feature", "num_value", "cat_value", "gain"])
+    best = _best_by(per_feature, list(groups), [-F.round("gain", GAIN_DECIMALS), F.col("feature")],
+                    ["feature", *SPLIT_FIELDS])
     return best.where(F.col("gain") > F.lit(min_gain))
 
 
@@ -199,74 +195,56 @@ def out_of_bag_pairs(df: DataFrame, weights: DataFrame, row_id: str = "row_id",
     return every.join(weights.select("tree", "row_id"), ["tree", "row_id"], "left_anti")
 
 
-def sample_features(nodes: DataFrame, features: Sequence[str], seed: int = 0,
-                    node_type: str = "int") -> DataFrame:
-    """``(tree, node, feature)``: a seeded subset per tree node, of size 1..d.
+def feature_subset(tree: Column, node: Column, features: Sequence[str], seed: int = 0) -> Column:
+    """A tree node's seeded feature subset, of size 1..d, as an array of names.
 
     ``size = 1 + h('seed:tree:node:size') mod d``; the features with the smallest
-    ``h('seed:tree:node:NAME')`` (ties by name) are chosen. ``node_type`` is the type of
-    the returned node id (``long`` for the heap ids of deep trees).
+    ``h('seed:tree:node:NAME')`` (ties by name) are chosen.
     """
-    d = len(features)
-    sized = nodes.select("tree", "node",
-                         (F.lit(1) + h(F.lit(seed), F.col("tree"), F.col("node"), F.lit("size"))
-                          % F.lit(d)).alias("_size"))
-    each = sized.select("tree", "node", "_size",
-                        F.explode(F.array(*[F.lit(f) for f in features])).alias("feature"))
-    w = Window.partitionBy("tree", "node").orderBy(
-        h(F.lit(seed), F.col("tree"), F.col("node"), F.col("feature")), F.col("feature"))
-    return (each.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("_size"))
-            .select(F.col("tree").cast("int").alias("tree"), F.col("node").cast(node_type).alias("node"),
-                    "feature"))
+    size = F.lit(1) + h(F.lit(seed), tree, node, F.lit("size")) % F.lit(len(features))
+    ranked = F.array_sort(F.array(*[
+        F.struct(h(F.lit(seed), tree, node, F.lit(f)).alias("order"), F.lit(f).alias("feature"))
+        for f in features]))
+    return F.slice(ranked, F.lit(1), size.cast("int")).getField("feature")
 
 
-# ------------------------------------------------------------------ growing and predicting
+def sample_features(nodes: DataFrame, features: Sequence[str], seed: int = 0) -> DataFrame:
+    """``(tree, node, feature)``: one row per feature in each node's seeded subset."""
+    return nodes.select("tree", "node", F.explode(
+        feature_subset(F.col("tree"), F.col("node"), features, seed)).alias("feature"))
 
 
-NODE_SCHEMA = ("tree int, node long, depth int, rows double, positives double, label int, "
-               "is_leaf boolean, feature string, num_value double, cat_value string, gain double, "
-               "left long, right long")
+# ------------------------------------------------------------------ growing and predicting
 
 
-def _feature_arrays(numeric: Sequence[str], categorical: Sequence[str]) -> list[Column]:
-    """A row's features as two arrays, numbers and texts, in the given feature order."""
-    nums = F.array(*[F.col(f).cast("double") for f in numeric]) if numeric else F.array().cast("array<double>")
-    cats = F.array(*[F.col(f).cast("string") for f in categorical]) if categorical else F.array().cast("array<string>")
-    return [nums.alias("_nums"), cats.alias("_cats")]
+def _goes_left(numeric: Sequence[str], categorical: Sequence[str]) -> Column:
+    """Whether a row goes left at its node's split (unknown text and nulls go right)."""
+    def value_of(names, kind):
+        pairs = [part for f in names for part in (F.lit(f), F.col(f).cast(kind))]
+        return F.try_element_at(F.create_map(*pairs), F.col("feature")) if pairs else F.lit(None)
 
+    return F.coalesce(value_of(numeric, "double") <= F.col("num_value"),
+                      value_of(categorical, "string") == F.col("cat_value"), F.lit(False))
 
-def _with_feature_index(splits: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
-    """Add the 1-based array position of each split's feature (``_num_idx`` or ``_cat_idx``)."""
-    def position(names):
-        if not names:
-            return F.lit(None).cast("int")
-        found = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("feature")).cast("int")
-        return F.when(found > 0, found)
-    return splits.withColumns({"_num_idx": position(numeric), "_cat_idx": position(categorical)})
 
+NODE_SCHEMA = ("tree int, node string, depth int, rows double, positives double, label int, "
+               "is_leaf boolean, feature string, num_value double, cat_value string, gain double, "
+               "left string, right string")
 
-def _route_left() -> Column:
-    """Whether a row goes left at its node's split (unknown text and nulls go right).
 
-    The split's feature is looked up by position in the row's feature arrays, so the test
-    is one expression whatever the number of features, and stays small when many tree
-    levels are planned in one stage.
-    """
-    return F.coalesce(
-        F.when(F.col("_num_idx").isNotNull(),
-               F.element_at("_nums", F.col("_num_idx")) <= F.col("num_value")),
-        F.when(F.col("_cat_idx").isNotNull(),
-               F.element_at("_cats", F.col("_cat_idx")) == F.col("cat_value")),
-        F.lit(False))
+def _subtree_grower(numeric, categorical, feature_seed, min_rows, min_gain, max_depth):
+    """The function ``applyInPandas`` runs per small node; it travels to executors by value."""
+    import sys
 
+    from pyspark import cloudpickle
 
-def _subtree_grower(numeric, categorical, depth, feature_seed, min_rows, min_gain, max_depth):
-    """The one-argument function ``applyInPandas`` runs per small node."""
     from quarry.operators import local_trees
 
+    cloudpickle.register_pickle_by_value(sys.modules[local_trees.__name__])
+
     def grow(pdf):
-        return local_trees.grow_subtree(pdf, numeric, categorical, depth, feature_seed,
-                                        min_rows, min_gain, max_depth)
+        return local_trees.grow_subtree(pdf, numeric, categorical, int(pdf["depth"].iloc[0]), feature_seed,
+                                        float(min_rows), min_gain, max_depth)
 
     return grow
 
@@ -274,224 +252,123 @@ def _subtree_grower(numeric, categorical, depth, feature_seed, min_rows, min_gai
 def fit_trees(spark: SparkSession, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
               label: str, work_dir: str, weights: DataFrame | None = None, row_id: str = "row_id",
               feature_seed: int | None = None, min_rows: int = 0, min_gain: float = MIN_GAIN,
-              max_depth: int = 60, buckets: int = 16, local_rows: int = 200_000) -> DataFrame:
+              max_depth: int | None = None, task_rows: int = 5_000) -> DataFrame:
     """Grow one tree per ``tree`` in ``weights`` (or a single tree 0 on all rows).
 
-    A node becomes a leaf when it is pure, has ``<= min_rows`` rows, reaches ``max_depth``,
-    or no split gains more than ``min_gain``; a leaf takes the majority label, a tie
-    giving 1. With ``feature_seed`` each node considers a seeded random feature subset.
-
-    Nodes holding more than ``local_rows`` rows are split level by level with distributed
-    aggregates; a node at or below it (a bounded group) has its whole subtree grown in one
-    task by ``applyInPandas`` with the same rules, so deep levels do not each cost a round
-    of Spark jobs. ``local_rows=0`` keeps every level distributed. Each level's nodes and
-    row assignments are written under ``work_dir``. Returns the node table (``NODE_SCHEMA``).
+    A node becomes a leaf when it is pure, has ``<= min_rows`` rows, lies at ``max_depth``
+    (no limit by default), or no split gains more than ``min_gain``; a leaf takes the
+    majority label, a tie giving 1. With ``feature_seed`` each node considers a seeded
+    random feature subset.
+
+    Each level is three written tables below ``work_dir``: the value counts of its open
+    nodes, the nodes with their splits, and the rows that go on to an open child. A child
+    of at most ``task_rows`` rows leaves the level loop; after it, one job grows all those
+    subtrees, a task holding one at a time, by the same rules. ``task_rows=0`` grows every
+    level with distributed aggregates and gives the same trees. Weights are draw counts, at
+    least 1. Returns the node table (``NODE_SCHEMA``).
     """
-    import sys
+    features = [*numeric, *categorical]
+    keys = ["tree", "node"]
 
-    from pyspark import StorageLevel, cloudpickle
+    def subset(node: Column) -> Column:
+        if feature_seed is None:
+            return F.array(*[F.lit(f) for f in features])
+        return feature_subset(F.col("tree"), node, features, feature_seed)
 
-    from quarry.operators import local_trees
+    def is_open(rows: Column, positives: Column, depth: int) -> Column:
+        return ((positives > 0) & (positives < rows) & (rows > F.lit(float(min_rows)))
+                & F.lit(max_depth is None or depth < max_depth))
 
-    cloudpickle.register_pickle_by_value(sys.modules[local_trees.__name__])
-    features = list(numeric) + list(categorical)
-    data = df.select(F.col(row_id).alias("row_id"), *features,
-                     (F.col(label) != 0).cast("int").alias("y"))
+    data = df.select(F.col(row_id).alias("row_id"), *features, (F.col(label) != 0).cast("int").alias("y"))
     if weights is None:
-        weights = data.select(F.lit(0).alias("tree"), "row_id", F.lit(1).alias("weight"))
-    assign_path = f"{work_dir}/assign_0"
-    weights.select(F.col("tree").cast("int").alias("tree"), "row_id",
-                   F.col("weight").cast("double").alias("weight"), F.lit(0).cast("long").alias("node")
-                   ).write.parquet(assign_path)
-    data_path = f"{work_dir}/data"
-    data.write.parquet(data_path)
-    data = spark.read.parquet(data_path)
-    levels = []
+        drawn = data.withColumns({"tree": F.lit(0), "w": F.lit(1.0)})
+    else:
+        drawn = data.join(weights.select(F.col("tree").cast("int").alias("tree"), "row_id",
+                                         F.col("weight").cast("double").alias("w")), "row_id")
+    drawn.select("tree", F.lit(ROOT).alias("node"), subset(F.lit(ROOT)).alias("subset"),
+                 F.lit(False).alias("small"), "w", "y", *features).write.parquet(f"{work_dir}/rows/depth=0")
+    members = spark.read.parquet(f"{work_dir}/rows/depth=0")
+    nodes = members.groupBy(*keys).agg(F.sum("w").alias("rows"), F.sum(F.col("w") * F.col("y")).alias("positives"))
     depth = 0
     while True:
-        joined = (spark.read.parquet(assign_path).join(data, "row_id")
-                  .persist(StorageLevel.MEMORY_AND_DISK))
-        totals_path = f"{work_dir}/totals_{depth}"
-        joined.groupBy("tree", "node").agg(
-            F.sum("weight").alias("rows"), F.sum(F.col("weight") * F.col("y")).alias("positives"),
-            F.count(F.lit(1)).alias("_members")).write.parquet(totals_path)
-        totals = spark.read.parquet(totals_path)
-        big = F.col("_members") > F.lit(local_rows)
-        if local_rows > 0:
-            grow = _subtree_grower(list(numeric), list(categorical), depth, feature_seed,
-                                   float(min_rows), min_gain, max_depth)
-            small = totals.where(~big).select("tree", "node")
-            local_path = f"{work_dir}/local_{depth}"
-            (joined.join(small, ["tree", "node"], "left_semi")
-             .select("tree", "node", "weight", "y", *features)
-             .groupBy("tree", "node").applyInPandas(grow, NODE_SCHEMA)
-             .write.parquet(local_path))
-            levels.append(spark.read.parquet(local_path))
-            if totals.where(big).limit(1).count() == 0:
-                joined.unpersist()
-                break
-            totals = totals.where(big)
-            joined = joined.join(totals.select("tree", "node"), ["tree", "node"], "left_semi")
-        totals = totals.drop("_members")
-        cells = feature_cells(joined.withColumnRenamed("weight", "w"), numeric, categorical,
-                              ["tree", "node", "w", "y"])
-        if feature_seed is not None:
-            chosen = sample_features(totals.select("tree", "node"), features, feature_seed, "long")
-            cells = cells.join(chosen, ["tree", "node", "feature"], "left_semi")
-        best = best_split(best_split_values(cells, ["tree", "node"], buckets), ["tree", "node"], min_gain)
-        splittable = ((F.col("positives") > 0) & (F.col("positives") < F.col("rows"))
-                      & (F.col("rows") > F.lit(float(min_rows))) & F.col("feature").isNotNull()
-                      & F.lit(depth < max_depth))
-        level = (totals.join(best, ["tree", "node"], "left")
-                 .withColumn("is_leaf", ~splittable)
-                 .select("tree", "node", F.lit(depth).alias("depth"), "rows", "positives",
-                         (F.col("positives") * 2 >= F.col("rows")).cast("int").alias("label"),
-                         "is_leaf",
-                         *[F.when(~F.col("is_leaf"), F.col(c)).alias(c)
-                           for c in ("feature", "num_value", "cat_value", "gain")],
-                         F.when(~F.col("is_leaf"), F.col("node") * 2 + 1).alias("left"),
-                         F.when(~F.col("is_leaf"), F.col("node") * 2 + 2).alias("right")))
-        level_path = f"{work_dir}/level_{depth}"
-        level.write.parquet(level_path)
-        level = spark.read.parquet(level_path)
-        levels.append(level)
-        splits = level.where(~F.col("is_leaf")).select("tree", "node", "feature", "num_value",
-                                                       "cat_value", "left", "right")
-        if splits.limit(1).count() == 0:
-            joined.unpersist()
+        cells = feature_cells(members, numeric, categorical, [*keys, "w", "y", "subset"]).where(
+            F.array_contains("subset", F.col("feature")))
+        counts = store_value_counts(cells, f"{work_dir}/counts_{depth}", keys)
+        best = best_split(best_split_values(counts, keys), keys, min_gain)
+        opened = is_open(F.col("rows"), F.col("positives"), depth)
+        level = (nodes.join(best, keys, "left")
+                 .withColumn("is_leaf", F.col("feature").isNull() | ~opened)
+                 .select(*keys, "rows", "positives",
+                         (F.col("positives") * 2 >= F.col("rows")).cast("int").alias("label"), "is_leaf",
+                         *[F.when(~F.col("is_leaf"), F.col(c)).alias(c) for c in ("feature", *SPLIT_FIELDS)],
+                         F.when(~F.col("is_leaf"), F.concat("node", F.lit("0"))).alias("left"),
+                         F.when(~F.col("is_leaf"), F.concat("node", F.lit("1"))).alias("right")))
+        level.write.parquet(f"{work_dir}/nodes/depth={depth}")
+        splits = (spark.read.schema(level.schema).parquet(f"{work_dir}/nodes/depth={depth}")
+                  .where(~F.col("is_leaf")))
+        if splits.isEmpty():
             break
-        routed = (joined.select("tree", "node", "row_id", "weight", *_feature_arrays(numeric, categorical))
-                  .join(_with_feature_index(splits, numeric, categorical), ["tree", "node"])
-                  .select("tree", "row_id", "weight",
-                          F.when(_route_left(), F.col("left"))
-                          .otherwise(F.col("right")).alias("node")))
         depth += 1
-        assign_path = f"{work_dir}/assign_{depth}"
-        routed.write.parquet(assign_path)
-        joined.unpersist()
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
+        n_right, pos_right = F.col("rows") - F.col("n_left"), F.col("positives") - F.col("pos_left")
+        nodes = splits.select("tree", F.inline(F.array(
+            F.struct(F.col("left").alias("node"), F.col("n_left").alias("rows"),
+                     F.col("pos_left").alias("positives")),
+            F.struct(F.col("right").alias("node"), n_right.alias("rows"), pos_right.alias("positives"))))
+        ).where(~is_open(F.col("rows"), F.col("positives"), depth) | (F.col("rows") > task_rows))
+        children = splits.select(
+            *keys, "feature", "num_value", "cat_value",
+            *[F.when(is_open(n, pos, depth), F.struct(F.col(side).alias("node"),
+                                                      subset(F.col(side)).alias("subset"),
+                                                      (n <= task_rows).alias("small"))).alias(side)
+              for side, n, pos in (("left", F.col("n_left"), F.col("pos_left")),
+                                   ("right", n_right, pos_right))])
+        moved = (members.drop("subset", "small").join(children, keys)
+                 .withColumn("child", F.when(_goes_left(numeric, categorical), F.col("left"))
+                             .otherwise(F.col("right")))
+                 .where(F.col("child").isNotNull())
+                 .select("tree", "child.node", "child.subset", "child.small", "w", "y", *features))
+        moved.write.parquet(f"{work_dir}/rows/depth={depth}")
+        members = spark.read.schema(moved.schema).parquet(f"{work_dir}/rows/depth={depth}").where(~F.col("small"))
+    grow = _subtree_grower(list(numeric), list(categorical), feature_seed, min_rows, min_gain, max_depth)
+    (spark.read.parquet(f"{work_dir}/rows").where("small").drop("small", "subset")
+     .groupBy(*keys).applyInPandas(grow, NODE_SCHEMA).write.parquet(f"{work_dir}/subtrees"))
+    upper = spark.read.parquet(f"{work_dir}/nodes").drop("n_left", "pos_left")
+    lower = spark.read.parquet(f"{work_dir}/subtrees")
+    return upper.select(lower.columns).unionByName(lower)
 
 
 def predict(df: DataFrame, nodes: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
-            pairs: DataFrame | None = None, row_id: str = "row_id",
-            batch_walk_max_nodes: int = BATCH_WALK_MAX_NODES) -> DataFrame:
+            pairs: DataFrame | None = None, row_id: str = "row_id", levels_per_write: int = 8) -> DataFrame:
     """``(tree, row_id, prediction)``: walk each row down its tree from the root.
 
     ``pairs`` (``tree, row_id``) restricts which trees score which rows; by default every
-    tree in ``nodes`` scores every row.
-
-    A model of at most ``batch_walk_max_nodes`` nodes (a size counted before anything is
-    broadcast) is shipped to every task as flat arrays, and each Arrow batch of rows walks
-    its trees with vectorised array indexing, with no join per level. A larger model is
-    joined by ``(tree, node)`` once per level instead.
+    tree in ``nodes`` scores every row. Each level joins the rows with that level's splits,
+    which Spark broadcasts when their stored size is small; after ``levels_per_write``
+    levels the rows are written to the shared folder, which keeps the plan short for trees
+    of any depth.
     """
-    rows = df.select(F.col(row_id).alias("row_id"), *_feature_arrays(numeric, categorical))
+    spark = df.sparkSession
+    rows = df.select(F.col(row_id).alias("row_id"), *numeric, *categorical)
     if pairs is None:
         trees = [r[0] for r in nodes.select("tree").distinct().collect()]
-        start = rows.select(F.explode(F.array(*[F.lit(t) for t in trees])).alias("tree"), "row_id",
-                            "_nums", "_cats")
+        walking = rows.withColumn("tree", F.explode(F.array(*[F.lit(t) for t in trees]).cast("array<int>")))
     else:
-        start = pairs.select("tree", "row_id").join(rows, "row_id")
-    max_depth, node_count = nodes.agg(F.max("depth"), F.count(F.lit(1))).first()
-    max_depth = max_depth or 0
-    table = _with_feature_index(
-        nodes.select("tree", "node", "is_leaf", "label", "feature", "num_value", "cat_value",
-                     "left", "right"), numeric, categorical)
-    if node_count <= batch_walk_max_nodes:
-        return _predict_in_batches(start, table, max_depth)
-    current = start.withColumn("node", F.lit(0).cast("long"))
-    for _ in range(max_depth):
-        stepped = current.join(table, ["tree", "node"])
-        current = stepped.select(
-            "tree", "row_id", "_nums", "_cats",
-            F.when(F.col("is_leaf"), F.col("node"))
-             .when(_route_left(), F.col("left"))
+        walking = rows.join(pairs.select("tree", "row_id"), "row_id")
+    walking = walking.withColumn("node", F.lit(ROOT))
+    folder = job_folder(spark, "tree_walk")
+    for depth in range(nodes.agg(F.max("depth")).first()[0] or 0):
+        splits = nodes.where((F.col("depth") == depth) & ~F.col("is_leaf")).select(
+            "tree", "node", "feature", "num_value", "cat_value", "left", "right")
+        walking = walking.join(splits, ["tree", "node"], "left").select(
+            "tree", "row_id", *numeric, *categorical,
+            F.when(F.col("feature").isNull(), F.col("node"))
+             .when(_goes_left(numeric, categorical), F.col("left"))
              .otherwise(F.col("right")).alias("node"))
-    return (current.join(table.select("tree", "node", "label"), ["tree", "node"])
-            .select("tree", "row_id", F.col("label").alias("prediction")))
-
-
-def _predict_in_batches(start: DataFrame, table: DataFrame, max_depth: int) -> DataFrame:
-    """Walk rows down a small model held as flat arrays, in vectorised batches.
-
-    The model's splits (bounded by the caller's size check) are brought to the driver
-    once and numbered densely, each split naming its children by number; every task then
-    moves a whole Arrow batch of rows one level per step with array indexing. The walker
-    is a closure, so executors receive it by value and need no copy of this package.
-    """
-    model = table.select("tree", "node", "is_leaf", "label", "_num_idx", "_cat_idx", "num_value",
-                         "cat_value", "left", "right").toPandas()
-    walk = _batch_walker(model, max_depth)
-    return start.mapInPandas(walk, "tree int, row_id long, prediction int")
-
-
-def _batch_walker(model, max_depth: int):
-    """The function ``mapInPandas`` runs: ``(tree, row_id, _nums, _cats)`` batches in,
-    ``(tree, row_id, prediction)`` out."""
-    import numpy as np
-
-    model = model.sort_values(["tree", "node"]).reset_index(drop=True)
-    pos = {(int(t), int(n)): i for i, (t, n) in enumerate(zip(model["tree"], model["node"]))}
-    roots = {int(t): pos[(int(t), 0)] for t in model["tree"].unique()}
-
-    def child(col):
-        return np.array([pos.get((int(t), int(c)), -1) if c == c and c is not None else -1
-                         for t, c in zip(model["tree"], model[col])], dtype=np.int64)
-
-    is_leaf = model["is_leaf"].to_numpy(dtype=bool)
-    label = model["label"].to_numpy(dtype=np.int32)
-    num_idx = model["_num_idx"].fillna(0).to_numpy(dtype=np.int64)
-    cat_idx = model["_cat_idx"].fillna(0).to_numpy(dtype=np.int64)
-    num_value = model["num_value"].astype("float64").to_numpy()
-    cat_value = model["cat_value"].to_numpy(dtype=object)
-    left, right = child("left"), child("right")
-
-    def _matrix(column, dtype):
-        """A batch's array column as a 2-D array (nulls in a float array become NaN)."""
-        import numpy as np
-
-        values = [np.asarray(v, dtype=dtype) if v is not None else None for v in column]
-        width = max((len(v) for v in values if v is not None), default=0)
-        out = np.full((len(values), width), np.nan if dtype is np.float64 else None, dtype=dtype)
-        for i, v in enumerate(values):
-            if v is not None and len(v):
-                out[i, :len(v)] = v
-        return out
-
-    def walk(batches):
-        import pandas as pd
-
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            cur = pdf["tree"].map(roots).to_numpy(dtype=np.int64)
-            nums = _matrix(pdf["_nums"], np.float64)
-            cats = _matrix(pdf["_cats"], object)
-            rows = np.arange(n)
-            for _ in range(max_depth):
-                fi, ci = num_idx[cur], cat_idx[cur]
-                go_left = np.zeros(n, dtype=bool)
-                has_num = fi > 0
-                if has_num.any():
-                    x = nums[rows[has_num], fi[has_num] - 1]
-                    go_left[has_num] = x <= num_value[cur[has_num]]
-                has_cat = ci > 0
-                if has_cat.any():
-                    x = cats[rows[has_cat], ci[has_cat] - 1]
-                    want = cat_value[cur[has_cat]]
-                    go_left[has_cat] = np.array([a is not None and a == b for a, b in zip(x, want)],
-                                                dtype=bool)
-                cur = np.where(is_leaf[cur], cur, np.where(go_left, left[cur], right[cur]))
-            yield pd.DataFrame({"tree": pdf["tree"].to_numpy(dtype=np.int32),
-                                "row_id": pdf["row_id"].to_numpy(dtype=np.int64),
-                                "prediction": label[cur]})
-
-    return walk
-
+        if (depth + 1) % levels_per_write == 0:
+            walking.write.parquet(f"{folder}/level_{depth}")
+            walking = spark.read.parquet(f"{folder}/level_{depth}")
+    return walking.join(nodes.select("tree", "node", "label"), ["tree", "node"]).select(
+        "tree", "row_id", F.col("label").alias("prediction"))
 
 
 def out_of_bag_vote(df: DataFrame, votes: DataFrame, row_id: str = "row_id") -> DataFrame:

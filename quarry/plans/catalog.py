@@ -264,8 +264,8 @@ def related_title_graph(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     out = output_folder(spark, "related_title_graph", out_dir)
     sources = top_titles(spark, base_dir, f"{out}/sources")
-    neighbours = rel.first_results(
-        rel.restrict_sources(flatten_result_pages(spark, base_dir), sources), NEIGHBOURS)
+    pages = rel.restrict_sources(read_table(spark, base_dir, "similar_pages"), sources)
+    neighbours = rel.first_results(rel.flatten_result_pages(pages), NEIGHBOURS)
     edges = save_table(spark, rel.drop_reciprocal_edges(neighbours, "source_id", "target"),
                        f"{out}/edges_table")
     write_csv(edges.select(F.col("src").alias("Source"), F.col("dst").alias("Target")),

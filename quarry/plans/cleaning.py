@@ -132,3 +132,13 @@ def purchase_amount_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count("amount").alias("priced"),
         F.sum("amount").alias("total_amount"),
         F.avg("amount").alias("mean_amount"))
+
+
+PURCHASE_TEXT_COLUMNS = ["product_id", "gender", "age", "occupation", "city_category", "stay_years",
+                         "marital_status", "product_category_1", "product_category_2",
+                         "product_category_3", "purchase"]
+
+
+def infer_purchase_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which type each text column of the raw purchase export really holds."""
+    return cl.infer_column_types(read_table(spark, base_dir, "purchases"), PURCHASE_TEXT_COLUMNS)

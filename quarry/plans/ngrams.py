@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import ngrams as ng
 from quarry.operators.ngrams import (bigram_ratios, filter_min_support, ratio_change,
                                      top_k_by_ratio, yearly_bigram_ratios)
 from quarry.plans.common import output_folder, save_table
@@ -111,3 +112,21 @@ def top_ratio_listing(spark: SparkSession, out_dir: str) -> list[tuple[str, floa
     """Read back a written top listing as ``(bigram, ratio)`` pairs in file order."""
     lines = spark.read.text(f"{out_dir}/top.tsv").select(F.split("value", "\t").alias("f"))
     return [(r.f[0], float(r.f[1])) for r in lines.collect()]
+
+
+NEXT_WORD_PROBABILITIES_SQL = """
+WITH p AS (SELECT split_part(bigram, ' ', 1) AS word, split_part(bigram, ' ', 2) AS next_word,
+                  CAST(sum(occurrences) AS BIGINT) AS occurrences
+           FROM ngram_counts
+           WHERE occurrences > 0 AND len(string_split(bigram, ' ')) = 2
+             AND bigram NOT LIKE ' %' AND bigram NOT LIKE '% '
+           GROUP BY ALL)
+SELECT word, next_word, occurrences, occurrences / sum(occurrences) OVER (PARTITION BY word) AS probability,
+       CAST(row_number() OVER (PARTITION BY word ORDER BY occurrences DESC, next_word) AS INTEGER) AS position
+FROM p
+"""
+
+
+def next_word_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each word follows another, as a text-completion table."""
+    return ng.next_word_probabilities(read_table(spark, base_dir, "ngram_counts"))

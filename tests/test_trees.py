@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from table_checks import assert_matches_sql
+from table_checks import assert_matches_sql, assert_same_rows
 from quarry.operators import trees as tr
 from quarry.plans import trees as plans
 from quarry.session import job_folder
@@ -44,15 +44,23 @@ def test_partition_examples(five):
     assert sorted(left) == [0, 1]
 
 
-def test_best_split_values_example(five):
+def test_best_split_values_example(spark, five):
     df = five.withColumn("w", five.row_id * 0 + 1).withColumn("y", five.label)
     cells = tr.feature_cells(df, ["c0", "c2"], ["c1"], ["w", "y"])
-    for buckets in (1, 2, 16):
+    for parts in ("1", "2", "16"):
+        before = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        try:
+            counts = tr.store_value_counts(cells, job_folder(spark, "test_counts"))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", before)
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
         got = {r.feature: (r.num_value, r.cat_value, round(r.gain, 6))
-               for r in tr.best_split_values(cells, buckets=buckets).collect()}
+               for r in tr.best_split_values(counts).collect()}
         assert got == {"c0": (4.0, None, 0.321928), "c1": (None, "aa", 0.170951),
                        "c2": (22.0, None, 0.419973)}
-    best = tr.best_split(tr.best_split_values(cells)).collect()
+    best = tr.best_split(tr.best_split_values(counts)).collect()
     assert [(r.feature, r.num_value) for r in best] == [("c2", 22.0)]
 
 
@@ -75,7 +83,7 @@ def test_sample_features_sizes(spark):
     assert len(got) == 20 and all(1 <= r["count"] <= 7 for r in got)
 
 
-def _brute_force_tree(rows, features, numeric, depth=0, max_depth=2):
+def _brute_force_tree(rows, features, numeric, depth=0, max_depth=10_000):
     """Brute-force grower on Python lists: same gain, tie and stopping rules."""
     n = len(rows)
     pos = sum(1 for r in rows if r["label"] != 0)
@@ -108,7 +116,7 @@ def _brute_force_tree(rows, features, numeric, depth=0, max_depth=2):
             _brute_force_tree(right, features, numeric, depth + 1, max_depth))
 
 
-def _as_nested(nodes, tree=0, node=0):
+def _as_nested(nodes, tree=0, node=tr.ROOT):
     row = nodes[(tree, node)]
     if row.is_leaf:
         return ("leaf", row.label)
@@ -116,14 +124,66 @@ def _as_nested(nodes, tree=0, node=0):
     return (row.feature, value, _as_nested(nodes, tree, row.left), _as_nested(nodes, tree, row.right))
 
 
-def test_tree_matches_brute_force_at_depth_two(spark, small_dir):
+@pytest.mark.parametrize("max_depth", [2, None])
+def test_tree_matches_brute_force(spark, small_dir, max_depth):
     samples = plans._samples(spark, small_dir).select("row_id", "num_0", "num_1", "cat_0", "label")
     fitted = tr.fit_trees(spark, samples, ["num_0", "num_1"], ["cat_0"], "label",
-                          job_folder(spark, "test_tree_depth2"), max_depth=2)
+                          job_folder(spark, "test_tree"), max_depth=max_depth)
     nodes = {(r.tree, r.node): r for r in fitted.collect()}
     rows = [r.asDict() for r in samples.collect()]
-    expect = _brute_force_tree(rows, ["num_0", "num_1", "cat_0"], {"num_0", "num_1"})
+    expect = _brute_force_tree(rows, ["num_0", "num_1", "cat_0"], {"num_0", "num_1"},
+                               max_depth=max_depth or 10_000)
     assert _as_nested(nodes) == expect
+    pred = {r.row_id: r.prediction for r in
+            tr.predict(samples, fitted, ["num_0", "num_1"], ["cat_0"], levels_per_write=3).collect()}
+    assert pred == {r["row_id"]: _walk(expect, r, {"num_0", "num_1"}) for r in rows}
+
+
+def _walk(tree, row, numeric):
+    """Label of one row from a nested brute-force tree; nulls go right."""
+    while tree[0] != "leaf":
+        f, v, left, right = tree
+        x = row[f]
+        tree = left if x is not None and (x <= v if f in numeric else x == v) else right
+    return tree[1]
+
+
+def test_weighted_tree_equals_tree_on_repeated_rows(spark, small_dir):
+    samples = plans._samples(spark, small_dir).select("row_id", "num_0", "num_1", "cat_0", "label")
+    weights = tr.bootstrap_weights(spark, samples, "row_id", 2, 5)
+    fitted = tr.fit_trees(spark, samples, ["num_0", "num_1"], ["cat_0"], "label",
+                          job_folder(spark, "test_weighted_tree"), weights=weights)
+    nodes = {(r.tree, r.node): r for r in fitted.collect()}
+    for tree in range(2):
+        drawn = samples.join(weights.where(f"tree = {tree}"), "row_id").collect()
+        rows = [r.asDict() for r in drawn for _ in range(r.weight)]
+        assert _as_nested(nodes, tree) == _brute_force_tree(
+            rows, ["num_0", "num_1", "cat_0"], {"num_0", "num_1"})
+
+
+def test_tree_deeper_than_sixty_four_levels(spark):
+    # Each row weighs twice as much as the one before it, so every split peels off one end.
+    rows = [(i, float(i), i % 2) for i in range(90)]
+    df = spark.createDataFrame(rows, "row_id long, x double, label int")
+    weights = df.selectExpr("0 AS tree", "row_id", "pow(1.5D, row_id) AS weight")
+    nodes = tr.fit_trees(spark, df, ["x"], [], "label", job_folder(spark, "test_deep_tree"),
+                         weights=weights, min_gain=-1.0, task_rows=2 ** 62)
+    ids = [r.node for r in nodes.collect()]
+    assert max(map(len, ids)) > 64 and len(set(ids)) == len(ids) == 2 * 90 - 1
+
+
+def test_distributed_levels_equal_subtrees_grown_in_tasks(spark, small_dir):
+    samples = plans._samples(spark, small_dir)
+    weights = tr.bootstrap_weights(spark, samples, "row_id", 3, 5)
+    columns = ["tree", "node", "depth", "rows", "positives", "label", "is_leaf", "feature",
+               "num_value", "cat_value", "gain", "left", "right"]
+    found = [tr.fit_trees(spark, samples, plans.NUMERIC, plans.CATEGORICAL, "label",
+                          job_folder(spark, "test_levels"), weights=weights, feature_seed=11,
+                          max_depth=5, task_rows=size).select(columns).collect()
+             for size in (0, 60, 5_000)]
+    assert len(found[0]) > 20
+    assert_same_rows(found[0], found[2])
+    assert_same_rows(found[1], found[2])
 
 
 def test_full_tree_fits_training_rows(spark):
@@ -133,20 +193,17 @@ def test_full_tree_fits_training_rows(spark):
     nodes = tr.fit_trees(spark, df, ["x"], ["c"], "label", job_folder(spark, "test_tree_full"))
     pred = tr.predict(df, nodes, ["x"], ["c"]).join(df, "row_id")
     assert pred.where("prediction <> label").count() == 0
-    by_join = tr.predict(df, nodes, ["x"], ["c"], batch_walk_max_nodes=0).join(df, "row_id")
-    assert by_join.where("prediction <> label").count() == 0
 
 
-def test_prediction_paths_agree_with_nulls_and_unseen_text(spark, small_dir):
+def test_nulls_and_unseen_text_go_right(spark, small_dir):
     samples = plans._samples(spark, small_dir).select("row_id", "num_0", "num_1", "cat_0", "label")
-    nodes = tr.fit_trees(spark, samples, ["num_0", "num_1"], ["cat_0"], "label",
-                         job_folder(spark, "test_tree_paths"), max_depth=4)
+    fitted = tr.fit_trees(spark, samples, ["num_0", "num_1"], ["cat_0"], "label",
+                          job_folder(spark, "test_tree_nulls"), max_depth=4)
     odd = spark.createDataFrame([(-1, None, 0.5, "never-seen", 0), (-2, 0.1, None, None, 1)],
                                 samples.schema)
-    scored = samples.unionByName(odd)
-    by_map = tr.predict(scored, nodes, ["num_0", "num_1"], ["cat_0"])
-    by_join = tr.predict(scored, nodes, ["num_0", "num_1"], ["cat_0"], batch_walk_max_nodes=0)
-    assert sorted(map(tuple, by_map.collect())) == sorted(map(tuple, by_join.collect()))
+    tree = _as_nested({(r.tree, r.node): r for r in fitted.collect()})
+    got = {r.row_id: r.prediction for r in tr.predict(odd, fitted, ["num_0", "num_1"], ["cat_0"]).collect()}
+    assert got == {r.row_id: _walk(tree, r.asDict(), {"num_0", "num_1"}) for r in odd.collect()}
 
 
 def test_out_of_bag_vote_rules(spark):
@@ -187,27 +244,6 @@ def test_tree_jobs_match_sql(spark, small_dir, odd_dir, job, sql):
         assert_matches_sql(job(spark, base), base, sql)
 
 
-def _node_rows(nodes):
-    cols = ["tree", "node", "depth", "is_leaf", "label", "feature", "num_value", "cat_value",
-            "left", "right"]
-    return sorted(tuple(r) for r in nodes.select(*cols).collect())
-
-
-def test_local_subtrees_equal_distributed_levels(spark, small_dir):
-    samples = plans._samples(spark, small_dir)
-    weights = tr.bootstrap_weights(spark, samples, "row_id", 3, 5)
-    for kwargs in ({}, {"weights": weights, "feature_seed": 11}):
-        local = tr.fit_trees(spark, samples, plans.NUMERIC, plans.CATEGORICAL, "label",
-                             job_folder(spark, "test_local_tree"), **kwargs)
-        spread = tr.fit_trees(spark, samples, plans.NUMERIC, plans.CATEGORICAL, "label",
-                              job_folder(spark, "test_spread_tree"), local_rows=0, **kwargs)
-        a, b = _node_rows(local), _node_rows(spread)
-        assert len(a) == len(b) and len(a) > 3
-        for x, y in zip(a, b):
-            assert x[:6] == y[:6] and x[7:] == y[7:]
-            assert (x[6] is None and y[6] is None) or abs(x[6] - y[6]) < 1e-12
-
-
 def test_forest_splits_use_features_from_their_own_subset(spark, small_dir):
     out = job_folder(spark, "test_forest_subsets")
     subsets = plans.forest_feature_subsets(spark, small_dir, out)
