@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import (LinearSVC, MultilayerPerceptronClassifier,
                                        RandomForestClassifier)
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +68,37 @@ def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataF
     return df.withColumn(out, array_to_vector(F.array(*values)))
 
 
+def index_categories(df: DataFrame, cols: Sequence[str], fit_on: Column) -> DataFrame:
+    """Add ``<col>_code``: a text's place by frequency among the ``fit_on`` rows; unseen and null texts come last."""
+    from pyspark.ml.feature import StringIndexer
+
+    codes = [f"{c}_code" for c in cols]
+    return StringIndexer(inputCols=list(cols), outputCols=codes, handleInvalid="keep").fit(df.where(fit_on)).transform(df)
+
+
+def shuffled_accuracies(model, rows: DataFrame, size: int, seed: int = 100, row_id: str = "row_id",
+                        label: str = "label") -> dict[int, float]:
+    """Accuracy of ``model`` on ``rows`` with each of ``size`` features shuffled in turn; -1: with none.
+
+    The rows are put in a random order, and a feature's values move along it by a random
+    distance, so each row gets the value of a random other one.
+    """
+    ordered = global_position(rows.select(row_id, label, vector_to_array("features").alias("x")).withColumn(
+        "_h", h(F.lit(seed + 1), F.col(row_id))), [F.asc("_h"), F.asc(row_id)], "at")
+    count = ordered.count()
+    rng = np.random.default_rng(seed)
+    moves = F.array(*(F.lit(int(rng.integers(1, max(count, 2)))) for _ in range(size)))
+    moved = (ordered.select("at", F.posexplode("x").alias("feature", "value"))
+             .select(((F.col("at") - 1 + F.get(moves, F.col("feature"))) % count + 1).alias("at"), "feature", "value")
+             .groupBy("at").agg(F.map_from_entries(F.collect_list(F.struct("feature", "value"))).alias("other")))
+    cases = ordered.join(moved, "at").select(
+        label, "x", "other", F.explode(F.sequence(F.lit(-1), F.lit(size - 1))).alias("shuffled"))
+    changed = F.transform("x", lambda v, i: F.when(i == F.col("shuffled"), F.col("other")[i]).otherwise(v))
+    scored = model.transform(cases.select("shuffled", label, array_to_vector(changed).alias("features")))
+    right = F.avg((F.col("prediction") == F.col(label)).cast("double")).alias("accuracy")
+    return {r["shuffled"]: r["accuracy"] for r in scored.groupBy("shuffled").agg(right).collect()}
+
+
 def accuracy_of(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> float:
     """Share of rows whose prediction equals the label (a scalar)."""
     value = predictions.agg(F.avg((F.col(prediction) == F.col(label).cast("double")).cast("double"))).first()[0]

@@ -19,6 +19,7 @@ from quarry.plans.common import output_folder, save_table
 from quarry.sources.tables import read_table
 
 NUMERIC = [f"num_{i}" for i in range(10)]
+CATEGORICAL = [f"cat_{i}" for i in range(5)]
 STANDARD = [f"z_{i}" for i in range(10)]
 SPLIT_SEED = 100
 TEST_SHARE = 0.3
@@ -29,6 +30,7 @@ SVM_C = 1.0
 RFF_COMPONENTS = 300
 FOREST_TREES = 100
 FOREST_DEPTH = 10
+IMPORTANCE_TREES = 30
 
 SPLIT_SQL = """
 SELECT row_id,
@@ -275,3 +277,28 @@ def fold_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
         rows.append((f, held.count(), md.rmse(model.transform(held), "num_5")))
     df.unpersist()
     return spark.createDataFrame(rows, "fold int, rows long, rmse double")
+
+
+def fit_stored_forest(samples: DataFrame, path: str) -> None:
+    """Train the forest of ``random_forest_classifier`` on the training rows and save it."""
+    split = md.train_test_split(samples.select("row_id", *NUMERIC, F.col("label").cast("double")), TEST_SHARE, SPLIT_SEED)
+    train = md.assemble(split.where(~F.col("is_test")), NUMERIC)
+    md.forest_classifier(FOREST_TREES, FOREST_DEPTH, SPLIT_SEED).fit(train).write().save(path)
+
+
+def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy that a forest loses on test rows when one feature's values are shuffled."""
+    samples = _samples(spark, base_dir).select("row_id", *NUMERIC, *CATEGORICAL, F.col("label").cast("double"))
+    split = md.train_test_split(samples, TEST_SHARE, SPLIT_SEED)
+    ready = md.index_categories(split, CATEGORICAL, ~F.col("is_test"))
+    features = [*NUMERIC, *(f"{c}_code" for c in CATEGORICAL)]
+    stored = save_table(spark, md.assemble(ready, features).select("row_id", "is_test", "features", "label"),
+                        f"{output_folder(spark, 'feature_importance')}/prepared")
+    model = md.forest_classifier(IMPORTANCE_TREES, FOREST_DEPTH, SPLIT_SEED).fit(stored.where(~F.col("is_test")))
+    scores = md.shuffled_accuracies(model, stored.where("is_test"), len(features), SPLIT_SEED)
+    baseline = scores.pop(-1)
+    names = [*NUMERIC, *CATEGORICAL]
+    losses = sorted((shuffled - baseline, names[i], shuffled) for i, shuffled in scores.items())
+    return spark.createDataFrame(
+        [(name, baseline, shuffled, -loss, place) for place, (loss, name, shuffled) in enumerate(losses, 1)],
+        "feature string, baseline double, shuffled double, importance double, position int")

@@ -9,18 +9,23 @@ The result after any run equals the batch job over every row seen so far.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import models as md
 from quarry.operators.catalog import latest_snapshot
 from quarry.plans.catalog import LATEST_TITLES_SQL
 from quarry.plans.cleaning import CLEAN_PURCHASES_SQL
 from quarry.operators.cleaning import clean_purchases
 from quarry.operators.ngrams import filter_min_support, top_k_by_ratio
-from quarry.session import job_folder
+from quarry.plans.models import NUMERIC, SPLIT_SEED, TEST_SHARE, fit_stored_forest
+from quarry.session import job_folder, path_exists, read_marker, write_marker
 from quarry.sources import edge_text as et
-from quarry.sources.tables import read_table_stream
+from quarry.sources.tables import read_table, read_table_stream
 from quarry.streaming.sinks import VersionedTable, run_to_end, upsert_batches
 
 CLEANED_PURCHASE_STREAM_SQL = (
@@ -113,8 +118,6 @@ def streaming_edge_ingest(spark: SparkSession, base_dir: str,
             classified.unpersist()
 
     run_to_end(lines.writeStream.foreachBatch(ingest), f"{work}/checkpoint")
-    from quarry.session import path_exists
-
     if not path_exists(spark, f"{work}/edges"):
         return spark.createDataFrame(
             [], "source_file string, line_no long, src int, dst int, weight int")
@@ -156,3 +159,22 @@ def streaming_title_catalog(spark: SparkSession, base_dir: str,
         return spark.createDataFrame(
             [], "id long, title string, popularity double, vote_count int, fetched_at timestamp")
     return result.select("id", "title", "popularity", "vote_count", "fetched_at")
+
+
+def streaming_forest_scoring(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Test rows labelled as they arrive by a random forest that was trained and saved once.
+
+    A marker names the saved model, so a restart scores with the same one; the file sink's
+    log makes every row appear exactly once.
+    """
+    work = _work(spark, "streaming_forest_scoring", work_dir)
+    saved = read_marker(spark, f"{work}/model")
+    if saved is None:
+        saved = f"{work}/models/{uuid.uuid4().hex}"
+        fit_stored_forest(read_table(spark, base_dir, "samples"), saved)
+        write_marker(spark, f"{work}/model", saved)
+    rows = md.train_test_split(read_table_stream(spark, base_dir, "samples"), TEST_SHARE, SPLIT_SEED)
+    scored = RandomForestClassificationModel.load(saved).transform(md.assemble(rows.where("is_test"), NUMERIC)).select(
+        "row_id", F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction"))
+    run_to_end(scored.writeStream.format("parquet").option("path", f"{work}/scored"), f"{work}/checkpoint")
+    return spark.read.schema(scored.schema).parquet(f"{work}/scored")
