@@ -45,10 +45,10 @@ def no_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
     A character that a cut splits goes as a whole. Documents stay even if nothing is left.
     """
-    rest = remove_repeats(docs, job_folder(spark, "repeats"))
-    text = F.when(F.col("n_removed") > 0, F.try_validate_utf8(F.col("kept").cast("string")))
-    whole = F.coalesce(text, F.regexp_replace(F.col("kept").cast("string"), "�", ""))
-    return rest.withColumn("text", whole).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    others = F.struct(*(c for c in docs.columns if c not in ("doc_id", "text"))).alias("others")
+    rest = remove_repeats(docs.select("doc_id", "text", others), job_folder(spark, "repeats"))
+    whole = rest.select("doc_id", F.col("kept").alias("text"), "others.*")
+    return whole.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

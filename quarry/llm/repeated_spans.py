@@ -313,10 +313,13 @@ def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
     Every occurrence goes, the first one too; passages never cross documents and may
     overlap. Ids must be unique; rows without an id stay whole. A null text is empty.
     ``folder`` is a new shared folder. Returns all columns of ``docs`` but text, and
-    kept (the remaining bytes), n_bytes, n_removed, n_spans (maximal removed runs) and
-    kept_sha256.
+    kept (the remaining text, without characters that a cut splits), n_bytes, n_removed,
+    n_spans (maximal removed runs) and kept_sha256 (of all remaining bytes), which replace
+    columns of the same names.
     """
-    others = [c for c in docs.columns if c != "text"]
+    made = {"kept": "string", "n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept_sha256": "string"}
+    others = [c for c in docs.columns if c not in ("text", "spans", "span_doc_id", *made)]
+    docs = docs.select("text", *others)
     spans = repeated_spans(docs, folder).select(F.col("doc_id").alias("span_doc_id"), "spans")
     joined = docs.join(spans, docs["doc_id"].cast("long") == spans["span_doc_id"], "left").select(
         "text", "spans", *others)
@@ -324,7 +327,7 @@ def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches):
             lists = rows.column(1)
-            kept, removed, runs = [], [], []
+            kept, digests, removed, runs = [], [], [], []
             for i, (a, b) in enumerate(zip(offsets.tolist(), offsets[1:].tolist())):
                 text = data[a:b]
                 if lists[i].is_valid:
@@ -338,15 +341,16 @@ def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
                 else:
                     runs.append(0)
                 removed.append(b - a - len(text))
-                kept.append(text.tobytes())
+                raw = text.tobytes()
+                digests.append(hashlib.sha256(raw).hexdigest())
+                kept.append(raw.decode("utf-8", "ignore"))
             yield pa.RecordBatch.from_arrays(
-                [*rows.columns[2:], pa.array(kept, pa.binary()), pa.array(np.diff(offsets)),
+                [*rows.columns[2:], pa.array(kept, pa.string()), pa.array(np.diff(offsets)),
                  pa.array(removed, pa.int64()), pa.array(runs, pa.int64()),
-                 pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())],
-                [*others, "kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                 pa.array(digests, pa.string())],
+                [*others, *made])
 
     schema = docs.select(*others).schema
-    for name, kind in (("kept", "binary"), ("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"),
-                       ("kept_sha256", "string")):
+    for name, kind in made.items():
         schema = schema.add(name, kind)
     return joined.mapInArrow(cut, schema)

@@ -20,12 +20,20 @@ RECORDS = ("conv_id long, depth int, turn long, call_id string, tool string, aft
            "status string, record string")
 
 
+def of_type(value, kind: str) -> bool:
+    """Whether a value has a JSON type; a number without a fraction is an integer too."""
+    if isinstance(value, bool):
+        return kind == "boolean"
+    return isinstance(value, TYPES[kind]) or kind == "integer" and isinstance(value, float) and value.is_integer()
+
+
 def fault(value, schema: dict, path: str = "arguments") -> str | None:
     """What is wrong with a value under a JSON schema (type, enum, properties, required,
     additionalProperties and items), or None."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{path} is not of type {kind}"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(of_type(value, kind) for kind in kinds):
+        return f"{path} is not of type {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{path} is not an allowed value"
     if isinstance(value, dict):
@@ -110,7 +118,10 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict], folder: str)
             for row in batch.to_pylist():
                 arguments, status = None, "ok"
                 try:
-                    arguments = json.loads(row["arguments"] or "{}", parse_constant=_refuse_constant)
+                    given = json.loads(row["arguments"] or "{}", parse_constant=_refuse_constant)
+                    # Numbers beyond a double, half characters and very deep nesting can't be written.
+                    canonical([[[given]]]).encode()
+                    arguments = given
                 except (ValueError, RecursionError):
                     status = "arguments are not JSON"
                 if not row["called"]:

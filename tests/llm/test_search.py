@@ -67,7 +67,7 @@ def test_pipeline_keeps_the_columns_of_documents(spark, small_dir):
 
     docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
     odd = spark.createDataFrame([(9001, None, None, None, None), (9002, "", "en", "s", 0)], docs.schema)
-    docs, folder = docs.union(odd), job_folder(spark, "test-pipeline")
+    docs, folder = docs.union(odd).selectExpr("*", "doc_id AS kept", "source AS spans"), job_folder(spark, "test-pipeline")
     for number, (_, stage) in enumerate(pipeline.STAGES):
         result = stage(spark, docs, small_dir)
         if number < len(pipeline.STAGES) - 1:
@@ -75,3 +75,15 @@ def test_pipeline_keeps_the_columns_of_documents(spark, small_dir):
         result.write.parquet(f"{folder}/{number}")
         before, docs = docs.count(), spark.read.parquet(f"{folder}/{number}")
         assert 0 < docs.count() and (number == 4 or docs.count() <= before)
+
+
+def test_pipeline_cuts_repeats_between_whole_characters(spark, small_dir):
+    import corpus_pipeline as pipeline
+
+    shared = "é" * 150
+    texts = {1: "own \ufffd sign", 2: f"one \ufffd{shared} end", 3: f"two è{shared}!"}
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in texts.items()],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    rows = {r["doc_id"]: r for r in pipeline.no_repeated_passages(spark, docs, small_dir).collect()}
+    assert {i: r["text"] for i, r in rows.items()} == {1: texts[1], 2: "one \ufffd end", 3: "two è!"}
+    assert all(r["n_chars"] == len(r["text"]) and r["lang"] == "en" for r in rows.values())

@@ -110,3 +110,15 @@ def test_tool_calls_are_linked_and_checked(spark):
 def test_schema_faults():
     assert fault([1, "a"], {"type": "array", "items": {"type": "integer"}}) == "arguments[1] is not of type integer"
     assert fault({}, {"type": "object", "required": ["a"]}) == "arguments lacks a"
+
+
+def test_arguments_that_cannot_be_written_are_reported(spark):
+    # Made-up arguments: a number beyond a double, half a character, deep nesting.
+    bad = ['{"x": 1e999}', '{"x": "\\ud800"}', "[" * 100_000, '{"x": NaN}']
+    rows = [(1, i, "call", f"c{i}", "t", a, None, None) for i, a in enumerate(bad)]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, call_id string, tool string, "
+                                           "arguments string, after_id string, content string")
+    found = link_tool_calls(messages, {"t": {"type": "object"}}, job_folder(spark, "test-calls")).collect()
+    assert [r["status"] for r in found] == ["arguments are not JSON"] * len(bad)
+    assert fault(None, {"type": ["string", "null"]}) is None and fault(2.0, {"type": "integer"}) is None
+    assert fault(True, {"type": ["integer", "string"]}) == "arguments is not of type integer or string"
