@@ -26,7 +26,7 @@ from quarry.plans.models import NUMERIC, SPLIT_SEED, TEST_SHARE, fit_stored_fore
 from quarry.session import job_folder, path_exists, read_marker, write_marker
 from quarry.sources import edge_text as et
 from quarry.sources.tables import read_table, read_table_stream
-from quarry.streaming.sinks import VersionedTable, run_to_end, upsert_batches
+from quarry.streaming.sinks import KeyedTable, VersionedTable, run_to_end
 
 CLEANED_PURCHASE_STREAM_SQL = (
     "SELECT row_id, gender, age, product_category_2, product_category_3, purchase_over_1000 "
@@ -81,7 +81,7 @@ def streaming_degree_upsert(spark: SparkSession, base_dir: str,
         F.struct(F.col("dst").alias("node"), F.lit(1).alias("in_end"), F.lit(0).alias("out_end")))))
     totals = ends.groupBy("node").agg(F.sum("in_end").cast("long").alias("in_degree"),
                                       F.sum("out_end").cast("long").alias("out_degree"))
-    table = VersionedTable(spark, f"{work}/degrees")
+    table = KeyedTable(spark, f"{work}/degrees", "node")
 
     def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
         updated = batch.withColumn("total", F.col("in_degree") + F.col("out_degree"))
@@ -89,7 +89,7 @@ def streaming_degree_upsert(spark: SparkSession, base_dir: str,
             return updated
         return previous.join(updated.select("node"), "node", "left_anti").unionByName(updated)
 
-    run_to_end(totals.writeStream.outputMode("update").foreachBatch(upsert_batches(table, merge)),
+    run_to_end(totals.writeStream.outputMode("update").foreachBatch(table.upsert(merge)),
                f"{work}/checkpoint")
     result = table.read()
     if result is None:
@@ -147,13 +147,13 @@ def streaming_title_catalog(spark: SparkSession, base_dir: str,
     """
     work = _work(spark, "streaming_title_catalog", work_dir)
     fetches = read_table_stream(spark, base_dir, "titles")
-    table = VersionedTable(spark, f"{work}/catalog")
+    table = KeyedTable(spark, f"{work}/catalog", "id")
 
     def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
         rows = batch if previous is None else previous.unionByName(batch)
         return latest_snapshot(rows)
 
-    run_to_end(fetches.writeStream.foreachBatch(upsert_batches(table, merge)), f"{work}/checkpoint")
+    run_to_end(fetches.writeStream.foreachBatch(table.upsert(merge)), f"{work}/checkpoint")
     result = table.read()
     if result is None:
         return spark.createDataFrame(

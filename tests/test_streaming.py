@@ -11,6 +11,7 @@ from table_checks import assert_matches_sql, assert_same_rows
 from quarry.plans import edge_text, graph, ngrams
 from quarry.session import job_folder
 from quarry.streaming import jobs
+from quarry.streaming.sinks import KeyedTable
 
 CASES = [
     ("ngram_counts", jobs.streaming_bigram_top_ratio, ngrams.TOP_BIGRAM_RATIOS_SQL),
@@ -51,3 +52,20 @@ def test_stream_restarts_without_double_counting(spark, odd_dir, table, job, sql
     again = [tuple(r) for r in job(spark, base, work).collect()]
     assert_same_rows(again, first)
     assert_matches_sql(job(spark, base, work), odd_dir, sql)
+
+
+def test_upsert_leaves_other_parts_alone(spark):
+    table = KeyedTable(spark, job_folder(spark, "test_keyed"), "id", parts=16)
+
+    def merge(previous, batch):
+        return batch if previous is None else previous.join(batch, "id", "left_anti").unionByName(batch)
+
+    apply = table.upsert(merge)
+    apply(spark.range(100).selectExpr("id", "0 AS value"), 0)
+    before = table.places()
+    change = spark.createDataFrame([(7, 1)], "id long, value int")
+    apply(change, 1)
+    apply(change, 1)  # a replayed batch
+    after = table.places()
+    assert sum(before[part] != after[part] for part in before) == 1
+    assert sorted(map(tuple, table.read().collect())) == [(i, int(i == 7)) for i in range(100)]
