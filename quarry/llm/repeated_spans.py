@@ -174,6 +174,7 @@ def _index_runs(docs: DataFrame) -> DataFrame:
             merged, copies = merge_scan(levels)
             yield batch(copies, True)
             yield batch(merged, False)
+        _HASHES.clear()  # the worker lives on, and other tasks need the memory
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter(
         F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH)).mapInArrow(index, RUNS)
@@ -274,6 +275,7 @@ def _compare_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             yield pa.RecordBatch.from_arrays(
                 [pa.array(doc_id[owner[found[heads]]]), pa.array(place[heads], pa.int32()),
                  pa.array(place[tails], pa.int32())], ["doc_id", "first", "last"])
+    _HASHES.clear()
 
 
 def repeated_spans(docs: DataFrame, folder: str) -> DataFrame:

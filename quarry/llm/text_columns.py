@@ -47,6 +47,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             yield (batch.slice(first, last - first), data[offsets[first]:offsets[last]],
                    offsets[first:last + 1] - offsets[first])
             first = last
+    # Workers are reused; what this task no longer needs goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
