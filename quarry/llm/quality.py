@@ -1,10 +1,12 @@
 """Quality rules whose cutoffs are chosen so that good documents are rarely rejected.
 
 Every rule compares one measure of a text with a cutoff. Documents labelled as good are the
-holdout: going from the most lenient cutoff to stricter ones, a cutoff is accepted while an
-exact binomial test shows that it rejects fewer good documents of the stratum than allowed.
-The first failure ends a sequence, so only strata and rules need a (Bonferroni) correction
-for the number of tests. Strata with too few labelled documents get no cutoff.
+holdout: the rules are tightened step by step in a fixed order, and a step is accepted while
+an exact binomial test shows that all rules together reject fewer good documents of the
+stratum than allowed. Up to the first failure the order is known beforehand, so only strata
+need a (Bonferroni) correction for the number of tests. After it the other rules go on, with
+a small part of the risk that is split over every choice of cutoffs. Strata with too few
+labelled documents (about 220 suffice for four strata) get no cutoff.
 
 Everything runs as DataFrame expressions; no Python touches the rows.
 """
@@ -22,13 +24,16 @@ COPIES = 256
 WHITE = r"[\x20\x09-\x0D]+"
 
 # Measures and their cutoffs, from lenient to strict; a text above a cutoff is rejected.
+# Rules that ordinary prose seldom breaks come first, as small strata may not get past a failure.
 RULES = {
     "symbols_per_word": [2.0, 1.0, 0.5, 0.3, 0.2, 0.1],
-    "repeated_lines": [0.8, 0.5, 0.3, 0.2, 0.1],
-    "repeated_words": [0.25, 0.2, 0.15, 0.1, 0.05],
-    "capital_share": [0.8, 0.6, 0.4, 0.3, 0.2, 0.1],
     "word_length": [20.0, 16.0, 14.0, 12.0, 11.0, 10.0, 9.0, 8.0],
+    "capital_share": [0.8, 0.6, 0.4, 0.3, 0.2, 0.1],
+    "repeated_words": [0.25, 0.2, 0.15, 0.1, 0.05],
+    "repeated_lines": [0.8, 0.5, 0.3, 0.2, 0.1],
 }
+# Share of the risk for cutoffs that are tried after a failure.
+LATER_RISK = 0.1
 
 
 def let(value: Column, body) -> Column:
@@ -127,22 +132,33 @@ def choose_cutoffs(good: DataFrame, strata: int, allowed: float, risk: float) ->
     chance 1 - ``risk``, the rules together reject at most a share ``allowed`` of the good
     documents in every stratum.
     """
-    tests = [(rule, place, cutoff) for rule, cutoffs in RULES.items() for place, cutoff in enumerate(cutoffs)]
-    counts = good.groupBy("stratum").agg(
-        F.count("*").alias("n"),
-        F.array(*(F.count_if(F.col(rule) > cutoff) for rule, _, cutoff in tests)).alias("rejected"))
-    cases = F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(place).alias("place"), F.lit(cutoff).alias("cutoff"),
-                               F.get("rejected", F.lit(i)).alias("k")) for i, (rule, place, cutoff) in enumerate(tests)))
-    limit = risk / (max(strata, 1) * len(RULES))
-    tested = counts.select("stratum", "n", F.inline(cases)).withColumn(
-        "safe", binomial_at_most(F.col("k"), F.col("n"), allowed / len(RULES)) <= limit)
-    sequences = tested.groupBy("stratum", "rule").agg(
-        F.min(F.when(~F.col("safe"), F.col("place"))).alias("failed"),
-        F.collect_list(F.struct("place", "cutoff")).alias("cutoffs"))
-    accepted = F.filter("cutoffs", lambda c: F.coalesce(c["place"] < F.col("failed"), F.lit(True)))
-    chosen = sequences.select("stratum", "rule", F.array_min(F.transform(accepted, lambda c: c["cutoff"])).alias("cutoff"))
-    return chosen.groupBy("stratum").agg(*(
-        F.max(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"{rule}_cutoff") for rule in RULES))
+    # How many cutoffs of each rule a document exceeds says which choices of cutoffs reject it.
+    exceeded = F.array(*(sum((F.col(rule) > c).cast("int") for c in cutoffs) for rule, cutoffs in RULES.items()))
+    counts = good.groupBy("stratum", exceeded.alias("exceeded")).count().groupBy("stratum").agg(
+        F.sum("count").alias("n"), F.collect_list(F.struct("exceeded", "count")).alias("kinds"))
+    sizes = F.array(*(F.lit(len(cutoffs)) for cutoffs in RULES.values()))
+    first = (1 - LATER_RISK) * risk / max(strata, 1)
+    later = LATER_RISK * risk / max(strata, 1) / math.prod(len(cutoffs) + 1 for cutoffs in RULES.values())
+
+    def rejected(taken: Column) -> Column:
+        spare = F.zip_with(sizes, taken, lambda size, t: size - t)
+        return let(spare, lambda most: F.aggregate("kinds", F.lit(0).cast("long"), lambda total, kind: total + F.when(
+            F.exists(F.zip_with(kind["exceeded"], most, lambda e, m: e > m), lambda x: x), kind["count"]).otherwise(0)))
+
+    def tighten(state: Column, rule: Column) -> Column:
+        def judged(tried: Column) -> Column:
+            chance = let(rejected(tried), lambda k: binomial_at_most(k, F.col("n"), allowed))
+            return let(chance <= F.when(state["failed"], later).otherwise(first), lambda safe: F.struct(
+                F.when(safe, tried).otherwise(state["taken"]).alias("taken"), (state["failed"] | ~safe).alias("failed")))
+
+        return let(F.transform(state["taken"], lambda t, i: t + (i == rule).cast("int")), judged)
+
+    steps = F.array(*(F.lit(i) for i, cutoffs in enumerate(RULES.values()) for _ in cutoffs))
+    start = F.struct(F.array(*(F.lit(0) for _ in RULES)).alias("taken"), F.lit(False).alias("failed"))
+    chosen = counts.select("stratum", F.aggregate(steps, start, tighten)["taken"].alias("taken"))
+    return chosen.select("stratum", *(
+        F.get(F.array(*map(F.lit, cutoffs)), F.get("taken", F.lit(i)) - 1).alias(f"{rule}_cutoff")
+        for i, (rule, cutoffs) in enumerate(RULES.items())))
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, folder: str, stratum: str | None = "lang",

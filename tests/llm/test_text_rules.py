@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.llm.language import best_path, identify_languages
-from quarry.llm.quality import binomial_at_most, judge_documents
+from quarry.llm.quality import RULES, binomial_at_most, choose_cutoffs, judge_documents
 from quarry.llm.tool_calls import canonical, fault, link_tool_calls
 from quarry.session import job_folder
 
@@ -53,6 +53,24 @@ def test_cutoffs_reject_junk_and_spare_good_documents(spark):
     assert kept == set(range(3000))
 
 
+def test_small_strata_get_cutoffs(spark):
+    rows = [(i, " ".join(f"w{i}{j}" + "$" * (i % 10 == 0) for j in range(30)), "abcd"[i // 10 % 4]) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.range(1000).select(F.col("id").alias("doc_id"), (F.col("id") % 10 > 0).cast("int").alias("quality"))
+    kept = {r["doc_id"] for r in judge_documents(docs, labels, job_folder(spark, "test-quality")).filter("kept").collect()}
+    assert kept == {i for i in range(1000) if i % 10}
+
+
+def test_a_rule_that_good_documents_break_leaves_the_others_their_cutoffs(spark):
+    # A tenth of the good documents has a symbol in every word; none repeats words.
+    good = spark.range(3000).select(F.lit("en").alias("stratum"), *(
+        (F.when(F.col("id") % 10 == 0, 0.9).otherwise(0.0) if rule == "symbols_per_word" else F.lit(0.0)).alias(rule)
+        for rule in RULES))
+    found = choose_cutoffs(good, 1, 0.02, 0.05).first().asDict()
+    assert found == {"stratum": "en"} | {f"{rule}_cutoff": 1.0 if rule == "symbols_per_word" else cutoffs[-1]
+                                         for rule, cutoffs in RULES.items()}
+
+
 def test_binomial_bound_is_exact(spark):
     cases = [(0, 10), (3, 400), (9, 1000), (40, 5000), (5, 5)]
     rows = spark.createDataFrame(cases, "k long, n long").withColumn("p", binomial_at_most(F.col("k"), F.col("n"), 0.01))
