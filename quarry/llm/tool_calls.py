@@ -88,13 +88,15 @@ def call_depths(calls: DataFrame, folder: str) -> DataFrame:
 
 
 def link_tool_calls(messages: DataFrame, schemas: dict[str, dict], folder: str) -> DataFrame:
-    """One record per tool call of ``messages``, sorted so that a call follows what it uses.
+    """One record per tool call or other message, sorted so that a call follows what it uses.
 
-    ``messages`` has conv_id, turn, role (``call`` or ``result``; others are ignored),
+    ``messages`` has conv_id, turn, role (``call``, ``result`` or that of a plain message),
     call_id, tool, arguments (JSON text), after_id and content. Status is ``ok``,
     ``no result``, ``circle``, or what is wrong with the arguments; results without a call
     have status ``no call``. Of repeated calls or results with one id the first turn
-    counts. Rows without conversation or call id are ignored. ``record`` is canonical JSON.
+    counts; those without conversation or call id are ignored. Every row with another role,
+    or none, gives a record of its role and content with status ``message``. ``record`` is
+    canonical JSON.
     """
     rows = messages.filter(F.col("conv_id").isNotNull() & F.col("call_id").isNotNull())
 
@@ -116,6 +118,10 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict], folder: str)
         for batch in batches:
             out = []
             for row in batch.to_pylist():
+                if row["plain"]:
+                    record = {"role": row["role"], "content": row["content"]}
+                    out.append(row | {"status": "message", "record": canonical(record)})
+                    continue
                 arguments, status = None, "ok"
                 try:
                     given = json.loads(row["arguments"] or "{}", parse_constant=_refuse_constant)
@@ -139,5 +145,10 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict], folder: str)
     ordered = linked.select(
         "conv_id", F.coalesce("depth", F.lit(0)).alias("depth"), F.coalesce("turn", "result_turn").alias("turn"),
         "call_id", "tool", "after_id", "arguments", "content", F.coalesce("called", F.lit(False)).alias("called"),
-        F.coalesce("answered", F.lit(False)).alias("answered"))
-    return ordered.mapInArrow(check, RECORDS).orderBy("conv_id", "depth", "turn", "call_id")
+        F.coalesce("answered", F.lit(False)).alias("answered"), F.lit(False).alias("plain"),
+        F.lit(None).cast("string").alias("role"))
+    plain = messages.filter(~F.coalesce(F.col("role").isin("call", "result"), F.lit(False))).select(
+        F.col("conv_id").cast("long").alias("conv_id"), F.lit(0).alias("depth"), "turn", "call_id",
+        *(F.lit(None).cast("string").alias(c) for c in ("tool", "after_id", "arguments")), "content",
+        F.lit(False).alias("called"), F.lit(False).alias("answered"), F.lit(True).alias("plain"), "role")
+    return ordered.union(plain).mapInArrow(check, RECORDS).orderBy("conv_id", "depth", "turn", "call_id")

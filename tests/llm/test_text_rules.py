@@ -125,6 +125,19 @@ def test_tool_calls_are_linked_and_checked(spark):
     assert link_tool_calls(messages.limit(0), schema, job_folder(spark, "test-calls")).count() == 0
 
 
+def test_plain_messages_are_carried_along(spark):
+    # Chat turns made up for the test.
+    rows = [(1, 0, "system", "s", None, None, None, "Be brief."), (1, 1, "user", "u", None, None, None, "Hé?"),
+            (1, 2, "call", "a", "t", "{}", None, None), (1, 3, "result", "a", None, None, None, "done"),
+            (1, 4, None, None, None, None, None, None), (1, 4, None, None, None, None, None, None)]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, call_id string, tool string, "
+                                           "arguments string, after_id string, content string")
+    found = link_tool_calls(messages, {"t": {"type": "object"}}, job_folder(spark, "test-calls")).collect()
+    assert [(r["turn"], r["status"]) for r in found] == [
+        (0, "message"), (1, "message"), (2, "ok"), (4, "message"), (4, "message")]
+    assert found[1]["record"] == '{"content":"Hé?","role":"user"}'
+
+
 def test_schema_faults():
     assert fault([1, "a"], {"type": "array", "items": {"type": "integer"}}) == "arguments[1] is not of type integer"
     assert fault({}, {"type": "object", "required": ["a"]}) == "arguments lacks a"
