@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.byte_pairs import vocabulary_path
 from quarry.llm.jobs import WORD_VOCABULARY, is_held_out
-from quarry.llm.language import TRAINING_DOCS, UNKNOWN, identify_languages, training_rows
+from quarry.llm.language import TRAINING_DOCS, identify_languages, training_rows
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality import judge_documents
 from quarry.llm.repeated_spans import remove_repeats
@@ -23,7 +23,7 @@ from quarry.session import job_folder
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop texts without a letter; nothing can be learned from them in any language."""
     found = identify_languages(docs, training_rows(is_held_out(), docs, TRAINING_DOCS))
-    return docs.join(found.filter(F.col("lang_pred") != UNKNOWN).select("doc_id"), "doc_id", "left_semi").select(
+    return docs.join(found.filter("has_letter").select("doc_id"), "doc_id", "left_semi").select(
         docs.columns)
 
 

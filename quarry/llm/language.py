@@ -153,9 +153,9 @@ def identify_languages(docs: DataFrame, examples: DataFrame, switch: float = SWI
 
     The main language has the most letters in words labelled with it; ``score`` is its
     share of all letters. Texts that are null or have no letter get ``und`` and score 0,
-    as do all texts if there are no examples. Repeated rows stay; other columns are
-    ignored. Returns doc_id, lang_pred, score and spans, the number of single-language
-    passages.
+    as do all texts if there are no examples; ``has_letter`` tells these apart. Repeated
+    rows stay; other columns are ignored. Returns doc_id, lang_pred, score, spans (the
+    number of single-language passages) and has_letter.
     """
     languages, grams, written = train(examples)
     sent = docs.sparkSession.sparkContext.broadcast((grams, written))
@@ -171,6 +171,12 @@ def identify_languages(docs: DataFrame, examples: DataFrame, switch: float = SWI
             bounds = np.searchsorted(starts, offsets)
             found = np.full(rows.num_rows, -1)
             shares, spans = np.zeros(rows.num_rows), np.zeros(rows.num_rows, np.int64)
+            ascii_letters = np.add.reduceat(
+                np.append((data >= 97) & (data <= 122), False).astype(np.int64), offsets[:-1])
+            lettered = (ascii_letters > 0) & (np.diff(offsets) > 0)
+            # Without a-z, only a look at the characters tells letters from signs.
+            for i in np.flatnonzero(~lettered).tolist():
+                lettered[i] = has_letter(data[offsets[i]:offsets[i + 1]].tobytes())
             if languages and len(starts):
                 coded = binary_array(data, np.append(starts, len(data))).dictionary_encode()
                 codes = coded.indices.to_numpy()
@@ -188,18 +194,14 @@ def identify_languages(docs: DataFrame, examples: DataFrame, switch: float = SWI
                 shares = np.where(every > 0, totals.max(1) / np.maximum(every, 1), 0.0)
                 change = np.append(True, (labels[1:] != labels[:-1]) | (row[1:] != row[:-1]))
                 spans = np.bincount(row[change], minlength=rows.num_rows)
-                # Without a-z, only a look at the characters tells letters from signs.
-                ascii_letters = np.add.reduceat(
-                    np.append((data >= 97) & (data <= 122), False).astype(np.int64), offsets[:-1])
-                for i in np.flatnonzero((found >= 0) & (ascii_letters == 0)).tolist():
-                    if not has_letter(data[offsets[i]:offsets[i + 1]].tobytes()):
-                        found[i], shares[i], spans[i] = -1, 0.0, 0
+                signs = (found >= 0) & ~lettered
+                found[signs], shares[signs], spans[signs] = -1, 0.0, 0
             yield pa.RecordBatch.from_pydict({
                 "doc_id": rows.column(0), "lang_pred": [languages[i] if i >= 0 else UNKNOWN for i in found],
-                "score": shares, "spans": spans})
+                "score": shares, "spans": spans, "has_letter": lettered})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        label, "doc_id long, lang_pred string, score double, spans long")
+        label, "doc_id long, lang_pred string, score double, spans long, has_letter boolean")
 
 
 def word_scores(data: np.ndarray, ends: np.ndarray, grams: np.ndarray,

@@ -77,6 +77,15 @@ def test_pipeline_keeps_the_columns_of_documents(spark, small_dir):
         assert 0 < docs.count() and (number == 4 or docs.count() <= before)
 
 
+def test_pipeline_keeps_texts_if_no_language_is_known(spark, small_dir):
+    import corpus_pipeline as pipeline
+
+    texts = ["some words", "", "дом", "12 + 3 — …", None, "x", "日本"]
+    docs = spark.createDataFrame([(i, t, None, "s", 0) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r["doc_id"] for r in pipeline.known_language(spark, docs, small_dir).collect()} == {0, 2, 5, 6}
+
+
 def test_pipeline_cuts_repeats_between_whole_characters(spark, small_dir):
     import corpus_pipeline as pipeline
 
