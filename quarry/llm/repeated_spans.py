@@ -10,7 +10,9 @@ Within a task, each slice of text gets a sorted array, which is scanned against
 with the array of equal size before it, as in a logarithmic family of indexes. A run that
 has met its copy is settled there, so the arrays that tasks exchange hold each text of a
 run once per task, however many copies there are. Runs whose anchor recurs in different
-text are at the border of a repeat; their stretches are compared one by one.
+text are at the border of a repeat; their stretches are compared one by one. One task does
+that for all runs of an anchor, unless the anchor is in more than ``GROUP_RUNS`` of them:
+then the stretches are counted by their hashes, so no task needs the whole group.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.text_columns import binary_array, repeat_ranges, text_slices, utf8_column
@@ -34,6 +36,7 @@ PLACE = np.uint64((1 << 24) - 1)
 RUNS = "anchor long, content long, copies int, doc_id long, first int, last int, before int, after int"
 MERGED_AT_MOST = 1 << 21
 HASHED_AT_ONCE = 1 << 24
+GROUP_RUNS = 50_000
 
 
 class RollingHash:
@@ -202,7 +205,8 @@ def _scan_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of runs sorted by anchor and content, those that are copies or at a border.
 
     ``border`` is 0 for a run with copies, 1 for one that may share a stretch with runs of
-    other content, and 2 for a run with copies that these must be compared with.
+    other content, and 2 for a run with copies that these must be compared with. Of a
+    ``wide`` anchor other tasks have runs too, so each content may be at a border.
     """
     for runs in whole_groups(batches):
         yield from _judge(runs)
@@ -223,8 +227,9 @@ def _judge(runs: pa.Table) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((value, anchor[several]))
         same = (np.diff(value[order]) == 0) & (np.diff(anchor[several][order]) == 0)
         near[several[order[1:][same]]] = near[several[order[:-1][same]]] = True
+    near |= new_content & runs.column("wide").to_numpy()
     for chosen, border in ((total > 1, 0), (near & (total == 1), 1), (near & (total > 1), 2)):
-        rows = runs.filter(pa.array(chosen)).select(["anchor", "doc_id", "first", "last"]).combine_chunks()
+        rows = runs.filter(pa.array(chosen)).select(["anchor", "wide", "doc_id", "first", "last"]).combine_chunks()
         for batch in rows.append_column("border", pa.array(np.full(rows.num_rows, border), pa.int32())).to_batches():
             yield batch
 
@@ -243,26 +248,43 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
              context.cast(pa.binary())], ["anchor", "doc_id", "first", "open", "context"])
 
 
+def stretch_hashes(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The text row, the start in it and the hash of every stretch, some thousand texts at a time."""
+    content = hashes()[1]
+    for low in range(0, len(offsets) - 1, 10_000):
+        bounds = offsets[low:low + 10_001]
+        content.read(data[bounds[0]:bounds[-1]])
+        count = np.diff(bounds) - LENGTH + 1
+        at = repeat_ranges(bounds[:-1] - bounds[0], count)
+        owner = np.repeat(np.arange(low, low + len(count)), count)
+        yield owner, at + bounds[0] - offsets[owner], content.of(at, at + LENGTH)
+
+
+def _list_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash and place of every stretch of the border runs."""
+    for runs in _surroundings(batches):
+        doc_id, first, is_open = (runs.column(n).to_numpy(zero_copy_only=False) for n in ("doc_id", "first", "open"))
+        for owner, start, value in stretch_hashes(*utf8_column(runs.column("context"))):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(value.view(np.int64)), pa.array(doc_id[owner]),
+                 pa.array(first[owner] + start, pa.int32()), pa.array(is_open[owner])],
+                ["value", "doc_id", "first", "open"])
+    _HASHES.clear()
+
+
 def _compare_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches of open border runs that another run with the same anchor also has."""
     for runs in whole_groups(batches):
         data, offsets = utf8_column(runs.column("context").combine_chunks())
-        content = hashes()[1]
         doc_id, first, is_open = (runs.column(n).to_numpy() for n in ("doc_id", "first", "open"))
         # Equal stretches have equal hashes, so large groups are compared a part of all hashes at a time.
         parts = -(-len(data) // HASHED_AT_ONCE)
         for part in range(parts):
             owners, starts, values = [], [], []
-            for low in range(0, runs.num_rows, 10_000):
-                bounds = offsets[low:low + 10_001]
-                content.read(data[bounds[0]:bounds[-1]])
-                count = np.diff(bounds) - LENGTH + 1
-                at = repeat_ranges(bounds[:-1] - bounds[0], count)
-                value = content.of(at, at + LENGTH)
+            for owner, start, value in stretch_hashes(data, offsets):
                 mine = np.flatnonzero(value % np.uint64(parts) == part)
-                owner = np.repeat(np.arange(low, low + len(count)), count)[mine]
-                owners.append(owner)
-                starts.append(at[mine] + bounds[0] - offsets[owner])
+                owners.append(owner[mine])
+                starts.append(start[mine])
                 values.append(value[mine])
             owner, start, value = (np.concatenate(x) for x in (owners, starts, values))
             order = np.argsort(value)
@@ -278,23 +300,50 @@ def _compare_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     _HASHES.clear()
 
 
+def _recurring_stretches(texts: DataFrame, folder: str) -> DataFrame:
+    """Stretches of open border runs that occur more than once in the runs of ``texts``."""
+    spark = texts.sparkSession
+    listed, counted = "value long, doc_id long, first int, open boolean", "value long, count long"
+    texts.mapInArrow(_list_stretches, listed).write.parquet(f"{folder}/stretches")
+    stretches = spark.read.schema(listed).parquet(f"{folder}/stretches")
+    stretches.groupBy("value").count().filter("count > 1").write.parquet(f"{folder}/recurring")
+    recurring = spark.read.schema(counted).parquet(f"{folder}/recurring")
+    # The few very common ones are sent to all tasks, as a join by value would give each to one task.
+    common = F.broadcast(recurring.filter(F.col("count") > GROUP_RUNS))
+    is_open = stretches.filter("open")
+    found = is_open.join(common, "value", "left_semi").union(
+        is_open.join(common, "value", "left_anti").join(recurring, "value", "left_semi"))
+    return found.select("doc_id", "first", F.col("first").alias("last"))
+
+
 def repeated_spans(docs: DataFrame, folder: str) -> DataFrame:
     """Where texts of ``docs`` (doc_id, text) repeat: doc_id and spans (first, last), lists of
     starts of stretches of ``LENGTH`` bytes that also start somewhere else."""
     spark = docs.sparkSession
     _index_runs(docs).write.parquet(f"{folder}/runs")
     runs = spark.read.schema(RUNS).parquet(f"{folder}/runs")
-    found = "anchor long, doc_id long, first int, last int, border int"
-    (runs.filter(F.col("anchor").isNotNull()).repartition("anchor").sortWithinPartitions("anchor", "content")
+    indexed = runs.filter(F.col("anchor").isNotNull())
+    indexed.groupBy("anchor").count().filter(F.col("count") > GROUP_RUNS).select(
+        "anchor", F.lit(True).alias("wide")).write.parquet(f"{folder}/wide")
+    wide = spark.read.schema("anchor long, wide boolean").parquet(f"{folder}/wide")
+    found = "anchor long, wide boolean, doc_id long, first int, last int, border int"
+    (indexed.join(F.broadcast(wide), "anchor", "left").withColumn("wide", F.col("wide").isNotNull())
+     .repartition("anchor", F.when(F.col("wide"), F.col("content"))).sortWithinPartitions("anchor", "content")
      .mapInArrow(_scan_runs, found).write.parquet(f"{folder}/matches"))
     matches = spark.read.schema(found).parquet(f"{folder}/matches")
-    borders = matches.filter(F.col("border") > 0).groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "first", "last", "border")).alias("runs"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    at_border = (texts.join(borders, "doc_id").select("doc_id", "text", "runs")
+
+    def with_borders(chosen: Column) -> DataFrame:
+        borders = matches.filter((F.col("border") > 0) & chosen).groupBy("doc_id").agg(
+            F.collect_list(F.struct("anchor", "first", "last", "border")).alias("runs"))
+        return texts.join(borders, "doc_id").select("doc_id", "text", "runs")
+
+    at_border = (with_borders(~F.col("wide"))
                  .mapInArrow(_surroundings, "anchor long, doc_id long, first int, open boolean, context binary")
                  .repartition("anchor").sortWithinPartitions("anchor")
                  .mapInArrow(_compare_surroundings, "doc_id long, first int, last int"))
+    if not wide.isEmpty():
+        at_border = at_border.union(_recurring_stretches(with_borders(F.col("wide")), folder))
     settled = runs.filter(F.col("anchor").isNull()).select("doc_id", "first", "last")
     whole = matches.filter(F.col("border") == 0).select("doc_id", "first", "last")
     return settled.union(whole).union(at_border).groupBy("doc_id").agg(

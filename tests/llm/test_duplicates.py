@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from quarry.llm import repeated_spans
 from quarry.llm.components import connected_components
@@ -110,6 +111,26 @@ def test_repeats_equal_brute_force(spark):
     assert remove_repeats(empty, job_folder(spark, "test-repeats")).count() == 0
 
 
+def test_runs_of_a_common_passage_are_dealt_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "GROUP_RUNS", 6, raising=False)
+    passage = words(70, 60)
+    shared = [words(100 + i, 45) + passage + words(200 + i // 2, 45) for i in range(24)]
+    texts = dict(enumerate([*removal_cases().values(), *shared, shared[0]]))
+    check_removal(spark, texts)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        folder = job_folder(spark, "test-repeats")
+        repeated_spans.repeated_spans(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), folder)
+        matches = spark.read.parquet(f"{folder}/matches").withColumn("task", F.input_file_name())
+        tasks = matches.groupBy("anchor").agg(F.count("*").alias("n"), F.count_distinct("task").alias("tasks"))
+        largest = tasks.orderBy(F.desc("n")).first()
+    finally:
+        spark.conf.set(merging, before)
+    assert largest["n"] > 6 and largest["tasks"] > 1
+
+
 def test_long_texts_are_indexed_in_parts():
     text = np.frombuffer((words(60, 900) + words(61, 50) * 2).encode(), np.uint8)
     offsets = np.array([0, len(text)])
