@@ -24,7 +24,7 @@ from quarry.llm.byte_pairs import PieceEncoder, byte_characters, encoder
 from quarry.llm.text_columns import binary_array, text_slices
 
 LEXICON_WORDS = 30_000
-SLICE_SUPPORT = 8
+HELD_BYTES = 64 << 20
 ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -123,21 +123,32 @@ class Lexicon:
         return [bytes(ids[i:j]) if hit else None for hit, i, j in zip(found.tolist(), first, last)]
 
 
+def add_counts(tables: list[pa.Table]) -> pa.Table:
+    """One row for each word of ``tables`` (word, n), with the sum of its counts."""
+    total = pa.concat_tables(tables).group_by("word").aggregate([("n", "sum")])
+    return total.select(["word", "n_sum"]).rename_columns(["word", "n"])
+
+
 def frequent_words(docs: DataFrame, vocabulary: str, most: int = LEXICON_WORDS) -> list[bytes]:
     """The ``most`` frequent pieces of all texts (fewer if the corpus has fewer).
 
-    Tasks count every piece but send on only those met ``SLICE_SUPPORT`` times within a
-    few megabytes of text, as a rarer piece cannot be among the frequent ones.
+    Every piece counts, also one that is rare in each part of the corpus. Tasks add up
+    their counts before they send them on, in parts if there are very many pieces.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = encoder(vocabulary).cuts
+        held: list[pa.Table] = []
         for _, data, offsets in text_slices(batches):
             coded = binary_array(data, cut(data, offsets)).dictionary_encode()
             counts = np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary))
-            often = np.flatnonzero(counts >= SLICE_SUPPORT)
-            yield pa.RecordBatch.from_pydict({
-                "word": coded.dictionary.take(pa.array(often)).cast(pa.binary()), "n": counts[often]})
+            held.append(pa.table({"word": coded.dictionary.cast(pa.binary()), "n": counts}))
+            if sum(table.nbytes for table in held) > HELD_BYTES:
+                held = [add_counts(held)]
+                if held[0].nbytes > HELD_BYTES // 2:
+                    yield from held.pop().to_batches()
+        if held:
+            yield from add_counts(held).to_batches()
 
     counted = docs.select("text").mapInArrow(count, "word binary, n long")
     top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from quarry.llm.byte_pairs import encoder, vocabulary_path
-from quarry.llm.lexicon import Lexicon, compile_lexicon, encode_documents
+from quarry.llm.lexicon import Lexicon, compile_lexicon, encode_documents, frequent_words
 from quarry.llm.packing import pack_documents, plan_sequences
 from quarry.llm.token_files import pack_segment, read_token_files, unpack_segment, write_token_files
 from quarry.session import job_folder
@@ -53,6 +53,13 @@ def test_encode_and_decode_equal_the_library(docs):
         assert rows[i]["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_words_rare_in_each_part_count_as_frequent(spark):
+    texts = ["one" + " river" * 3] * 8 + ["one" + " stone" * 9]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    parts = docs.repartitionByRange(9, "doc_id")
+    assert frequent_words(parts, vocabulary_path("byte_bpe_50k.json"), 3) == [b" river", b" stone", b"one"]
+
+
 def test_lexicon_finds_its_words_and_no_others():
     merging = encoder(vocabulary_path("byte_bpe_50k.json"))
     words = [b" the", b" there", b" here", b" her", b"x"]
