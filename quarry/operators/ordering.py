@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_folder
+from quarry.session import checkpoint_folder, job_folder
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
@@ -34,24 +34,32 @@ def global_position(df: DataFrame, order: list[Column], position: str = "positio
     """Number every row 1.. in ``order`` (within ``group`` when given) without one task.
 
     The rows are range-partitioned and sorted by the order; each row takes its partition
-    id and its offset inside the partition; per-partition (and per-group) counts, a table
-    no larger than partitions x groups, give each partition's starting number. The sorted
-    rows are checkpointed first, so both passes see the same partitions.
+    id and its offset inside the partition; the counts per partition give each partition's
+    starting number. The sorted rows are checkpointed first, so both passes see the same
+    partitions. Without a group the counts have one row per partition and are broadcast.
+    With a group they grow with the number of groups, so they are stored first and Spark
+    chooses the join by their size. Rows with a null group form a group of their own.
     """
-    checkpoint_folder(df.sparkSession)
+    spark = df.sparkSession
+    checkpoint_folder(spark)
     full_order = ([F.col(group)] if group else []) + order
     ranked = (df.orderBy(*full_order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_seq", F.monotonically_increasing_id()))
     ranked = ranked.checkpoint(eager=True)
-    keys = ["_pid"] + ([group] if group else [])
+    keys = [F.col("_pid").alias("_part")] + ([F.col(group).alias("_group")] if group else [])
     counts = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"),
                                        F.min("_seq").alias("_first"))
-    w = (Window.partitionBy(group) if group else Window.partitionBy(F.lit(0))).orderBy("_pid")
+    w = (Window.partitionBy("_group") if group else Window.partitionBy(F.lit(0))).orderBy("_part")
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_rows").over(w.rowsBetween(Window.unboundedPreceding, -1)),
-                              F.lit(0)))
-    return (ranked.join(F.broadcast(offsets.select(*keys, "_offset", "_first")), keys)
-            .withColumn(position, (F.col("_offset") + F.col("_seq") - F.col("_first") + 1)
-                        .cast("long"))
-            .drop("_pid", "_seq", "_offset", "_first"))
+                              F.lit(0))).drop("_rows")
+    if group:
+        path = f"{job_folder(spark, 'positions')}/offsets"
+        offsets.write.parquet(path)
+        offsets = spark.read.schema(offsets.schema).parquet(path)
+        joined = ranked.join(offsets, (F.col("_pid") == F.col("_part")) & F.col(group).eqNullSafe(F.col("_group")))
+    else:
+        joined = ranked.join(F.broadcast(offsets), F.col("_pid") == F.col("_part"))
+    return (joined.withColumn(position, (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("long"))
+            .select(*df.columns, position))
