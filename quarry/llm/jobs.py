@@ -9,6 +9,7 @@ from quarry.llm.byte_pairs import vocabulary_path
 from quarry.llm.captures import archive_pages
 from quarry.llm.language import TRAINING_DOCS, identify_languages, training_rows
 from quarry.llm.lexicon import encode_documents
+from quarry.llm.licences import scan_licences
 from quarry.llm.neighbours import nearest_neighbours
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality import judge_documents
@@ -81,3 +82,8 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector by inner product."""
     table = _table(spark, base_dir, "embeddings")
     return nearest_neighbours(table, table.filter(F.col("vec_id") % 20 == 0))
+
+
+def licensed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licences that every document names, by phrase and by notice."""
+    return scan_licences(_table(spark, base_dir, "documents").select("doc_id", "text"), job_folder(spark, "licences"))
