@@ -12,6 +12,7 @@ from quarry.llm.lexicon import encode_documents
 from quarry.llm.licences import scan_licences
 from quarry.llm.neighbours import nearest_neighbours
 from quarry.llm.packing import pack_documents
+from quarry.llm.phrases import mine_collocations
 from quarry.llm.quality import judge_documents
 from quarry.llm.repeated_spans import remove_repeats
 from quarry.llm.simhash import near_duplicates
@@ -87,3 +88,8 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The licences that every document names, by phrase and by notice."""
     return scan_licences(_table(spark, base_dir, "documents").select("doc_id", "text"), job_folder(spark, "licences"))
+
+
+def collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most strongly."""
+    return mine_collocations(_table(spark, base_dir, "documents").select("lang", "text"), job_folder(spark, "phrases"))
