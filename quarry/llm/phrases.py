@@ -27,8 +27,9 @@ from quarry.llm.text_columns import binary_array, text_slices
 LONGEST = 4
 # Language and words of a suffix; an empty word stands after the last one of a piece.
 DEPTH = LONGEST + 1
-PART_BYTES = 12 << 20
-# Above this many parts (800 GB of text) parts grow instead, so that bounds stay small.
+PART_BYTES = 8 << 20
+SLICE = 4 << 20
+# Above this many parts (500 GB of text) parts grow instead, so that bounds stay small.
 MOST_PARTS = 1 << 16
 SAMPLED_BYTES = 32 << 20
 SAMPLED_PER_PART = 8
@@ -45,7 +46,7 @@ _WORD[[9, 32]] = False
 
 def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """The distinct suffixes of each slice of text: words, their numbers by depth, and copies."""
-    for batch, data, offsets in text_slices(batches):
+    for batch, data, offsets in text_slices(batches, max_bytes=SLICE):
         data = _LOWER[data]
         word = _WORD[data]
         begins = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -63,7 +64,7 @@ def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.n
         words = pa.concat_arrays([pa.array([b""], pa.large_binary()), langs.dictionary, found.dictionary])
         code = found.indices.to_numpy() + 1 + len(langs.dictionary)
         doc = np.repeat(np.arange(batch.num_rows), np.diff(np.searchsorted(starts, offsets)))
-        place = np.cumsum(_BREAK[data])[starts]
+        place = np.cumsum(_BREAK[data], dtype=np.int32)[starts]
         piece = np.cumsum(np.append(False, (np.diff(place) > 0) | (np.diff(doc) > 0)))
         keys = np.zeros((DEPTH, len(code)), np.int32)
         keys[0] = langs.indices.to_numpy()[doc] + 1
@@ -152,7 +153,7 @@ def _deal(bounds: list[tuple[bytes, ...]]):
                 chosen = words.take(pa.array(used))
                 sizes = pa.compute.binary_length(chosen).to_numpy().astype(np.uint32)
                 kind = np.uint16 if len(used) <= 1 << 16 else np.uint32
-                row = [int(part[a]), b"".join(chosen.to_pylist()), sizes.tobytes(),
+                row = [int(part[a]), chosen.buffers()[2].to_pybytes()[:int(sizes.sum())], sizes.tobytes(),
                        codes.astype(kind).tobytes(), copies[a:b].astype(np.uint32).tobytes()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row[0]], pa.int32()), *(pa.array([x], pa.binary()) for x in row[1:])],
@@ -201,7 +202,8 @@ def _count(bounds: list[tuple[bytes, ...]], least: int):
                 if not len(equal) or (depth and not word):
                     break
                 found[tuple(keys[:depth + 1, equal[0]].tolist())] = int(copies[equal].sum())
-        texts = [word.decode() for word in words.to_pylist()]
+        used = sorted({number for phrase in found for number in phrase})
+        texts = dict(zip(used, words.take(pa.array(used, pa.int32())).cast(pa.large_string()).to_pylist()))
         for first in range(0, len(found), 50_000):
             some = list(found.items())[first:first + 50_000]
             yield pa.RecordBatch.from_arrays(
@@ -209,6 +211,9 @@ def _count(bounds: list[tuple[bytes, ...]], least: int):
                  pa.array([" ".join(texts[w] for w in k[1:]) for k, _ in some], pa.string()),
                  pa.array([len(k) - 1 for k, _ in some], pa.int32()), pa.array([n for _, n in some], pa.int64())],
                 ["lang", "phrase", "n_words", "count"])
+        # Workers are reused; what this task no longer needs goes back to the system.
+        del words, keys, copies
+        pa.default_memory_pool().release_unused()
 
     return count
 

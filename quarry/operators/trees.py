@@ -110,29 +110,24 @@ def candidate_gains(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     positives of the node (``n_all``, ``pos_all``) and of its left side (``n_left``,
     ``pos_left``). Nulls are never a candidate and always go right.
     """
-    keys = [*groups, "feature"]
-    is_number = F.col("num_value").isNotNull()
-    upto = Window.unboundedPreceding
-    per_part = counts.groupBy(*keys, "part").agg(
-        F.sum("n").alias("_n"), F.sum("pos").alias("_pos"),
-        F.sum(F.when(is_number, F.col("n"))).alias("_number_n"),
-        F.sum(F.when(is_number, F.col("pos"))).alias("_number_pos"))
-    whole = Window.partitionBy(*keys)
-    before = whole.orderBy("part").rowsBetween(upto, -1)
-    offsets = per_part.select(
-        *keys, "part", F.sum("_n").over(whole).alias("n_all"), F.sum("_pos").over(whole).alias("pos_all"),
-        F.coalesce(F.sum("_number_n").over(before), F.lit(0)).alias("_n_before"),
-        F.coalesce(F.sum("_number_pos").over(before), F.lit(0)).alias("_pos_before"))
-    running = Window.partitionBy(*keys, "part").orderBy("num_value").rowsBetween(upto, Window.currentRow)
-    candidates = counts.where(is_number | F.col("cat_value").isNotNull()).select(
-        *keys, "part", "num_value", "cat_value",
-        F.when(is_number, F.sum("n").over(running)).otherwise(F.col("n")).alias("_n"),
-        F.when(is_number, F.sum("pos").over(running)).otherwise(F.col("pos")).alias("_pos"))
-    return candidates.join(offsets, [*keys, "part"]).select(
-        *keys, "num_value", "cat_value", "n_all", "pos_all",
-        F.when(is_number, F.col("_n") + F.col("_n_before")).otherwise(F.col("_n")).alias("n_left"),
-        F.when(is_number, F.col("_pos") + F.col("_pos_before")).otherwise(F.col("_pos")).alias("pos_left"),
-    ).withColumn("gain", split_gain(F.col("n_all"), F.col("pos_all"), F.col("n_left"), F.col("pos_left")))
+    keys = ", ".join([*groups, "feature"])
+    return counts.sparkSession.sql(f"""
+        WITH parts AS (
+          SELECT {keys}, part, sum(n) AS n, sum(pos) AS pos, sum(if(num_value IS NULL, 0, n)) AS number_n,
+                 sum(if(num_value IS NULL, 0, pos)) AS number_pos
+          FROM {{counts}} GROUP BY {keys}, part),
+        offsets AS (
+          SELECT {keys}, part, sum(n) OVER whole AS n_all, sum(pos) OVER whole AS pos_all,
+                 (sum(number_n) OVER upto) - number_n AS n_before, (sum(number_pos) OVER upto) - number_pos AS pos_before
+          FROM parts WINDOW whole AS (PARTITION BY {keys}), upto AS (PARTITION BY {keys} ORDER BY part)),
+        running AS (
+          SELECT {keys}, part, num_value, cat_value, n, pos, sum(n) OVER upto AS n_upto, sum(pos) OVER upto AS pos_upto
+          FROM {{counts}} WHERE num_value IS NOT NULL OR cat_value IS NOT NULL
+          WINDOW upto AS (PARTITION BY {keys}, part ORDER BY num_value ROWS UNBOUNDED PRECEDING))
+        SELECT {keys}, num_value, cat_value, n_all, pos_all, if(num_value IS NULL, n, n_upto + n_before) AS n_left,
+               if(num_value IS NULL, pos, pos_upto + pos_before) AS pos_left
+        FROM running JOIN offsets USING ({keys}, part)""", counts=counts).withColumn(
+            "gain", split_gain(F.col("n_all"), F.col("pos_all"), F.col("n_left"), F.col("pos_left")))
 
 
 def _best_by(df: DataFrame, keys: Sequence[str], order: list[Column], fields: list[str]) -> DataFrame:
@@ -214,58 +209,118 @@ def sample_features(nodes: DataFrame, features: Sequence[str], seed: int = 0) ->
         feature_subset(F.col("tree"), F.col("node"), features, seed)).alias("feature"))
 
 
-# ------------------------------------------------------------------ growing and predicting
+# ------------------------------------------------------------------ growing
 
 
-def _goes_left(numeric: Sequence[str], categorical: Sequence[str]) -> Column:
-    """Whether a row goes left at its node's split (unknown text and nulls go right)."""
-    def value_of(names, kind):
-        pairs = [part for f in names for part in (F.lit(f), F.col(f).cast(kind))]
-        return F.try_element_at(F.create_map(*pairs), F.col("feature")) if pairs else F.lit(None)
-
-    return F.coalesce(value_of(numeric, "double") <= F.col("num_value"),
-                      value_of(categorical, "string") == F.col("cat_value"), F.lit(False))
-
-
-NODE_SCHEMA = ("tree int, node string, depth int, rows double, positives double, label int, "
+NODE_SCHEMA = ("tree int, node string, depth int, rows long, positives long, label int, "
                "is_leaf boolean, feature string, num_value double, cat_value string, gain double, "
                "left string, right string")
+# A numeric feature's values are cut into this many ranges, so that no task sorts all of them.
+VALUE_PARTS = 32
 
 
-def _subtree_grower(numeric, categorical, feature_seed, min_rows, min_gain, max_depth):
-    """The function ``applyInPandas`` runs per small node; it travels to executors by value."""
-    import sys
-
-    from pyspark import cloudpickle
+def _part_of(value: Column, bounds: Sequence[float]) -> Column:
+    """How many of the sorted ``bounds`` lie below ``value``, by binary search."""
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(value <= F.lit(float(bounds[middle])), search(low, middle)).otherwise(search(middle + 1, high))
 
-    from quarry.operators import local_trees
+    return search(0, len(bounds))
 
-    cloudpickle.register_pickle_by_value(sys.modules[local_trees.__name__])
 
-    def grow(pdf):
-        return local_trees.grow_subtree(pdf, numeric, categorical, int(pdf["depth"].iloc[0]), feature_seed,
-                                        float(min_rows), min_gain, max_depth)
+def _row_cells(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> Column:
+    """A row's features as one array of (feature, num_value, cat_value, part).
 
-    return grow
+    Parts follow the order of a numeric feature's values; text values are dealt by hash.
+    """
+    shares = [i / VALUE_PARTS for i in range(1, VALUE_PARTS)]
+    found = df.agg(F.lit(0), *(F.percentile_approx(F.col(f).cast("double"), shares, 1000) for f in numeric)).first()
+    cells = []
+    for feature, bounds in zip(numeric, found[1:]):
+        value = F.col(feature).cast("double")
+        cells.append((feature, value, F.lit(None).cast("string"), _part_of(value, sorted(set(bounds or [])))))
+    for feature in categorical:
+        text = F.col(feature).cast("string")
+        cells.append((feature, F.lit(None).cast("double"), text, F.pmod(F.hash(text), F.lit(VALUE_PARTS))))
+    return F.array(*(F.struct(F.lit(f).alias("feature"), n.alias("num_value"), c.alias("cat_value"), p.alias("part"))
+                     for f, n, c, p in cells))
+
+
+def _goes_left(value: Column, split: Column) -> Column:
+    """Whether a cell passes its node's test; unknown text and nulls do not."""
+    return F.coalesce(value["num_value"] <= split["num_value"], value["cat_value"] == split["cat_value"], F.lit(False))
+
+
+# The cells of the rows of a level: each is counted for its own node, and taken from the
+# counts that the sibling inherits from the parent.
+LEVEL_CELLS = """
+SELECT tree, inline(concat(
+  transform(filter(cells, c -> array_contains(counted, c.feature)), c -> named_struct(
+    'node', node, 'feature', c.feature, 'num_value', c.num_value, 'cat_value', c.cat_value, 'part', c.part,
+    'n', w, 'pos', w * y)),
+  transform(filter(cells, c -> array_contains(subtracted, c.feature)), c -> named_struct(
+    'node', sibling, 'feature', c.feature, 'num_value', c.num_value, 'cat_value', c.cat_value, 'part', c.part,
+    'n', -w, 'pos', -w * y))))
+FROM {members}"""
+
+INHERITED_CELLS = """
+SELECT c.tree, large AS node, c.feature, c.num_value, c.cat_value, part, n, pos
+FROM {counts} c JOIN {children} s ON c.tree = s.tree AND c.node = s.node
+WHERE array_contains(inherited, c.feature)"""
+
+VALUE_COUNTS = """
+SELECT tree, node, feature, num_value, cat_value, part, sum(n) AS n, sum(pos) AS pos
+FROM (%s) GROUP BY tree, node, feature, num_value, cat_value, part HAVING sum(n) > 0"""
+
+LEVEL_NODES = """
+SELECT *, if(is_leaf, NULL, concat(node, '0')) AS left, if(is_leaf, NULL, concat(node, '1')) AS right
+FROM (SELECT n.tree, n.node, rows, positives, int(positives * 2 >= rows) AS label, feature IS NULL AS is_leaf,
+             feature, num_value, cat_value, gain, n_left, pos_left
+      FROM {nodes} n LEFT JOIN {best} b ON n.tree = b.tree AND n.node = b.node AND %s)"""
+
+CHILD_NODES = """
+SELECT tree, inline(array(
+  named_struct('node', left, 'rows', n_left, 'positives', pos_left),
+  named_struct('node', right, 'rows', rows - n_left, 'positives', positives - pos_left)))
+FROM {splits}"""
+
+# Each split with the features that its open children consider, and those whose value
+# counts the larger child takes from the parent.
+CHILDREN = """
+SELECT *, array_intersect(if(left_is_small, right_features, left_features), parent_features) AS inherited,
+       if(left_is_small, right, left) AS large
+FROM (SELECT *, n_left * 2 <= rows AS left_is_small FROM {splits})"""
+
+NEXT_ROWS = """
+SELECT tree, child AS node, w, y, cells, if(is_small, features, array_except(features, parent_features)) AS counted,
+       if(goes_left, right, left) AS sibling, if(is_small, inherited, array()) AS subtracted
+FROM (SELECT *, if(goes_left, left, right) AS child, if(goes_left, left_features, right_features) AS features,
+             goes_left = left_is_small AS is_small
+      FROM (SELECT m.tree, w, y, cells, left, right, left_is_small, parent_features, left_features, right_features, inherited,
+                   exists(cells, c -> c.feature = s.feature AND coalesce(
+                     c.num_value <= s.num_value, c.cat_value = s.cat_value, false)) AS goes_left
+            FROM {members} m JOIN {children} s ON m.tree = s.tree AND m.node = s.node))
+WHERE size(features) > 0 OR (is_small AND size(inherited) > 0)"""
 
 
 def fit_trees(spark: SparkSession, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
               label: str, work_dir: str, weights: DataFrame | None = None, row_id: str = "row_id",
               feature_seed: int | None = None, min_rows: int = 0, min_gain: float = MIN_GAIN,
-              max_depth: int | None = None, task_rows: int = 5_000) -> DataFrame:
+              max_depth: int | None = None) -> DataFrame:
     """Grow one tree per ``tree`` in ``weights`` (or a single tree 0 on all rows).
 
     A node becomes a leaf when it is pure, has ``<= min_rows`` rows, lies at ``max_depth``
     (no limit by default), or no split gains more than ``min_gain``; a leaf takes the
     majority label, a tie giving 1. With ``feature_seed`` each node considers a seeded
-    random feature subset.
-
-    Each level is three written tables below ``work_dir``: the value counts of its open
-    nodes, the nodes with their splits, and the rows that go on to an open child. A child
-    of at most ``task_rows`` rows leaves the level loop; after it, one job grows all those
-    subtrees, a task holding one at a time, by the same rules. ``task_rows=0`` grows every
-    level with distributed aggregates and gives the same trees. Weights are draw counts, at
-    least 1. Returns the node table (``NODE_SCHEMA``).
+    random feature subset. Weights are draw counts, whole numbers of at least 1.
+
+    All nodes of a level are split by the same aggregates and joins, however large they are.
+    Of two siblings only the smaller one's rows are counted: the other's value counts are
+    those of the parent less these, unless the parent did not consider the feature. Each
+    level is three tables below ``work_dir``: value counts, nodes and the rows that go on.
+    Returns the node table (``NODE_SCHEMA``).
     """
     features = [*numeric, *categorical]
     keys = ["tree", "node"]
@@ -275,100 +330,118 @@ def fit_trees(spark: SparkSession, df: DataFrame, numeric: Sequence[str], catego
             return F.array(*[F.lit(f) for f in features])
         return feature_subset(F.col("tree"), node, features, feature_seed)
 
-    def is_open(rows: Column, positives: Column, depth: int) -> Column:
-        return ((positives > 0) & (positives < rows) & (rows > F.lit(float(min_rows)))
-                & F.lit(max_depth is None or depth < max_depth))
+    def is_open(rows: str, positives: str) -> str:
+        """SQL: whether a node of the current depth may be split."""
+        return (f"{positives} > 0 AND {positives} < {rows} AND {rows} > {min_rows} "
+                f"AND {max_depth is None or depth < max_depth}")
 
-    data = df.select(F.col(row_id).alias("row_id"), *features, (F.col(label) != 0).cast("int").alias("y"))
+    def stored(table: DataFrame, path: str) -> DataFrame:
+        table.write.parquet(path)
+        return spark.read.schema(table.schema).parquet(path)
+
+    data = df.select(F.col(row_id).alias("row_id"), _row_cells(df, numeric, categorical).alias("cells"),
+                     (F.col(label) != 0).cast("int").alias("y"))
     if weights is None:
-        drawn = data.withColumns({"tree": F.lit(0), "w": F.lit(1.0)})
+        drawn = data.withColumns({"tree": F.lit(0), "w": F.lit(1).cast("long")})
     else:
         drawn = data.join(weights.select(F.col("tree").cast("int").alias("tree"), "row_id",
-                                         F.col("weight").cast("double").alias("w")), "row_id")
-    drawn.select("tree", F.lit(ROOT).alias("node"), subset(F.lit(ROOT)).alias("subset"),
-                 F.lit(False).alias("small"), "w", "y", *features).write.parquet(f"{work_dir}/rows/depth=0")
-    members = spark.read.parquet(f"{work_dir}/rows/depth=0")
+                                         F.col("weight").cast("long").alias("w")), "row_id")
+    none = F.array().cast("array<string>")
+    members = stored(drawn.select("tree", F.lit(ROOT).alias("node"), "w", "y", "cells", subset(F.lit(ROOT)).alias("counted"),
+                                  F.lit("").alias("sibling"), none.alias("subtracted")), f"{work_dir}/rows_0")
     nodes = members.groupBy(*keys).agg(F.sum("w").alias("rows"), F.sum(F.col("w") * F.col("y")).alias("positives"))
-    depth = 0
+    counted, depth = spark.sql(VALUE_COUNTS % LEVEL_CELLS, members=members), 0
     while True:
-        cells = feature_cells(members, numeric, categorical, [*keys, "w", "y", "subset"]).where(
-            F.array_contains("subset", F.col("feature")))
-        counts = store_value_counts(cells, f"{work_dir}/counts_{depth}", keys)
-        best = best_split(best_split_values(counts, keys), keys, min_gain)
-        opened = is_open(F.col("rows"), F.col("positives"), depth)
-        level = (nodes.join(best, keys, "left")
-                 .withColumn("is_leaf", F.col("feature").isNull() | ~opened)
-                 .select(*keys, "rows", "positives",
-                         (F.col("positives") * 2 >= F.col("rows")).cast("int").alias("label"), "is_leaf",
-                         *[F.when(~F.col("is_leaf"), F.col(c)).alias(c) for c in ("feature", *SPLIT_FIELDS)],
-                         F.when(~F.col("is_leaf"), F.concat("node", F.lit("0"))).alias("left"),
-                         F.when(~F.col("is_leaf"), F.concat("node", F.lit("1"))).alias("right")))
-        level.write.parquet(f"{work_dir}/nodes/depth={depth}")
-        splits = (spark.read.schema(level.schema).parquet(f"{work_dir}/nodes/depth={depth}")
-                  .where(~F.col("is_leaf")))
+        counts = stored(counted, f"{work_dir}/counts_{depth}")
+        best = best_split(candidate_gains(counts, keys), keys, min_gain)
+        level = spark.sql(LEVEL_NODES % is_open("rows", "positives"), nodes=nodes, best=best)
+        splits = stored(level, f"{work_dir}/nodes/depth={depth}").where("NOT is_leaf")
         if splits.isEmpty():
             break
         depth += 1
-        n_right, pos_right = F.col("rows") - F.col("n_left"), F.col("positives") - F.col("pos_left")
-        nodes = splits.select("tree", F.inline(F.array(
-            F.struct(F.col("left").alias("node"), F.col("n_left").alias("rows"),
-                     F.col("pos_left").alias("positives")),
-            F.struct(F.col("right").alias("node"), n_right.alias("rows"), pos_right.alias("positives"))))
-        ).where(~is_open(F.col("rows"), F.col("positives"), depth) | (F.col("rows") > task_rows))
-        children = splits.select(
-            *keys, "feature", "num_value", "cat_value",
-            *[F.when(is_open(n, pos, depth), F.struct(F.col(side).alias("node"),
-                                                      subset(F.col(side)).alias("subset"),
-                                                      (n <= task_rows).alias("small"))).alias(side)
-              for side, n, pos in (("left", F.col("n_left"), F.col("pos_left")),
-                                   ("right", n_right, pos_right))])
-        moved = (members.drop("subset", "small").join(children, keys)
-                 .withColumn("child", F.when(_goes_left(numeric, categorical), F.col("left"))
-                             .otherwise(F.col("right")))
-                 .where(F.col("child").isNotNull())
-                 .select("tree", "child.node", "child.subset", "child.small", "w", "y", *features))
-        moved.write.parquet(f"{work_dir}/rows/depth={depth}")
-        members = spark.read.schema(moved.schema).parquet(f"{work_dir}/rows/depth={depth}").where(~F.col("small"))
-    grow = _subtree_grower(list(numeric), list(categorical), feature_seed, min_rows, min_gain, max_depth)
-    (spark.read.parquet(f"{work_dir}/rows").where("small").drop("small", "subset")
-     .groupBy(*keys).applyInPandas(grow, NODE_SCHEMA).write.parquet(f"{work_dir}/subtrees"))
-    upper = spark.read.parquet(f"{work_dir}/nodes").drop("n_left", "pos_left")
-    lower = spark.read.parquet(f"{work_dir}/subtrees")
-    return upper.select(lower.columns).unionByName(lower)
+        nodes = spark.sql(CHILD_NODES, splits=splits)
+        sides = {"left": is_open("n_left", "pos_left"), "right": is_open("(rows - n_left)", "(positives - pos_left)")}
+        children = spark.sql(CHILDREN, splits=splits.select(
+            "*", subset(F.col("node")).alias("parent_features"),
+            *(F.when(F.expr(test), subset(F.col(side))).otherwise(none).alias(f"{side}_features") for side, test in sides.items())))
+        members = stored(spark.sql(NEXT_ROWS, members=members, children=children), f"{work_dir}/rows_{depth}")
+        counted = spark.sql(VALUE_COUNTS % f"{LEVEL_CELLS} UNION ALL {INHERITED_CELLS}",
+                            members=members, counts=counts, children=children)
+    fields = [part.split()[0] for part in NODE_SCHEMA.split(", ")]
+    return spark.read.parquet(f"{work_dir}/nodes").select(fields)
+
+
+# ------------------------------------------------------------------ predicting
+
+
+# Levels that a row walks down between two joins.
+WALKED_LEVELS = 8
+
+
+def _subtrees(nodes: DataFrame) -> DataFrame:
+    """``(tree, top, places, nodes)``: the nodes down to ``WALKED_LEVELS`` below each top.
+
+    Tops are the nodes at every eighth level. A node's place is 1 for the top, and 2p and
+    2p + 1 for the children of place p.
+    """
+    depth = F.length("node") - 1
+    starts = F.array_distinct(F.transform(F.array(depth, F.greatest(depth - 1, F.lit(0))),
+                                          lambda d: (F.floor(d / WALKED_LEVELS) * WALKED_LEVELS).cast("int")))
+    placed = nodes.withColumn("start", F.explode(starts))
+    steps = F.substring("node", F.col("start") + 2, F.lit(WALKED_LEVELS))
+    return placed.groupBy("tree", F.substring("node", F.lit(1), F.col("start") + 1).alias("top")).agg(
+        F.sort_array(F.collect_list(F.struct(
+            F.conv(F.concat(F.lit("1"), steps), 2, 10).cast("int").alias("place"), "node", "is_leaf", "label", "feature",
+            "num_value", "cat_value"))).alias("nodes")).withColumn("places", F.col("nodes.place"))
 
 
 def predict(df: DataFrame, nodes: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
-            pairs: DataFrame | None = None, row_id: str = "row_id", levels_per_write: int = 8) -> DataFrame:
+            pairs: DataFrame | None = None, row_id: str = "row_id") -> DataFrame:
     """``(tree, row_id, prediction)``: walk each row down its tree from the root.
 
     ``pairs`` (``tree, row_id``) restricts which trees score which rows; by default every
-    tree in ``nodes`` scores every row. Each level joins the rows with that level's splits,
-    which Spark broadcasts when their stored size is small; after ``levels_per_write``
-    levels the rows are written to the shared folder, which keeps the plan short for trees
-    of any depth.
+    tree in ``nodes`` scores every row. Rows are joined with a subtree of eight levels at a
+    time and walk it by themselves; Spark broadcasts the stored subtrees when they are small.
     """
     spark = df.sparkSession
-    rows = df.select(F.col(row_id).alias("row_id"), *numeric, *categorical)
+    cells = [F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("num_value"),
+                      F.lit(None).cast("string").alias("cat_value")) for f in numeric]
+    cells += [F.struct(F.lit(f).alias("feature"), F.lit(None).cast("double").alias("num_value"),
+                       F.col(f).cast("string").alias("cat_value")) for f in categorical]
+    rows = df.select(F.col(row_id).alias("row_id"), F.array(*cells).alias("cells"))
     if pairs is None:
-        trees = [r[0] for r in nodes.select("tree").distinct().collect()]
+        trees = [r[0] for r in nodes.where(F.col("node") == ROOT).select("tree").collect()]
         walking = rows.withColumn("tree", F.explode(F.array(*[F.lit(t) for t in trees]).cast("array<int>")))
     else:
         walking = rows.join(pairs.select("tree", "row_id"), "row_id")
-    walking = walking.withColumn("node", F.lit(ROOT))
     folder = job_folder(spark, "tree_walk")
-    for depth in range(nodes.agg(F.max("depth")).first()[0] or 0):
-        splits = nodes.where((F.col("depth") == depth) & ~F.col("is_leaf")).select(
-            "tree", "node", "feature", "num_value", "cat_value", "left", "right")
-        walking = walking.join(splits, ["tree", "node"], "left").select(
-            "tree", "row_id", *numeric, *categorical,
-            F.when(F.col("feature").isNull(), F.col("node"))
-             .when(_goes_left(numeric, categorical), F.col("left"))
-             .otherwise(F.col("right")).alias("node"))
-        if (depth + 1) % levels_per_write == 0:
-            walking.write.parquet(f"{folder}/level_{depth}")
-            walking = spark.read.parquet(f"{folder}/level_{depth}")
-    return walking.join(nodes.select("tree", "node", "label"), ["tree", "node"]).select(
-        "tree", "row_id", F.col("label").alias("prediction"))
+    subtrees = _subtrees(nodes)
+    subtrees.write.parquet(f"{folder}/subtrees")
+    subtrees = spark.read.schema(subtrees.schema).parquet(f"{folder}/subtrees")
+
+    def at(place: Column) -> Column:
+        return F.get("nodes", F.array_position("places", place).cast("int") - 1)
+
+    def step(place: Column, _: Column) -> Column:
+        def moved(node: Column) -> Column:
+            value = F.get(F.filter("cells", lambda c: c["feature"] == node["feature"]), F.lit(0))
+            return F.when(node["is_leaf"], place).otherwise(place * 2 + F.when(_goes_left(value, node), 0).otherwise(1))
+
+        return F.get(F.transform(F.array(at(place)), moved), F.lit(0))
+
+    walking = walking.select("tree", "row_id", "cells", F.lit(ROOT).alias("top"), F.lit(None).cast("int").alias("prediction"))
+    deepest = nodes.agg(F.max(F.length("node"))).first()[0] or 0
+    for turn in range(-(-max(deepest - 1, 1) // WALKED_LEVELS)):
+        # Rows that have arrived have no top and so meet no further subtree.
+        reached = at(F.aggregate(F.sequence(F.lit(1), F.lit(WALKED_LEVELS)), F.lit(1), step))
+        walking = walking.join(subtrees, ["tree", "top"], "left").withColumn(
+            "reached", F.when(F.col("nodes").isNotNull(), reached)).select(
+                "tree", "row_id", "cells", F.when(~F.col("reached.is_leaf"), F.col("reached.node")).alias("top"),
+                F.coalesce("prediction", F.when(F.col("reached.is_leaf"), F.col("reached.label"))).alias("prediction"))
+        if turn % 4 == 3:
+            walking.write.parquet(f"{folder}/turn_{turn}")
+            walking = spark.read.schema(walking.schema).parquet(f"{folder}/turn_{turn}")
+    return walking.select("tree", "row_id", "prediction")
 
 
 def out_of_bag_vote(df: DataFrame, votes: DataFrame, row_id: str = "row_id") -> DataFrame:

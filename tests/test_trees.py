@@ -12,15 +12,15 @@ from quarry.operators import trees as tr
 from quarry.plans import trees as plans
 from quarry.session import job_folder
 
-# Five rows with a numeric, a text and a numeric column; labels 1 1 0 0 1.
-FIVE = [(0, 3.0, "aa", 10.0, 1), (1, 1.0, "bb", 22.0, 1), (2, 2.0, "cc", 28.0, 0),
-        (3, 5.0, "bb", 32.0, 0), (4, 4.0, "cc", 32.0, 1)]
-FIVE_SCHEMA = "row_id long, c0 double, c1 string, c2 double, label int"
+# Six rows with a numeric, a text and a numeric column; labels 0 0 1 0 1 1.
+SIX = [(0, 7.0, "oak", -1.5, 0), (1, 6.0, "elm", 0.5, 0), (2, 9.0, "oak", 4.0, 1),
+        (3, 8.0, "ash", 4.0, 0), (4, 9.0, "elm", 6.5, 1), (5, 6.5, "elm", 9.0, 1)]
+SIX_SCHEMA = "row_id long, c0 double, c1 string, c2 double, label int"
 
 
 @pytest.fixture(scope="module")
-def five(spark):
-    return spark.createDataFrame(FIVE, FIVE_SCHEMA)
+def six(spark):
+    return spark.createDataFrame(SIX, SIX_SCHEMA)
 
 
 def test_entropy_example(spark):
@@ -37,16 +37,19 @@ def test_gain_example(spark):
     assert abs(gain - 0.459148) < 1e-6
 
 
-def test_partition_examples(five):
-    left = [r.label for r in tr.partition_rows(five, "c0", 3.0, True).where("side = 'left'").collect()]
-    assert sorted(left) == [0, 1, 1]
-    left = [r.label for r in tr.partition_rows(five, "c1", "bb", False).where("side = 'left'").collect()]
+def test_partition_examples(six):
+    left = [r.label for r in tr.partition_rows(six, "c0", 7.0, True).where("side = 'left'").collect()]
+    assert sorted(left) == [0, 0, 1]
+    left = [r.label for r in tr.partition_rows(six, "c1", "oak", False).where("side = 'left'").collect()]
     assert sorted(left) == [0, 1]
 
 
-def test_best_split_values_example(spark, five):
-    df = five.withColumn("w", five.row_id * 0 + 1).withColumn("y", five.label)
+def test_best_split_values_example(spark, six):
+    df = six.withColumn("w", six.row_id * 0 + 1).withColumn("y", six.label)
     cells = tr.feature_cells(df, ["c0", "c2"], ["c1"], ["w", "y"])
+    # Half of the labels are 1. The best tests part a pure side of two rows, or one row.
+    even = 1.0
+    gains = {"c0": even - 4 / 6 * _entropy(1, 4), "c1": even - 5 / 6 * _entropy(3, 5), "c2": even - 4 / 6 * _entropy(1, 4)}
     for parts in ("1", "2", "16"):
         before = spark.conf.get("spark.sql.shuffle.partitions")
         spark.conf.set("spark.sql.shuffle.partitions", parts)
@@ -56,12 +59,11 @@ def test_best_split_values_example(spark, five):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", before)
             spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        got = {r.feature: (r.num_value, r.cat_value, round(r.gain, 6))
-               for r in tr.best_split_values(counts).collect()}
-        assert got == {"c0": (4.0, None, 0.321928), "c1": (None, "aa", 0.170951),
-                       "c2": (22.0, None, 0.419973)}
+        got = {r.feature: (r.num_value, r.cat_value, round(r.gain, 9)) for r in tr.best_split_values(counts).collect()}
+        assert got == {"c0": (8.0, None, round(gains["c0"], 9)), "c1": (None, "ash", round(gains["c1"], 9)),
+                       "c2": (0.5, None, round(gains["c2"], 9))}
     best = tr.best_split(tr.best_split_values(counts)).collect()
-    assert [(r.feature, r.num_value) for r in best] == [("c2", 22.0)]
+    assert [(r.feature, r.num_value) for r in best] == [("c0", 8.0)]
 
 
 def test_bootstrap_laws(spark, small_dir):
@@ -83,39 +85,44 @@ def test_sample_features_sizes(spark):
     assert len(got) == 20 and all(1 <= r["count"] <= 7 for r in got)
 
 
+def _entropy(positives, rows):
+    if positives in (0, rows):
+        return 0.0
+    share = positives / rows
+    return -share * math.log2(share) - (1 - share) * math.log2(1 - share)
+
+
 def _brute_force_tree(rows, features, numeric, depth=0, max_depth=10_000):
     """Brute-force grower on Python lists: same gain, tie and stopping rules."""
     n = len(rows)
     pos = sum(1 for r in rows if r["label"] != 0)
 
-    def ent(p, m):
-        if m == 0 or p in (0, m):
-            return 0.0
-        q = p / m
-        return -q * math.log2(q) - (1 - q) * math.log2(1 - q)
-
     label = int(2 * pos >= n)
     if pos in (0, n) or depth >= max_depth:
         return ("leaf", label)
     best = None
     for f in sorted(features):
-        for v in sorted({r[f] for r in rows}):
-            left = [r for r in rows if (r[f] <= v if f in numeric else r[f] == v)]
+        for v in sorted({r[f] for r in rows} - {None}):
+            left = [r for r in rows if _passes(r[f], v, f in numeric)]
             pl = sum(1 for r in left if r["label"] != 0)
-            gain = (ent(pos, n) - len(left) / n * ent(pl, len(left))
-                    - (n - len(left)) / n * ent(pos - pl, n - len(left)))
+            gain = (_entropy(pos, n) - len(left) / n * _entropy(pl, len(left))
+                    - (n - len(left)) / n * _entropy(pos - pl, n - len(left)))
             key = (-round(gain, 12), f, v)
             if best is None or key < best[0]:
                 best = (key, f, v, gain)
     if best is None or best[3] <= 1e-8:
         return ("leaf", label)
     _, f, v, _ = best
-    left = [r for r in rows if (r[f] <= v if f in numeric else r[f] == v)]
-    right = [r for r in rows if r not in left]
+    left = [r for r in rows if _passes(r[f], v, f in numeric)]
+    right = [r for r in rows if not _passes(r[f], v, f in numeric)]
     return (f, v, _brute_force_tree(left, features, numeric, depth + 1, max_depth),
             _brute_force_tree(right, features, numeric, depth + 1, max_depth))
 
 
+def _passes(x, value, is_number):
+    return x is not None and (x <= value if is_number else x == value)
+
+
 def _as_nested(nodes, tree=0, node=tr.ROOT):
     row = nodes[(tree, node)]
     if row.is_leaf:
@@ -135,7 +142,7 @@ def test_tree_matches_brute_force(spark, small_dir, max_depth):
                                max_depth=max_depth or 10_000)
     assert _as_nested(nodes) == expect
     pred = {r.row_id: r.prediction for r in
-            tr.predict(samples, fitted, ["num_0", "num_1"], ["cat_0"], levels_per_write=3).collect()}
+            tr.predict(samples, fitted, ["num_0", "num_1"], ["cat_0"]).collect()}
     assert pred == {r["row_id"]: _walk(expect, r, {"num_0", "num_1"}) for r in rows}
 
 
@@ -143,8 +150,7 @@ def _walk(tree, row, numeric):
     """Label of one row from a nested brute-force tree; nulls go right."""
     while tree[0] != "leaf":
         f, v, left, right = tree
-        x = row[f]
-        tree = left if x is not None and (x <= v if f in numeric else x == v) else right
+        tree = left if _passes(row[f], v, f in numeric) else right
     return tree[1]
 
 
@@ -161,29 +167,42 @@ def test_weighted_tree_equals_tree_on_repeated_rows(spark, small_dir):
             rows, ["num_0", "num_1", "cat_0"], {"num_0", "num_1"})
 
 
-def test_tree_deeper_than_sixty_four_levels(spark):
-    # Each row weighs twice as much as the one before it, so every split peels off one end.
-    rows = [(i, float(i), i % 2) for i in range(90)]
-    df = spark.createDataFrame(rows, "row_id long, x double, label int")
-    weights = df.selectExpr("0 AS tree", "row_id", "pow(1.5D, row_id) AS weight")
-    nodes = tr.fit_trees(spark, df, ["x"], [], "label", job_folder(spark, "test_deep_tree"),
-                         weights=weights, min_gain=-1.0, task_rows=2 ** 62)
-    ids = [r.node for r in nodes.collect()]
-    assert max(map(len, ids)) > 64 and len(set(ids)) == len(ids) == 2 * 90 - 1
+def test_walk_of_a_tree_deeper_than_sixty_four_levels(spark):
+    # Each level takes one value off to the left; row i reaches the leaf at depth i + 1.
+    last = 75
+    nodes = []
+    for depth in range(last + 1):
+        node = "0" + "1" * depth
+        nodes.append((0, node, depth == last, last % 2, None if depth == last else "x", float(depth)))
+        if depth < last:
+            nodes.append((0, node + "0", True, depth % 2, None, None))
+    table = spark.createDataFrame(nodes, "tree int, node string, is_leaf boolean, label int, feature string, num_value double")
+    rows = spark.range(last + 1).selectExpr("id AS row_id", "double(id) AS x")
+    found = tr.predict(rows, table.withColumn("cat_value", F.lit(None).cast("string")), ["x"], []).collect()
+    assert {r.row_id: r.prediction for r in found} == {i: i % 2 for i in range(last + 1)}
+
+
+def test_tree_on_missing_values_and_not_a_number(spark):
+    # Not-a-number is the largest number; a missing value fails every test.
+    nan = float("inf")
+    rows = [(i, [None, nan, 1.0, 2.0, -0.0][i % 5], [None, "a", "b"][i % 3], int(i % 5 in (0, 2) or i % 7 == 0)) for i in range(60)]
+    df = spark.createDataFrame(rows, "row_id long, x double, c string, label int")
+    stored = df.selectExpr("row_id", "if(x = double('inf'), double('nan'), x) AS x", "c", "label")
+    fitted = tr.fit_trees(spark, stored, ["x"], ["c"], "label", job_folder(spark, "test_odd_values"))
+    tree = _brute_force_tree([r.asDict() for r in df.collect()], ["x", "c"], {"x"})
+    found = {(r.tree, r.node): r for r in fitted.selectExpr("*").replace(float("nan"), nan, ["num_value"]).collect()}
+    assert _as_nested(found) == tree and any(r.num_value == nan for r in found.values())
+    got = {r.row_id: r.prediction for r in tr.predict(stored, fitted, ["x"], ["c"]).collect()}
+    assert got == {r.row_id: _walk(tree, r.asDict(), {"x"}) for r in df.collect()}
 
 
-def test_distributed_levels_equal_subtrees_grown_in_tasks(spark, small_dir):
+def test_only_the_smaller_sibling_is_counted(spark, small_dir):
     samples = plans._samples(spark, small_dir)
-    weights = tr.bootstrap_weights(spark, samples, "row_id", 3, 5)
-    columns = ["tree", "node", "depth", "rows", "positives", "label", "is_leaf", "feature",
-               "num_value", "cat_value", "gain", "left", "right"]
-    found = [tr.fit_trees(spark, samples, plans.NUMERIC, plans.CATEGORICAL, "label",
-                          job_folder(spark, "test_levels"), weights=weights, feature_seed=11,
-                          max_depth=5, task_rows=size).select(columns).collect()
-             for size in (0, 60, 5_000)]
-    assert len(found[0]) > 20
-    assert_same_rows(found[0], found[2])
-    assert_same_rows(found[1], found[2])
+    out = job_folder(spark, "test_sibling_counts")
+    tr.fit_trees(spark, samples, plans.NUMERIC, plans.CATEGORICAL, "label", out, max_depth=2)
+    rows = spark.read.parquet(f"{out}/rows_1")
+    counted = rows.where("size(counted) > 0").agg(F.sum("w")).first()[0] or 0
+    assert counted <= rows.agg(F.sum("w")).first()[0] / 2
 
 
 def test_full_tree_fits_training_rows(spark):
