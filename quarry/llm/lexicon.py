@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 
 from quarry.llm.byte_pairs import PieceEncoder, byte_characters, encoder
 from quarry.llm.text_columns import binary_array, text_slices
+from quarry.session import job_folder
 
 LEXICON_WORDS = 30_000
+# Counts are told apart in this many steps between one power of two and the next.
+COUNT_STEPS = 8
+LONGEST_WORD = 64
 HELD_BYTES = 64 << 20
 ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
@@ -130,10 +134,13 @@ def add_counts(tables: list[pa.Table]) -> pa.Table:
 
 
 def frequent_words(docs: DataFrame, vocabulary: str, most: int = LEXICON_WORDS) -> list[bytes]:
-    """The ``most`` frequent pieces of all texts (fewer if the corpus has fewer).
+    """About ``most`` pieces of all texts, the most frequent ones (fewer if there are fewer).
 
     Every piece counts, also one that is rare in each part of the corpus. Tasks add up
-    their counts before they send them on, in parts if there are very many pieces.
+    their counts before they send them on, in parts if there are very many pieces. A
+    histogram of the counts tells which pieces are frequent enough, so only these reach the
+    driver. Of the last step that is taken, a share is chosen by hash. Pieces over
+    ``LONGEST_WORD`` bytes are left out; they are merged exactly.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,8 +158,19 @@ def frequent_words(docs: DataFrame, vocabulary: str, most: int = LEXICON_WORDS)
             yield from add_counts(held).to_batches()
 
     counted = docs.select("text").mapInArrow(count, "word binary, n long")
-    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most)
-    return [bytes(row["word"]) for row in top.collect()]
+    spark, path = docs.sparkSession, f"{job_folder(docs.sparkSession, 'lexicon')}/words"
+    step = F.floor(F.log2("n") * COUNT_STEPS).cast("int")
+    counted.filter(F.octet_length("word") <= LONGEST_WORD).groupBy("word").agg(F.sum("n").alias("n")).select(
+        "word", "n", step.alias("step")).write.parquet(path)
+    words = spark.read.schema("word binary, n long, step int").parquet(path)
+    left, chosen = most, F.lit(False)
+    for at, n in sorted(words.groupBy("step").count().collect(), reverse=True):
+        if n > left:
+            chosen = (F.col("step") > at) | ((F.col("step") == at) & (F.pmod(F.xxhash64("word"), F.lit(n)) < left))
+            break
+        left, chosen = left - n, F.col("step") >= at
+    found = words.filter(chosen).select("word", "n").collect()
+    return [bytes(row["word"]) for row in sorted(found, key=lambda row: (-row["n"], bytes(row["word"])))]
 
 
 _LEXICONS: dict[str, Lexicon] = {}
