@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.numbers import (DECIMAL_PATTERN, SIGNED_INTEGER_PATTERN, parse_decimal,
+from quarry.functions.numbers import (DECIMAL_PATTERN, SIGNED_INTEGER_PATTERN, parse_decimal, trim_space,
                                       parse_integer)
 
 Step = Callable[[DataFrame], DataFrame]
@@ -102,12 +102,11 @@ def facet_counts(df: DataFrame, col: str, count_name: str) -> DataFrame:
     return df.groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
 
 
-def infer_column_types(df: DataFrame, columns: list[str]) -> DataFrame:
-    """What each text column holds: cells that are blank, integers, decimals or other text.
+def _cell_kinds(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Cells of each kind per column, with the type that holds them all.
 
-    Equal cells are counted first, so each distinct value is classified once. A column is
-    ``string`` when it holds other text or only blanks, ``double`` when it holds decimals,
-    else ``integer``.
+    Equal cells are counted first, so each distinct value is classified once. ``beyond_long``
+    tells whether a whole number needs more than 64 bits.
     """
     cells = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])))
@@ -118,10 +117,33 @@ def infer_column_types(df: DataFrame, columns: list[str]) -> DataFrame:
             .when(text.rlike(DECIMAL_PATTERN), "decimals")
             .otherwise("texts"))
     kinds = ["blanks", "integers", "decimals", "texts"]
-    found = values.withColumn("kind", kind).groupBy("column_name").agg(
+    found = values.withColumn("kind", kind).withColumn("long", text.try_cast("long")).groupBy("column_name").agg(
         *[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(k) for k in kinds],
-        F.count("value").alias("distinct_values"))
+        F.count("value").alias("distinct_values"),
+        F.max((F.col("kind") == "integers") & F.col("long").isNull()).alias("beyond_long"))
     only_blanks = F.col("integers") + F.col("decimals") == 0
     inferred = (F.when((F.col("texts") > 0) | only_blanks, "string")
                 .when(F.col("decimals") > 0, "double").otherwise("integer"))
-    return found.select("column_name", inferred.alias("inferred_type"), *kinds, "distinct_values")
+    return found.select("column_name", inferred.alias("inferred_type"), *kinds, "distinct_values", "beyond_long")
+
+
+def infer_column_types(df: DataFrame, columns: list[str]) -> DataFrame:
+    """What each text column holds: cells that are blank, integers, decimals or other text.
+
+    A column is ``string`` when it holds other text or only blanks, ``double`` when it holds
+    decimals, else ``integer``.
+    """
+    return _cell_kinds(df, columns).drop("beyond_long")
+
+
+def type_columns(df: DataFrame, columns: list[str]) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with each text column in the type that its cells really hold, and these types.
+
+    Types are ``integer`` (a long column), ``double`` (also for whole numbers beyond 64 bits)
+    or ``string``. Blank cells of number columns become null; texts stay as they are.
+    """
+    found = {r.column_name: "double" if r.inferred_type == "integer" and r.beyond_long else r.inferred_type
+             for r in _cell_kinds(df, columns).collect()}
+    types = {c: found.get(c, "string") for c in columns}
+    read = {"integer": "long", "double": "double"}
+    return df.withColumns({c: trim_space(F.col(c)).try_cast(read[t]) for c, t in types.items() if t in read}), types

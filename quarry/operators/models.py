@@ -189,3 +189,31 @@ def rmse(predictions: DataFrame, label: str, prediction: str = "prediction") ->
     """Root-mean-square error of the predictions (a scalar)."""
     e = F.col(label) - F.col(prediction)
     return float(predictions.agg(F.sqrt(F.avg(e * e))).first()[0])
+
+
+def held_out_errors(df: DataFrame, features: Sequence[str], target: str, fold: str) -> list[tuple[int, int, float]]:
+    """``(fold, rows, rmse)``: error on each fold of least squares with intercept on the others.
+
+    One read of the rows gives the sums of products per fold. The other folds' sums are the
+    equations of a fit, and the fold's own sums its squared error, so no fit reads the rows
+    again. Values are taken from about their mean, which keeps the sums precise.
+    """
+    names = [*features, target]
+    rows = df.dropna(subset=names)
+    start = rows.select(*names).limit(1000).agg(*(F.avg(c) for c in names)).first()
+    columns = [F.lit(1.0), *(F.col(c) - F.lit(m or 0.0) for c, m in zip(names, start))]
+    size = len(columns)
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
+    found = rows.groupBy(fold).agg(*(F.sum(columns[i] * columns[j]) for i, j in pairs)).collect()
+    sums = {}
+    for row in found:
+        matrix = np.zeros((size, size))
+        for (i, j), value in zip(pairs, row[1:]):
+            matrix[i, j] = matrix[j, i] = value
+        sums[row[0]] = matrix
+    errors = []
+    for number, own in sorted(sums.items()):
+        others = sum((m for other, m in sums.items() if other != number), np.zeros((size, size)))
+        weights = np.append(np.linalg.lstsq(others[:-1, :-1], others[:-1, -1], rcond=None)[0], -1.0)
+        errors.append((int(number), int(own[0, 0]), float(np.sqrt(max(weights @ own @ weights, 0.0) / own[0, 0]))))
+    return errors

@@ -63,3 +63,22 @@ def global_position(df: DataFrame, order: list[Column], position: str = "positio
         joined = ranked.join(F.broadcast(offsets), F.col("_pid") == F.col("_part"))
     return (joined.withColumn(position, (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("long"))
             .select(*df.columns, position))
+
+
+def total_before(df: DataFrame, order: list[Column], value: str, group: str, out: str) -> DataFrame:
+    """Sum of ``value`` over the rows before each one in its ``group``, without one task per group.
+
+    The rows are range-partitioned and sorted, so a large group lies in several tasks: running
+    sums are taken inside each, and the totals of the group's earlier partitions are added.
+    """
+    spark = df.sparkSession
+    checkpoint_folder(spark)
+    placed = df.orderBy(group, *order).withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_seq", F.monotonically_increasing_id()).checkpoint(eager=True)
+    inside = Window.partitionBy("_pid", group).orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy(F.col("_pid").alias("_part"), F.col(group).alias("_group")).agg(F.sum(value).alias("_sum"))
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
+    return (placed.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+            .join(parts, (F.col("_pid") == F.col("_part")) & F.col(group).eqNullSafe(F.col("_group")))
+            .withColumn(out, F.col("_inside") + F.col("_before")).select(*df.columns, out))

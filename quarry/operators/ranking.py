@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.ordering import total_before
+
 
 def rank_within(df: DataFrame, group: Sequence[str], score: str, out: str = "rank",
                 rank_on=None) -> DataFrame:
@@ -14,10 +16,16 @@ def rank_within(df: DataFrame, group: Sequence[str], score: str, out: str = "ran
 
     Ties share a rank and leave a gap; a null score gets a null rank and does not count.
     ``rank_on`` may give the Column to compare (for example a rounded score).
+
+    Rows are first counted per group and score, and ranks are running sums of these counts
+    over ranges of scores, so the size of a group and the number of its ties do not matter.
     """
-    key = rank_on if rank_on is not None else F.col(score)
-    w = Window.partitionBy(*group).orderBy(key.desc_nulls_last())
-    return df.withColumn(out, F.when(key.isNotNull(), F.rank().over(w)).cast("int"))
+    keyed = df.withColumns({"_key": rank_on if rank_on is not None else F.col(score), "_in": F.struct(*group)})
+    counts = keyed.where(F.col("_key").isNotNull()).groupBy(F.col("_in").alias("_of"), F.col("_key").alias("_score")).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    higher = total_before(counts, [F.desc("_score")], "_rows", "_of", "_higher")
+    return keyed.join(higher, F.col("_in").eqNullSafe(F.col("_of")) & (F.col("_key") == F.col("_score")), "left").select(
+        *df.columns, (F.col("_higher") + 1).cast("int").alias(out))
 
 
 def summed_score(df: DataFrame, keys: Sequence[str], score: str, out: str) -> DataFrame:

@@ -20,12 +20,21 @@ def flatten_result_pages(pages: DataFrame) -> DataFrame:
     Only the latest fetch of each (source, page) is used; positions are 1-based places in
     the results array, and repeated ids within a page stay separate rows.
     """
-    latest = latest_per_key(pages.select("source_id", "page", "results", "fetched_at"),
+    return _results(pages, [])
+
+
+def flatten_counted_pages(pages: DataFrame) -> DataFrame:
+    """The rows of ``flatten_result_pages`` with each page's ``total_results``."""
+    return _results(pages, ["total_results"])
+
+
+def _results(pages: DataFrame, others: list[str]) -> DataFrame:
+    latest = latest_per_key(pages.select("source_id", "page", *others, "results", "fetched_at"),
                             ["source_id", "page"], "fetched_at")
     return latest.select(
-        "source_id", "page",
+        "source_id", "page", *others,
         F.posexplode("results").alias("pos", "item"),
-    ).select("source_id", "page", (F.col("pos") + 1).cast("int").alias("position"),
+    ).select("source_id", "page", *others, (F.col("pos") + 1).cast("int").alias("position"),
              F.col("item.id").alias("id"), F.col("item.original_title").alias("original_title"))
 
 

@@ -16,12 +16,13 @@ a level split any node, which decides if another level is needed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.hashing import h
+from quarry.functions.hashing import h, u
 from quarry.functions.stats import binary_entropy, split_gain
 from quarry.operators.ordering import global_position
 from quarry.session import job_folder
@@ -29,6 +30,8 @@ from quarry.session import job_folder
 GAIN_DECIMALS = 12
 MIN_GAIN = 1e-8
 ROOT = "0"
+# Chance that a Poisson variable of mean 1 is at most 0, 1, 2, ...; hashes go no finer.
+POISSON_SHARES = [sum(1 / math.factorial(i) for i in range(k + 1)) / math.e for k in range(16)]
 
 
 # ------------------------------------------------------------------ small building blocks
@@ -162,13 +165,22 @@ def best_split(per_feature: DataFrame, groups: Sequence[str] = (),
 
 
 def bootstrap_weights(spark: SparkSession, df: DataFrame, row_id: str = "row_id",
-                      trees: int = 10, seed: int = 0) -> DataFrame:
+                      trees: int = 10, seed: int = 0, exact: bool = True) -> DataFrame:
     """``(tree, row_id, weight)``: how often each row is drawn in each tree's sample.
 
-    Rows are indexed 0..n-1 by ascending id (a distributed numbering); tree t draws
+    With ``exact=False`` each row draws its own weight from a Poisson distribution of mean 1,
+    by the hash of seed, tree and row id. That needs neither numbers for the rows nor a
+    shuffle, and a tree's weights sum to n only on average.
+
+    By default, rows are indexed 0..n-1 by ascending id (a distributed numbering); tree t draws
     ``h('seed:t:j') mod n`` for j = 0..n-1. Only rows drawn at least once appear, and each
     tree's weights sum to n.
     """
+    if not exact:
+        every = df.select(F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), F.col(row_id).alias("row_id"))
+        chance = F.array(u(F.lit(seed), F.col("tree"), F.col("row_id")))
+        weight = F.get(F.transform(chance, lambda x: sum((x >= limit).cast("int") for limit in POISSON_SHARES)), F.lit(0))
+        return every.withColumn("weight", weight).where("weight > 0")
     index = global_position(df.select(row_id), [F.asc(row_id)], "_idx").select(
         row_id, (F.col("_idx") - 1).alias("_idx"))
     n = int(index.count())

@@ -10,8 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType, StructType
 
+from quarry.operators.cleaning import type_columns
+from quarry.operators.related import flatten_counted_pages
 from quarry.plans.catalog import LATEST_TITLES_SQL, latest_title_snapshot
-from quarry.plans.common import output_folder
+from quarry.plans.cleaning import PURCHASE_TEXT_COLUMNS
+from quarry.plans.common import output_folder, save_table
+from quarry.sources.result_pages import read_result_pages
 from quarry.sources.tables import read_table
 from quarry.sources.text import (object_text, read_csv, read_nested_records, read_tsv, write_csv,
                                  write_tsv)
@@ -44,6 +48,23 @@ FROM (SELECT *, unnest(CASE WHEN cardinality(growth) > 0 THEN map_entries(growth
       FROM city_growth)
 """
 
+_NUMBER = "[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?"
+
+TYPED_PURCHASES_SQL = f"""
+WITH cells AS ({" UNION ALL ".join(f"SELECT row_id, '{c}' AS column_name, {c} AS v FROM purchases" for c in PURCHASE_TEXT_COLUMNS)}),
+     trimmed AS (SELECT *, nullif(trim(v, E' \\t\\r\\n'), '') AS t FROM cells),
+     types AS (SELECT column_name,
+                      CASE WHEN count(t) = 0 OR bool_or(NOT regexp_full_match(t, '{_NUMBER}')) THEN 'string'
+                           WHEN bool_or(NOT regexp_full_match(t, '[+-]?[0-9]+') OR (t IS NOT NULL AND try_cast(t AS BIGINT) IS NULL)) THEN 'double'
+                           ELSE 'integer' END AS inferred_type
+               FROM trimmed GROUP BY column_name)
+SELECT row_id, column_name, inferred_type,
+       CASE inferred_type WHEN 'integer' THEN try_cast(t AS BIGINT) END AS whole_value,
+       CASE inferred_type WHEN 'double' THEN try_cast(t AS DOUBLE) END AS double_value,
+       CASE inferred_type WHEN 'string' THEN v END AS text_value
+FROM trimmed JOIN types USING (column_name)
+"""
+
 
 def _in_files(df: DataFrame) -> DataFrame:
     """The rows dealt evenly to as many files as the session has shuffle partitions."""
@@ -106,3 +127,32 @@ def import_city_records(spark: SparkSession, base_dir: str, out_dir: str | None
     _in_files(read_table(spark, base_dir, "city_growth")).select(record.alias("value")).write.text(f"{out}/cities")
     cities = read_nested_records(spark, f"{out}/cities", CITY_RECORD, strict=True)
     return cities.select("city_id", "city", "population_2012", F.explode_outer("growth").alias("period", "delta"))
+
+
+def import_inferred_purchases(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The purchase export written as comma-separated files and loaded without a given schema.
+
+    The types are found from the cells of all files together. The typed table is kept as
+    ``purchases`` in the output folder; the result lists its cells, each in the field of its
+    column's type.
+    """
+    out = output_folder(spark, "import_inferred_purchases", out_dir)
+    exported = read_table(spark, base_dir, "purchases")
+    write_csv(_in_files(exported.select(*(F.col(c).cast("string").alias(c) for c in exported.columns))), f"{out}/files", header=True)
+    texts = read_csv(spark, f"{out}/files", header=True)
+    typed, types = type_columns(texts, PURCHASE_TEXT_COLUMNS)
+    typed = save_table(spark, typed.withColumns({c: F.col(c).cast("long") for c in ("row_id", "user_id")}), f"{out}/purchases")
+
+    def cell(column: str) -> Column:
+        fields = {"integer": ("whole_value", "long"), "double": ("double_value", "double"), "string": ("text_value", "string")}
+        return F.struct(F.lit(column).alias("column_name"), F.lit(types[column]).alias("inferred_type"), *(
+            (F.col(column) if types[column] == kind else F.lit(None)).cast(type_name).alias(name)
+            for kind, (name, type_name) in fields.items()))
+
+    return typed.select("row_id", F.inline(F.array(*map(cell, PURCHASE_TEXT_COLUMNS))))
+
+
+def load_result_pages(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
+    """One row per similar title from stored JSON result pages; of repeated fetches the latest counts."""
+    return flatten_counted_pages(read_result_pages(spark, path, quarantine)).select(
+        "source_id", "page", "total_results", "position", "id", "original_title")

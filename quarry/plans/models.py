@@ -266,16 +266,8 @@ def model_comparison_report(spark: SparkSession, base_dir: str, out_dir: str | N
 
 def fold_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out RMSE of least squares (num_5 on num_0..num_4) for each of three hash folds."""
-    samples = _samples(spark, base_dir).select("row_id", *NUMERIC)
-    df = md.assemble(samples.withColumn("fold", (h(F.lit("fold"), F.col("row_id")) % 3).cast("int")),
-                     NUMERIC[:5]).cache()
-    rows = []
-    for f in range(3):
-        train = df.where(F.col("fold") != f)
-        held = df.where(F.col("fold") == f)
-        model = md.least_squares_classifier(train, "num_5")
-        rows.append((f, held.count(), md.rmse(model.transform(held), "num_5")))
-    df.unpersist()
+    fold = (h(F.lit("fold"), F.col("row_id")) % 3).cast("int")
+    rows = md.held_out_errors(_samples(spark, base_dir).withColumn("fold", fold), NUMERIC[:5], "num_5", "fold")
     return spark.createDataFrame(rows, "fold int, rows long, rmse double")
 
 

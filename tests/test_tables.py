@@ -10,6 +10,8 @@ from quarry.operators import cleaning as cl
 from quarry.operators import related as rel
 from quarry.operators import series as se
 from quarry.operators import tallies as tl
+from quarry.operators.ordering import global_position
+from quarry.operators.ranking import rank_within
 from quarry.plans import catalog, cleaning, ranking, series, tallies
 from quarry.session import job_folder
 
@@ -156,3 +158,30 @@ def test_cell_transform_error_policies(spark):
     assert blank == ["24", None, None, "14"]
     with pytest.raises(ValueError):
         cl.cell_transform(df, "v", doubled, "store-error")
+
+
+def test_ranks_of_one_large_group_with_ties(spark):
+    # One group has almost all rows, on twenty scores; another has missing and odd scores.
+    rows = spark.range(30_000).selectExpr("'big' AS g", "id", "double(id * 7919 % 20) AS score")
+    rows = rows.unionByName(spark.sql("SELECT string(null) AS g, id, IF(id = 0, NULL, double(id % 2)) AS score FROM range(5)"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = rank_within(rows, ["g"], "score").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert {(r.score, r["rank"]) for r in ranked if r.g} == {(float(s), 1 + (19 - s) * 1500) for s in range(20)}
+    assert sorted((r.id, r["rank"]) for r in ranked if not r.g) == [(0, None), (1, 1), (2, 3), (3, 1), (4, 3)]
+
+
+def test_positions_in_groups_broadcast_nothing_that_grows(spark):
+    rows = spark.range(3000).selectExpr("IF(id = 0, NULL, id % 1000) AS g", "id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        placed = global_position(rows, [F.desc("id")], group="g")
+        assert "Broadcast" not in placed._jdf.queryExecution().executedPlan().toString()
+        found = {(r.g, r.id): r.position for r in placed.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(found) == 3000 and found[None, 0] == 1
+    assert all(p == 3 - i // 1000 for (g, i), p in found.items() if g is not None)

@@ -78,6 +78,16 @@ def test_bootstrap_laws(spark, small_dir):
         assert drawn + pairs.where(f"tree = {t}").count() == n
 
 
+def test_poisson_weights_have_mean_one_and_repeat(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "row_id")
+    weights = tr.bootstrap_weights(spark, rows, "row_id", 2, 7, exact=False)
+    again = tr.bootstrap_weights(spark, rows.repartition(7), "row_id", 2, 7, exact=False)
+    assert weights.exceptAll(again).count() == again.exceptAll(weights).count() == 0
+    for row in weights.groupBy("tree").agg(F.sum("weight").alias("sum"), F.count("*").alias("drawn")).collect():
+        assert abs(row["sum"] / 20_000 - 1) < 0.03 and abs(row.drawn / 20_000 - (1 - 1 / math.e)) < 0.015
+    assert "Exchange" not in weights._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sample_features_sizes(spark):
     nodes = spark.range(20).selectExpr("cast(id % 5 as int) AS tree", "cast(id AS int) AS node")
     feats = [f"f{i}" for i in range(7)]
@@ -252,6 +262,7 @@ CASES = [
     (plans.best_split, plans.BEST_SPLIT_SQL),
     (plans.majority_label, plans.MAJORITY_LABEL_SQL),
     (plans.bootstrap_weights, plans.BOOTSTRAP_WEIGHTS_SQL),
+    (plans.poisson_bootstrap_weights, plans.POISSON_WEIGHTS_SQL),
     (plans.out_of_bag_pairs, plans.OUT_OF_BAG_PAIRS_SQL),
     (plans.sample_features, plans.SAMPLED_FEATURES_SQL),
 ]
