@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,7 +90,7 @@ def part_of(words: pa.Array, keys: np.ndarray, bounds: list[tuple[bytes, ...]])
     limits = pa.array([w for bound in bounds for w in bound], pa.large_binary())
     coded = pa.concat_arrays([words, limits]).dictionary_encode()
     rank = np.empty(len(coded.dictionary), np.int64)
-    rank[pa.compute.sort_indices(coded.dictionary).to_numpy()] = np.arange(len(rank))
+    rank[pc.sort_indices(coded.dictionary).to_numpy()] = np.arange(len(rank))
     rank = rank[coded.indices.to_numpy()]
     limit = rank[len(words):].reshape(-1, DEPTH)
     # Bounds alike in all words so far have one number; a suffix goes on while it equals some.
@@ -151,7 +152,7 @@ def _deal(bounds: list[tuple[bytes, ...]]):
             for a, b in zip(heads, np.append(heads[1:], len(part))):
                 used, codes = np.unique(keys[:, a:b], return_inverse=True)
                 chosen = words.take(pa.array(used))
-                sizes = pa.compute.binary_length(chosen).to_numpy().astype(np.uint32)
+                sizes = pc.binary_length(chosen).to_numpy().astype(np.uint32)
                 kind = np.uint16 if len(used) <= 1 << 16 else np.uint32
                 row = [int(part[a]), chosen.buffers()[2].to_pybytes()[:int(sizes.sum())], sizes.tobytes(),
                        codes.astype(kind).tobytes(), copies[a:b].astype(np.uint32).tobytes()]
@@ -197,7 +198,7 @@ def _count(bounds: list[tuple[bytes, ...]], least: int):
         for bound in bounds[max(parts[0] - 1, 0):parts[0] + 1]:
             equal = np.arange(keys.shape[1])
             for depth, word in enumerate(bound):
-                number = pa.compute.index(words, pa.scalar(word, pa.large_binary())).as_py()
+                number = pc.index(words, pa.scalar(word, pa.large_binary())).as_py()
                 equal = equal[keys[depth, equal] == number]
                 if not len(equal) or (depth and not word):
                     break

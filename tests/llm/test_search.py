@@ -39,6 +39,25 @@ def test_recall_on_clustered_vectors():
     assert hits / 2000 >= 0.9
 
 
+def test_shards_find_what_all_rows_hold(spark):
+    # Tight clusters of different lengths, random directions, a second size and repeated rows.
+    pick = np.random.default_rng(3)
+    centres = pick.normal(size=(12, 16)) * pick.uniform(0.5, 3, (12, 1))
+    vectors = np.concatenate([centres[pick.integers(0, 12, 2400)] + 0.05 * pick.normal(size=(2400, 16)), pick.normal(size=(600, 16))])
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(3000 + i, [1.0, float(i)]) for i in range(40)]
+    table = spark.createDataFrame(rows + rows[:30], "vec_id long, embedding array<double>").repartition(5)
+    found = nearest_neighbours(table, table.filter("vec_id % 20 = 0"), k=5, shard_size=200).collect()
+    hits = 0
+    for query in range(0, 3000, 20):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        mine = sorted((r["rank"], r["vec_id"]) for r in found if r["query_id"] == query)
+        assert [rank for rank, _ in mine] == [1, 2, 3, 4, 5]
+        hits += len(set(np.argsort(-scores)[:5].tolist()) & {vec_id for _, vec_id in mine})
+    assert hits / 750 >= 0.95
+    assert {r["vec_id"] for r in found if r["query_id"] == 3020} == {3035, 3036, 3037, 3038, 3039}
+
+
 def test_archives_give_back_every_page(spark):
     long_text = "é" * 600
     pages = [(1, "https://www.B.example.com:80/x?q=1#top", long_text), (2, "http://a.example.com", long_text),
