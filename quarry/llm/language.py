@@ -23,21 +23,18 @@ SWITCH = 12.0
 TRAINING_DOCS = 2_000
 UNKNOWN = "und"
 
-# Scripts by the first byte of a letter's UTF-8 form; 0 is Latin, signs and digits.
-SCRIPTS = np.zeros(256, np.int64)
-for _script, (_first, _last) in enumerate([
-        (0xCD, 0xCF),  # Greek
-        (0xD0, 0xD3),  # Cyrillic
-        (0xD4, 0xD6),  # Armenian
-        (0xD7, 0xD7),  # Hebrew
-        (0xD8, 0xDD),  # Arabic and Syriac
-        (0xE0, 0xE0),  # scripts of India and South-East Asia
-        (0xE3, 0xE3),  # Japanese syllables
-        (0xE4, 0xE9),  # Han
-        (0xEA, 0xED),  # Hangul
-], 1):
-    SCRIPTS[_first:_last + 1] = _script
-SCRIPT_COUNT = int(SCRIPTS.max()) + 1
+# First code point of each stretch of characters and its script; 0 is Latin, signs and digits.
+SCRIPT_STARTS = [
+    (0x000, 0), (0x370, 1), (0x400, 2), (0x530, 3), (0x590, 4), (0x600, 5), (0x700, 6),  # Greek to Syriac
+    (0x750, 5), (0x780, 7), (0x7C0, 0), (0x8A0, 5),  # Arabic, Thaana
+    (0x900, 8), (0x980, 9), (0xA00, 10), (0xA80, 11), (0xB00, 12), (0xB80, 13), (0xC00, 14),  # Devanagari to Telugu
+    (0xC80, 15), (0xD00, 16), (0xD80, 17), (0xE00, 18), (0xE80, 19), (0xF00, 20), (0x1000, 21),  # Kannada to Burmese
+    (0x10A0, 22), (0x1100, 23), (0x1200, 24), (0x13A0, 0), (0x1780, 25), (0x1800, 0),  # Georgian, Hangul, Ethiopic, Khmer
+    (0x1C90, 22), (0x1CC0, 0), (0x1F00, 1), (0x2000, 0), (0x2D00, 22), (0x2D30, 0),  # Georgian capitals, old Greek
+    (0x3040, 26), (0x3100, 0), (0x3130, 23), (0x3190, 0), (0x3400, 27), (0xA000, 0),  # Japanese syllables, Hangul, Han
+    (0xAC00, 23), (0xD7B0, 0), (0xF900, 27), (0xFB00, 0),
+]
+SCRIPT_COUNT = max(script for _, script in SCRIPT_STARTS) + 1
 
 # Lower case for A-Z, and a plain space for all ASCII white space.
 FOLDED = np.arange(256, dtype=np.uint8)
@@ -47,6 +44,29 @@ LETTERS = np.zeros(256, bool)
 LETTERS[97:123] = LETTERS[0xC3:0xF5] = True
 
 
+def letter_marks(data: np.ndarray) -> np.ndarray:
+    """Marks of the first bytes of letters in folded UTF-8, and of some signs beyond ASCII."""
+    marks = LETTERS[data]
+    # Of the characters that begin with 0xC2, only these three are letters: ª µ º.
+    at = np.flatnonzero(data[:-1] == 0xC2)
+    marks[at[np.isin(data[at + 1], (0xAA, 0xB5, 0xBA))]] = True
+    return marks
+
+
+def scripts_of(data: np.ndarray) -> np.ndarray:
+    """The script of each character at its first byte; 0 at all other bytes."""
+    scripts = np.zeros(len(data), np.int64)
+    firsts, numbers = (np.array(column) for column in zip(*SCRIPT_STARTS))
+    wide = np.append(data, np.zeros(2, np.uint8)).astype(np.int64)
+    for low, high, size in ((0xCD, 0xE0, 2), (0xE0, 0xF0, 3)):
+        at = np.flatnonzero((data >= low) & (data < high))
+        code = (wide[at] & (0x1F if size == 2 else 0x0F)) << 6 | wide[at + 1] & 0x3F
+        if size == 3:
+            code = code << 6 | wide[at + 2] & 0x3F
+        scripts[at] = numbers[np.searchsorted(firsts, code, "right") - 1]
+    return scripts
+
+
 def gram_buckets(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n-gram size, places in ``data`` and buckets of the n-grams within one word."""
     word_end = np.repeat(np.append(starts[1:], len(data)), np.diff(np.append(starts, len(data))))
@@ -89,7 +109,7 @@ def train(examples: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
                     starts = np.flatnonzero(spaced_cuts(text, np.array([0, len(text)])))
                     for _, buckets in gram_buckets(text, starts):
                         counts[:BUCKETS] += np.bincount(buckets, minlength=BUCKETS)
-                    counts[BUCKETS:] += np.bincount(SCRIPTS[text[LETTERS[text]]], minlength=SCRIPT_COUNT)
+                    counts[BUCKETS:] += np.bincount(scripts_of(text)[letter_marks(text)], minlength=SCRIPT_COUNT)
         for lang, counts in totals.items():
             used = np.flatnonzero(counts)
             yield pa.RecordBatch.from_pydict(
@@ -213,7 +233,7 @@ def word_scores(data: np.ndarray, ends: np.ndarray, grams: np.ndarray,
     for at, buckets in gram_buckets(data, starts):
         for language in range(grams.shape[1]):
             scores[:, language] += np.bincount(word[at], grams[buckets, language], len(starts))
-    letters = np.bincount(word, LETTERS[data], len(starts))
+    letters = np.bincount(word, letter_marks(data), len(starts))
     scores[letters == 0] = 0
-    scripts = np.maximum.reduceat(SCRIPTS[data], starts)
+    scripts = np.maximum.reduceat(scripts_of(data), starts)
     return scores - 30 * ~written[scripts], letters

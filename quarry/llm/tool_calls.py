@@ -8,6 +8,7 @@ rounds grow with the logarithm of the longest chain and no conversation has to f
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "object": dict,
          "array": list, "null": type(None)}
-RECORDS = ("conv_id long, depth int, turn long, call_id string, tool string, after_id string, "
+RECORDS = ("conv_id long, depth int, turn long, place long, call_id string, tool string, after_id string, "
            "status string, record string")
 
 
@@ -27,33 +28,73 @@ def of_type(value, kind: str) -> bool:
     return isinstance(value, TYPES[kind]) or kind == "integer" and isinstance(value, float) and value.is_integer()
 
 
-def fault(value, schema: dict, path: str = "arguments") -> str | None:
-    """What is wrong with a value under a JSON schema (type, enum, properties, required,
-    additionalProperties and items), or None."""
+LIMITS = {
+    "minimum": lambda value, limit: value >= limit, "maximum": lambda value, limit: value <= limit,
+    "exclusiveMinimum": lambda value, limit: value > limit, "exclusiveMaximum": lambda value, limit: value < limit,
+    "minLength": lambda value, limit: len(value) >= limit, "maxLength": lambda value, limit: len(value) <= limit,
+    "pattern": lambda value, limit: re.search(limit, value) is not None,
+    "minItems": lambda value, limit: len(value) >= limit, "maxItems": lambda value, limit: len(value) <= limit,
+}
+LIMITED = {"minLength": str, "maxLength": str, "pattern": str, "minItems": list, "maxItems": list}
+CHECKED = {"type", "enum", "const", "properties", "required", "additionalProperties", "items", *LIMITS}
+NOTES = {"title", "description", "default", "examples", "$schema", "$id", "$comment", "format", "deprecated"}
+
+
+def check_schema(schema: dict | bool, path: str = "schema") -> None:
+    """Refuse a schema with keywords that ``fault`` would not check."""
+    if isinstance(schema, bool):
+        return
+    if unknown := sorted(set(schema) - CHECKED - NOTES):
+        raise ValueError(f"{path} has the unsupported keyword {unknown[0]}")
+    for name, part in schema.get("properties", {}).items():
+        check_schema(part, f"{path}.{name}")
+    for keyword in ("additionalProperties", "items"):
+        check_schema(schema.get(keyword, True), f"{path}.{keyword}")
+
+
+def fault(value, schema: dict | bool, path: str = "arguments") -> str | None:
+    """What is wrong with a value under a JSON schema, or None. ``CHECKED`` lists the keywords."""
+    if isinstance(schema, bool):
+        return None if schema else f"{path} is not allowed"
     kinds = schema.get("type", [])
     kinds = [kinds] if isinstance(kinds, str) else kinds
     if kinds and not any(of_type(value, kind) for kind in kinds):
         return f"{path} is not of type {' or '.join(kinds)}"
-    if "enum" in schema and value not in schema["enum"]:
+    # Compared as text, since Python takes true for 1.
+    if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
         return f"{path} is not an allowed value"
+    if "const" in schema and canonical(value) != canonical(schema["const"]):
+        return f"{path} is not the required value"
+    for keyword, holds in LIMITS.items():
+        limited = isinstance(value, LIMITED.get(keyword, (int, float))) and not isinstance(value, bool)
+        if keyword in schema and limited and not holds(value, schema[keyword]):
+            return f"{path} breaks {keyword} {schema[keyword]}"
     if isinstance(value, dict):
-        properties = schema.get("properties", {})
+        properties, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         if missing := [n for n in schema.get("required", []) if n not in value]:
             return f"{path} lacks {missing[0]}"
         for name, item in value.items():
-            if name not in properties:
-                if schema.get("additionalProperties", True) is False:
-                    return f"{path} has unknown {name}"
-            elif problem := fault(item, properties[name], f"{path}.{name}"):
+            if name not in properties and others is False:
+                return f"{path} has unknown {name}"
+            if problem := fault(item, properties.get(name, others), f"{path}.{name}"):
                 return problem
     if isinstance(value, list) and "items" in schema:
         return next((p for i, x in enumerate(value) if (p := fault(x, schema["items"], f"{path}[{i}]"))), None)
     return None
 
 
+def _plain_numbers(value):
+    """The value with whole numbers as integers, so that 1 and 1.0 are written alike."""
+    if isinstance(value, float) and value.is_integer():
+        return int(value)
+    if isinstance(value, dict):
+        return {name: _plain_numbers(item) for name, item in value.items()}
+    return [_plain_numbers(item) for item in value] if isinstance(value, list) else value
+
+
 def canonical(value) -> str:
     """JSON with sorted keys, no spaces and unescaped text; equal values give equal strings."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return json.dumps(_plain_numbers(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
 def _refuse_constant(name: str):
@@ -61,13 +102,18 @@ def _refuse_constant(name: str):
 
 
 def call_depths(calls: DataFrame, folder: str) -> DataFrame:
-    """conv_id, call_id and depth: calls before it in its chain, -1 for chains in a circle."""
+    """conv_id, call_id, depth and place of each call.
+
+    Depth counts the calls before it in its chain, -1 for chains in a circle; place is the
+    last turn of the call and those before it.
+    """
     spark = calls.sparkSession
-    schema = "conv_id long, call_id string, above string, depth int"
+    turn = calls.schema["turn"].dataType.simpleString()
+    schema = f"conv_id long, call_id string, above string, depth int, place {turn}"
     known = calls.select("conv_id", F.col("call_id").alias("after_id"), F.lit(1).alias("step"))
     state = calls.join(known, ["conv_id", "after_id"], "left").select(
         "conv_id", "call_id", F.when(F.col("step") == 1, F.col("after_id")).alias("above"),
-        F.coalesce("step", F.lit(0)).alias("depth"))
+        F.coalesce("step", F.lit(0)).alias("depth"), F.col("turn").alias("place"))
     rounds, most = 0, None
     while True:
         path = f"{folder}/depths-{rounds}"
@@ -77,18 +123,21 @@ def call_depths(calls: DataFrame, folder: str) -> DataFrame:
         most = most or total.bit_length() + 1
         if not open_calls or rounds > most:
             return state.select("conv_id", "call_id", F.when(
-                F.col("above").isNull(), F.col("depth")).otherwise(-1).alias("depth"))
+                F.col("above").isNull(), F.col("depth")).otherwise(-1).alias("depth"), "place")
         rounds += 1
         higher = state.select("conv_id", F.col("call_id").alias("above"), F.col("above").alias("next"),
-                              F.col("depth").alias("more"))
+                              F.col("depth").alias("more"), F.col("place").alias("later"))
         # Depths of circles double without end, so they stop at a bound that no chain reaches.
         state = state.join(higher, ["conv_id", "above"], "left").select(
             "conv_id", "call_id", F.col("next").alias("above"),
-            F.least(F.col("depth").cast("long") + F.coalesce("more", F.lit(0)), F.lit(2**30)).cast("int").alias("depth"))
+            F.least(F.col("depth").cast("long") + F.coalesce("more", F.lit(0)), F.lit(2**30)).cast("int").alias("depth"),
+            F.greatest("place", "later").alias("place"))
 
 
 def link_tool_calls(messages: DataFrame, schemas: dict[str, dict], folder: str) -> DataFrame:
-    """One record per tool call or other message, sorted so that a call follows what it uses.
+    """One record per tool call or other message, in the order of turns.
+
+    Only a call that uses one of a later turn moves: it stands right after that turn.
 
     ``messages`` has conv_id, turn, role (``call``, ``result`` or that of a plain message),
     call_id, tool, arguments (JSON text), after_id and content. Status is ``ok``,
@@ -98,6 +147,8 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict], folder: str)
     or none, gives a record of its role and content with status ``message``. ``record`` is
     canonical JSON.
     """
+    for name, schema in schemas.items():
+        check_schema(schema, name)
     rows = messages.filter(F.col("conv_id").isNotNull() & F.col("call_id").isNotNull())
 
     def first(role: str, *columns: str) -> DataFrame:
@@ -114,7 +165,7 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict], folder: str)
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [field.split()[0] for field in RECORDS.split(", ")]
-        kinds = [pa.int64(), pa.int32(), pa.int64(), *[pa.string()] * 5]
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), *[pa.string()] * 5]
         for batch in batches:
             out = []
             for row in batch.to_pylist():
@@ -144,11 +195,14 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict], folder: str)
 
     ordered = linked.select(
         "conv_id", F.coalesce("depth", F.lit(0)).alias("depth"), F.coalesce("turn", "result_turn").alias("turn"),
-        "call_id", "tool", "after_id", "arguments", "content", F.coalesce("called", F.lit(False)).alias("called"),
+        F.when(F.col("depth") < 0, F.col("turn")).otherwise(F.coalesce("place", "result_turn")).alias("place"), "call_id", "tool", "after_id", "arguments", "content", F.coalesce("called", F.lit(False)).alias("called"),
         F.coalesce("answered", F.lit(False)).alias("answered"), F.lit(False).alias("plain"),
         F.lit(None).cast("string").alias("role"))
     plain = messages.filter(~F.coalesce(F.col("role").isin("call", "result"), F.lit(False))).select(
-        F.col("conv_id").cast("long").alias("conv_id"), F.lit(0).alias("depth"), "turn", "call_id",
+        F.col("conv_id").cast("long").alias("conv_id"), F.lit(0).alias("depth"), "turn", F.col("turn").alias("place"), "call_id",
         *(F.lit(None).cast("string").alias(c) for c in ("tool", "after_id", "arguments")), "content",
         F.lit(False).alias("called"), F.lit(False).alias("answered"), F.lit(True).alias("plain"), "role")
-    return ordered.union(plain).mapInArrow(check, RECORDS).orderBy("conv_id", "depth", "turn", "call_id")
+    # Stored before they are sorted, as sorting would read them twice.
+    ordered.union(plain).mapInArrow(check, RECORDS).write.parquet(f"{folder}/records")
+    records = messages.sparkSession.read.schema(RECORDS).parquet(f"{folder}/records")
+    return records.orderBy("conv_id", "place", "depth", "turn", "call_id").drop("place")

@@ -115,3 +115,15 @@ def test_pipeline_cuts_repeats_between_whole_characters(spark, small_dir):
     rows = {r["doc_id"]: r for r in pipeline.no_repeated_passages(spark, docs, small_dir).collect()}
     assert {i: r["text"] for i, r in rows.items()} == {1: texts[1], 2: "one \ufffd end", 3: "two è!"}
     assert all(r["n_chars"] == len(r["text"]) and r["lang"] == "en" for r in rows.values())
+
+
+def test_pipeline_keeps_one_whole_copy_of_a_repeated_row(spark, small_dir):
+    import corpus_pipeline as pipeline
+
+    text = " ".join(f"word{i}" for i in range(80))
+    rows = [(1, text, "en", "s", len(text)), (1, text, "en", "s", len(text)), (2, "quite another text", "en", "s", 18)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    stored = job_folder(spark, "test-pipeline")
+    pipeline.one_of_each_group(spark, docs, small_dir).write.parquet(stored)
+    left = pipeline.no_repeated_passages(spark, spark.read.parquet(stored), small_dir).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in left) == [(1, text), (2, "quite another text")]

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import json
 import math
+import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm.language import best_path, identify_languages
 from quarry.llm.quality import RULES, binomial_at_most, choose_cutoffs, judge_documents
-from quarry.llm.tool_calls import canonical, fault, link_tool_calls
+from quarry.llm.tool_calls import canonical, check_schema, fault, link_tool_calls
 from quarry.session import job_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -118,8 +120,8 @@ def test_tool_calls_are_linked_and_checked(spark):
                                            "arguments string, after_id string, content string")
     found = link_tool_calls(messages, schema, job_folder(spark, "test-calls")).collect()
     assert [(r["conv_id"], r["call_id"], r["depth"], r["status"]) for r in found] == [
-        (1, "a", 0, "arguments.n is not of type integer"), (1, "lost", 0, "no call"), (1, "b", 1, "no result"),
-        (1, "c", 2, "ok"), (2, "a", -1, "circle"), (2, "d", 0, "unknown tool")]
+        (1, "a", 0, "arguments.n is not of type integer"), (1, "b", 1, "no result"), (1, "c", 2, "ok"),
+        (1, "lost", 0, "no call"), (2, "a", -1, "circle"), (2, "d", 0, "unknown tool")]
     record = next(r["record"] for r in found if r["call_id"] == "c")
     assert record == canonical(json.loads(record)) and '"arguments":{"n":2,"q":"é"}' in record
     assert link_tool_calls(messages.limit(0), schema, job_folder(spark, "test-calls")).count() == 0
@@ -153,3 +155,56 @@ def test_arguments_that_cannot_be_written_are_reported(spark):
     assert [r["status"] for r in found] == ["arguments are not JSON"] * len(bad)
     assert fault(None, {"type": ["string", "null"]}) is None and fault(2.0, {"type": "integer"}) is None
     assert fault(True, {"type": ["integer", "string"]}) == "arguments is not of type integer or string"
+
+
+def test_schema_keywords_and_number_forms():
+    assert canonical({"b": 1.0, "a": [-0.0, 1e20]}) == canonical({"a": [0, 10**20], "b": 1}) != canonical({"a": [0, 10**20], "b": True})
+    assert fault(True, {"enum": [1]}) and fault(1.0, {"enum": [1]}) is None and fault("1", {"const": 1})
+    assert fault({"x": 5}, {"additionalProperties": {"maximum": 4}}) == "arguments.x breaks maximum 4"
+    assert fault("abc", {"maxLength": 3, "pattern": "^a", "minimum": 9}) is None and fault([], {"minItems": 1})
+    with pytest.raises(ValueError, match="unsupported keyword oneOf"):
+        check_schema({"properties": {"a": {"items": {"oneOf": []}}}})
+
+
+def test_links_and_order_equal_a_plain_linker(spark):
+    # Random chat turns made up for the test; some calls use later calls, unknown ones or each other.
+    pick = random.Random(8)
+    rows = []
+    for conversation in range(25):
+        for turn in range(pick.randrange(14)):
+            role = pick.choice(["call", "call", "call", "result", "user"])
+            name = pick.choice("abcdefgh")
+            rows.append((conversation, turn, role, name if role != "user" else f"u{turn}", "t" if role == "call" else None,
+                         None, pick.choice([None, *"abcdefgh"]) if role == "call" else None, f"text {turn}"))
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, call_id string, tool string, "
+                                           "arguments string, after_id string, content string").repartition(3)
+    expected = []
+    for conversation in range(25):
+        mine = [r for r in rows if r[0] == conversation]
+        calls, results = {}, {}
+        for r in mine:
+            if r[2] != "user":
+                (calls if r[2] == "call" else results).setdefault(r[3], r)
+        found = [(r[1], 0, r[1], r[3], "message") for r in mine if r[2] == "user"]
+        found += [(r[1], 0, r[1], name, "no call") for name, r in results.items() if name not in calls]
+        for name, call in calls.items():
+            chain = [call]
+            while chain[-1][6] in calls and len(chain) <= len(calls):
+                chain.append(calls[chain[-1][6]])
+            if len(chain) > len(calls):
+                found.append((call[1], -1, call[1], name, "circle"))
+            else:
+                found.append((max(r[1] for r in chain), len(chain) - 1, call[1], name, "ok" if name in results else "no result"))
+        expected += [(conversation, depth, turn, name, status) for _, depth, turn, name, status in sorted(found)]
+    records = link_tool_calls(messages, {"t": {}}, job_folder(spark, "test-calls")).collect()
+    assert [(r["conv_id"], r["depth"], r["turn"], r["call_id"], r["status"]) for r in records] == expected
+
+
+def test_scripts_and_single_letters(spark):
+    words = {"en": "the house ", "ka": "\u10d4\u10e0\u10d7\u10d8 ", "th": "\u0e1a\u0e49\u0e32\u0e19 ", "hi": "\u0928\u092e\u0938 "}
+    examples = spark.createDataFrame([(lang, text * 40) for lang, text in words.items()], "lang string, text string")
+    # Other words in the same scripts: no n-gram was learned, only the script tells.
+    texts = ["\u10e1\u10d0\u10e5", "\u0e04\u0e19", "\u0917\u0930", "\u00b5", "\u00aa \u00ba", "\u00a7 \u00d7"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r["lang_pred"] for r in identify_languages(docs, examples).orderBy("doc_id").collect()]
+    assert found[:3] == ["ka", "th", "hi"] and found[3] == found[4] == "en" and found[5] == "und"
