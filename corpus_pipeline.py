@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, base_dir), where docs has the columns of the documents table,
 and returns a DataFrame, which is written before the next stage reads it. All but the last
-return documents again. Run it with ``run(spark, base_dir)``.
+return documents again. Documents without an id are dropped at the start, as no later result
+could refer to them; of documents with the same id one goes past the near-duplicate stage. Run it with ``run(spark, base_dir)``.
 """
 
 from __future__ import annotations
@@ -34,10 +35,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
+    """Keep the document with the smallest id of every group of near-duplicates.
+
+    Repeated rows have the same id, so one of them is chosen; else the next stage would find
+    their texts in each other and cut both.
+    """
     groups = near_duplicates(docs, job_folder(spark, "near-duplicates"))
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(
-        docs.columns)
+    first = docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return first.select(docs.columns).dropDuplicates(["doc_id"])
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
