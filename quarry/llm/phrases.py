@@ -32,8 +32,8 @@ PART_BYTES = 8 << 20
 SLICE = 4 << 20
 # Above this many parts (500 GB of text) parts grow instead, so that bounds stay small.
 MOST_PARTS = 1 << 16
+# The bounds come from about one suffix in 64 of so much text, some 80,000.
 SAMPLED_BYTES = 32 << 20
-SAMPLED_PER_PART = 8
 SUFFIXES = "part int, words binary, sizes binary, codes binary, copies binary"
 COUNTS = "lang string, phrase string, n_words int, count long"
 
@@ -242,8 +242,7 @@ def count_phrases(docs: DataFrame, folder: str, least: int = 30, part_bytes: int
     bounds = []
     if parts > 1:
         some = texts.sample(min(1.0, SAMPLED_BYTES / total), 7).mapInArrow(_sample, "suffix array<binary>")
-        drawn = sorted(tuple(map(bytes, r[0])) for r in some.orderBy(F.xxhash64(F.to_json("suffix"))).limit(
-            SAMPLED_PER_PART * parts).collect())
+        drawn = sorted(tuple(map(bytes, r[0])) for r in some.collect())
         bounds = sorted({drawn[len(drawn) * i // parts] for i in range(1, parts)}) if drawn else []
     dealt = texts.mapInArrow(_deal(bounds), SUFFIXES).repartitionById(len(bounds) + 1, "part")
     counts = dealt.mapInArrow(_count(bounds, least), COUNTS).groupBy("lang", "phrase", "n_words").agg(
