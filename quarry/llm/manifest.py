@@ -117,8 +117,8 @@ def _prove(tiers: list[DataFrame], above: DataFrame) -> DataFrame:
 def prove_rows(leaves: DataFrame, folder: str, order: str, group: str) -> DataFrame:
     """Add subroot, root and siblings to ``leaves``, whose column ``leaf`` holds row digests.
 
-    Within a ``group`` (null is one, the first) rows stand by the column ``order``, nulls first, equal ones by digest; groups
-    stand by the bytes of their text. A group of one row has its leaf as subroot. Repeated
+    Within a ``group`` (null is one, the first) rows stand by the column ``order``, nulls
+    first, equal ones by digest; groups stand by the bytes of their text. A group of one row has its leaf as subroot. Repeated
     rows are leaves of their own. No rows give an empty result. ``siblings`` lists, from the
     leaf up, the digests to the left and right in its run. ``folder`` is a new shared folder.
     """
