@@ -14,7 +14,7 @@ from quarry.llm.neighbours import nearest_neighbours
 from quarry.llm.packing import pack_documents
 from quarry.llm.phrases import mine_collocations
 from quarry.llm.quality import judge_documents
-from quarry.llm.repeated_spans import remove_repeats
+from quarry.llm.repeat_index import RepeatIndex
 from quarry.llm.simhash import near_duplicates
 from quarry.llm.token_files import read_token_files, write_token_files
 from quarry.session import job_folder
@@ -63,7 +63,9 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What remains of every document without the 200-byte passages found elsewhere."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
-    return remove_repeats(docs, job_folder(spark, "repeats")).drop("kept")
+    index = RepeatIndex(spark, job_folder(spark, "repeats"))
+    index.add(docs)
+    return index.remove_repeats(docs).drop("kept")
 
 
 def token_file_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.text_columns import binary_array, repeat_ranges, text_slices, utf8_column
@@ -34,6 +34,8 @@ SIDE = (LENGTH - GRAM) // 2
 SLICE = 2 << 20
 PLACE = np.uint64((1 << 24) - 1)
 RUNS = "anchor long, content long, copies int, doc_id long, first int, last int, before int, after int"
+MATCHES = "anchor long, wide boolean, doc_id long, first int, last int, border int"
+SPANS = "doc_id long, first int, last int"
 MERGED_AT_MOST = 1 << 21
 HASHED_AT_ONCE = 1 << 24
 GROUP_RUNS = 50_000
@@ -316,22 +318,26 @@ def _recurring_stretches(texts: DataFrame, folder: str) -> DataFrame:
     return found.select("doc_id", "first", F.col("first").alias("last"))
 
 
-def repeated_spans(docs: DataFrame, folder: str) -> DataFrame:
-    """Where texts of ``docs`` (doc_id, text) repeat: doc_id and spans (first, last), lists of
-    starts of stretches of ``LENGTH`` bytes that also start somewhere else."""
-    spark = docs.sparkSession
+def index_batch(docs: DataFrame, folder: str) -> DataFrame:
+    """Write the sorted runs of ``docs`` (doc_id, text) to ``folder``; returns those that stay in the index."""
     _index_runs(docs).write.parquet(f"{folder}/runs")
-    runs = spark.read.schema(RUNS).parquet(f"{folder}/runs")
-    indexed = runs.filter(F.col("anchor").isNotNull())
-    indexed.groupBy("anchor").count().filter(F.col("count") > GROUP_RUNS).select(
+    return docs.sparkSession.read.schema(RUNS).parquet(f"{folder}/runs").filter(F.col("anchor").isNotNull())
+
+
+def scan_batch(runs: DataFrame, texts: DataFrame, folder: str) -> None:
+    """Compare all ``runs`` of equal anchors and write what recurs to ``folder``.
+
+    ``texts`` (doc_id, text) has the documents of the runs and may have others.
+    """
+    spark = runs.sparkSession
+    runs.groupBy("anchor").count().filter(F.col("count") > GROUP_RUNS).select(
         "anchor", F.lit(True).alias("wide")).write.parquet(f"{folder}/wide")
     wide = spark.read.schema("anchor long, wide boolean").parquet(f"{folder}/wide")
-    found = "anchor long, wide boolean, doc_id long, first int, last int, border int"
-    (indexed.join(F.broadcast(wide), "anchor", "left").withColumn("wide", F.col("wide").isNotNull())
+    (runs.join(F.broadcast(wide), "anchor", "left").withColumn("wide", F.col("wide").isNotNull())
      .repartition("anchor", F.when(F.col("wide"), F.col("content"))).sortWithinPartitions("anchor", "content")
-     .mapInArrow(_scan_runs, found).write.parquet(f"{folder}/matches"))
-    matches = spark.read.schema(found).parquet(f"{folder}/matches")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+     .mapInArrow(_scan_runs, MATCHES).write.parquet(f"{folder}/matches"))
+    matches = spark.read.schema(MATCHES).parquet(f"{folder}/matches")
+    texts = texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def with_borders(chosen: Column) -> DataFrame:
         borders = matches.filter((F.col("border") > 0) & chosen).groupBy("doc_id").agg(
@@ -341,15 +347,31 @@ def repeated_spans(docs: DataFrame, folder: str) -> DataFrame:
     at_border = (with_borders(~F.col("wide"))
                  .mapInArrow(_surroundings, "anchor long, doc_id long, first int, open boolean, context binary")
                  .repartition("anchor").sortWithinPartitions("anchor")
-                 .mapInArrow(_compare_surroundings, "doc_id long, first int, last int"))
+                 .mapInArrow(_compare_surroundings, SPANS))
     if not wide.isEmpty():
         at_border = at_border.union(_recurring_stretches(with_borders(F.col("wide")), folder))
-    settled = runs.filter(F.col("anchor").isNull()).select("doc_id", "first", "last")
-    whole = matches.filter(F.col("border") == 0).select("doc_id", "first", "last")
-    return settled.union(whole).union(at_border).groupBy("doc_id").agg(
+    at_border.write.parquet(f"{folder}/borders")
+
+
+def found_spans(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """What the batches in ``folders`` found: doc_id and spans (first, last), lists of starts
+    of stretches of ``LENGTH`` bytes that also start somewhere else."""
+
+    def stored(schema: str, name: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(*(f"{folder}/{name}" for folder in folders))
+
+    settled = stored(RUNS, "runs").filter(F.col("anchor").isNull()).select("doc_id", "first", "last")
+    whole = stored(MATCHES, "matches").filter(F.col("border") == 0).select("doc_id", "first", "last")
+    return settled.union(whole).union(stored(SPANS, "borders")).groupBy("doc_id").agg(
         F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
+def repeated_spans(docs: DataFrame, folder: str) -> DataFrame:
+    """Where texts of ``docs`` (doc_id, text) repeat, as ``found_spans`` returns it."""
+    scan_batch(index_batch(docs, folder), docs, folder)
+    return found_spans(docs.sparkSession, [folder])
+
+
 def covered_bytes(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bounds of the maximal runs of bytes covered by stretches that start in the spans."""
     order = np.argsort(first, kind="stable")
@@ -358,20 +380,18 @@ def covered_bytes(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.n
     return begin[heads], end[np.append(heads[1:], len(begin)) - 1] if len(begin) else end
 
 
-def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
-    """Take all bytes out of ``docs`` that lie in a passage of ``LENGTH`` bytes found elsewhere.
+def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Take the bytes of the stretches that start in ``spans`` (doc_id, spans) out of ``docs``.
 
-    Every occurrence goes, the first one too; passages never cross documents and may
-    overlap. Ids must be unique; rows without an id stay whole. A null text is empty.
-    ``folder`` is a new shared folder. Returns all columns of ``docs`` but text, and
-    kept (the remaining text, without characters that a cut splits), n_bytes, n_removed,
-    n_spans (maximal removed runs) and kept_sha256 (of all remaining bytes), which replace
-    columns of the same names.
+    Ids must be unique; rows without an id stay whole. A null text is empty. Returns all
+    columns of ``docs`` but text, and kept (the remaining text, without characters that a
+    cut splits), n_bytes, n_removed, n_spans (maximal removed runs) and kept_sha256 (of all
+    remaining bytes), which replace columns of the same names.
     """
     made = {"kept": "string", "n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept_sha256": "string"}
     others = [c for c in docs.columns if c not in ("text", "spans", "span_doc_id", *made)]
     docs = docs.select("text", *others)
-    spans = repeated_spans(docs, folder).select(F.col("doc_id").alias("span_doc_id"), "spans")
+    spans = spans.select(F.col("doc_id").alias("span_doc_id"), "spans")
     joined = docs.join(spans, docs["doc_id"].cast("long") == spans["span_doc_id"], "left").select(
         "text", "spans", *others)
 
@@ -405,3 +425,13 @@ def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
     for name, kind in made.items():
         schema = schema.add(name, kind)
     return joined.mapInArrow(cut, schema)
+
+
+def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
+    """Take all bytes out of ``docs`` that lie in a passage of ``LENGTH`` bytes found elsewhere.
+
+    Every occurrence goes, the first one too; passages never cross documents and may
+    overlap. ``folder`` is a new shared folder. Returns what ``cut_spans`` does. To compare
+    new documents with earlier ones without reading those again, use ``RepeatIndex``.
+    """
+    return cut_spans(docs, repeated_spans(docs, folder))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import repeated_spans
 from quarry.llm.components import connected_components
+from quarry.llm.repeat_index import RepeatIndex
 from quarry.llm.repeated_spans import LENGTH, remove_repeats
 from quarry.llm.simhash import _pairs_by_midpoint, near_duplicates
 from quarry.session import job_folder
@@ -131,6 +132,44 @@ def test_runs_of_a_common_passage_are_dealt_to_many_tasks(spark, monkeypatch):
     assert largest["n"] > 6 and largest["tasks"] > 1
 
 
+def check_batches(spark, texts: dict[int, str | None], parts: int) -> list[dict]:
+    """Add the texts in ``parts`` batches and compare with brute force over those so far."""
+    folder = job_folder(spark, "test-index")
+    for part in range(parts):
+        so_far = {i: t for i, t in texts.items() if i % parts <= part}
+        corpus = spark.createDataFrame(list(so_far.items()), "doc_id long, text string").repartition(3)
+        RepeatIndex(spark, folder).add(corpus.filter(F.col("doc_id") % parts == part), corpus)
+        found = RepeatIndex(spark, folder).remove_repeats(corpus).collect()
+        assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"])
+                for r in found} == brute_removal(so_far)
+    return RepeatIndex(spark, folder).levels()
+
+
+def test_batches_find_what_one_run_finds(spark):
+    passage = words(80, 70)
+    shared = [words(300 + i, 60) + passage[i:] + words(400 + i // 3, 60) for i in range(20)]
+    texts = dict(enumerate([*removal_cases().values(), *shared, shared[0]]))
+    levels = check_batches(spark, texts, 5)
+    sizes = [level["runs"] for level in levels]
+    assert len(levels) < 5 and all(a > 2 * b for a, b in zip(sizes, sizes[1:]))
+
+
+def test_batches_compare_a_common_passage_stretch_by_stretch(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "GROUP_RUNS", 6)
+    passage = words(90, 60)
+    check_batches(spark, {i: words(500 + i, 45) + passage + words(600 + i // 2, 45) for i in range(24)}, 2)
+
+
+def test_an_empty_batch_changes_nothing(spark):
+    index = RepeatIndex(spark, job_folder(spark, "test-index"))
+    docs = spark.createDataFrame([(1, words(7, 80)), (2, words(7, 80)), (None, words(7, 80))], "doc_id long, text string")
+    index.add(docs.limit(0))
+    index.add(docs, docs)
+    index.add(docs.limit(0), docs)
+    removed = {r["doc_id"]: r["n_removed"] for r in index.remove_repeats(docs).collect()}
+    assert removed == {1: len(words(7, 80).encode()), 2: len(words(7, 80).encode()), None: 0}
+
+
 def test_long_texts_are_indexed_in_parts():
     text = np.frombuffer((words(60, 900) + words(61, 50) * 2).encode(), np.uint8)
     offsets = np.array([0, len(text)])
