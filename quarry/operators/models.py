@@ -9,10 +9,12 @@ candidates and folds and keeps the scores.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (LinearSVC, MultilayerPerceptronClassifier,
                                        RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -185,6 +187,43 @@ def timed_fit(estimator, train: DataFrame):
     return model, time.perf_counter() - start
 
 
+def cross_validate(train: DataFrame, candidates: Sequence[Callable[[int], Estimator]], fold: str = "fold",
+                   label: str = "label", parallelism: int = 8) -> list[dict[str, float]]:
+    """Per candidate the mean accuracy on the rows it was fitted on (``train``), on the fold it
+    was not fitted on (``held_out``) and the mean ``seconds`` of a fit, over all folds.
+
+    A candidate builds an estimator for a given number of rows. The fits are independent jobs,
+    a few at a time; all models of a fold are then scored in one read of the rows.
+    """
+    sizes = {r[fold]: r["count"] for r in train.groupBy(fold).count().collect()}
+    total = sum(sizes.values())
+    scores = [[] for _ in candidates]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        fits = {number: [pool.submit(timed_fit, build(total - size), train.where(F.col(fold) != number))
+                         for build in candidates] for number, size in sorted(sizes.items())}
+        for number in list(fits):
+            models, seconds = zip(*(fit.result() for fit in fits.pop(number)))
+            for i, (own, held_out) in enumerate(_fold_accuracies(models, train, F.col(fold) == number, label)):
+                scores[i].append((own, held_out, seconds[i]))
+    return [dict(zip(("train", "held_out", "seconds"), np.mean(found, axis=0).tolist())) for found in scores]
+
+
+def _fold_accuracies(models: Sequence[Model], rows: DataFrame, held_out: Column,
+                     label: str) -> list[tuple[float, float]]:
+    """Each model's accuracy on the rows outside and inside the fold, from one aggregate."""
+    scored = rows.withColumn("held_out", held_out)
+    averages = []
+    for i, model in enumerate(models):
+        for name in ("rawPredictionCol", "probabilityCol"):
+            if model.hasParam(name):
+                model.set(model.getParam(name), "")
+        scored = model.setPredictionCol(f"prediction_{i}").transform(scored)
+        right = (F.col(f"prediction_{i}") == F.col(label)).cast("double")
+        averages += [F.avg(F.when(~F.col("held_out"), right)), F.avg(F.when(F.col("held_out"), right))]
+    found = scored.agg(*averages).first()
+    return list(zip(found[::2], found[1::2]))
+
+
 def rmse(predictions: DataFrame, label: str, prediction: str = "prediction") -> float:
     """Root-mean-square error of the predictions (a scalar)."""
     e = F.col(label) - F.col(prediction)

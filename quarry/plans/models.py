@@ -8,8 +8,9 @@ the same stored features.
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,8 +76,9 @@ def assign_folds(spark: SparkSession, base_dir: str) -> DataFrame:
     return md.assign_folds(_samples(spark, base_dir), "label", FOLDS, SPLIT_SEED).select("row_id", "fold")
 
 
-def _prepared(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
-    """Split flag, fold, raw and standardised features, written once and cached."""
+@contextmanager
+def _prepared(spark: SparkSession, base_dir: str, out: str) -> Iterator[DataFrame]:
+    """Split flag, fold, raw and standardised features, written once and cached while in use."""
     samples = _samples(spark, base_dir).select("row_id", *NUMERIC, "label")
     split = md.train_test_split(samples, TEST_SHARE, SPLIT_SEED)
     folds = md.assign_folds(split, "label", FOLDS, SPLIT_SEED)
@@ -85,7 +87,11 @@ def _prepared(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
     raw = md.assemble(scaled, NUMERIC, "raw_features")
     z = md.assemble(raw, STANDARD, "z_features")
     stored = save_table(spark, z.withColumn("label", F.col("label").cast("double")), f"{out}/prepared")
-    return stored.cache()
+    stored.cache()
+    try:
+        yield stored
+    finally:
+        stored.unpersist()
 
 
 def _with_rff(df: DataFrame) -> DataFrame:
@@ -134,44 +140,41 @@ def _fit_svm(df: DataFrame, features: str, c: float):
 
 def linear_regression_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least squares on the 0/1 label, predictions rounded; train and test accuracy."""
-    df = _prepared(spark, base_dir, output_folder(spark, "linear_regression_classifier"))
-    return _accuracy_row(spark, *_fit_linear_regression(df))
+    with _prepared(spark, base_dir, output_folder(spark, "linear_regression_classifier")) as df:
+        return _accuracy_row(spark, *_fit_linear_regression(df))
 
 
 def mlp_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-hidden-layer (100 units) network on raw features; train and test accuracy."""
-    df = _prepared(spark, base_dir, output_folder(spark, "mlp_classifier"))
-    return _accuracy_row(spark, *_fit_mlp(df))
+    with _prepared(spark, base_dir, output_folder(spark, "mlp_classifier")) as df:
+        return _accuracy_row(spark, *_fit_mlp(df))
 
 
 def random_forest_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """MLlib random forest on raw features; train and test accuracy."""
-    df = _prepared(spark, base_dir, output_folder(spark, "random_forest_classifier"))
-    return _accuracy_row(spark, *_fit_forest(df, FOREST_TREES, FOREST_DEPTH))
+    with _prepared(spark, base_dir, output_folder(spark, "random_forest_classifier")) as df:
+        return _accuracy_row(spark, *_fit_forest(df, FOREST_TREES, FOREST_DEPTH))
 
 
 def linear_svm(spark: SparkSession, base_dir: str) -> DataFrame:
     """Linear support vector classifier (C = 1) on standardised features."""
-    df = _prepared(spark, base_dir, output_folder(spark, "linear_svm"))
-    return _accuracy_row(spark, *_fit_svm(df, "z_features", SVM_C))
+    with _prepared(spark, base_dir, output_folder(spark, "linear_svm")) as df:
+        return _accuracy_row(spark, *_fit_svm(df, "z_features", SVM_C))
 
 
 def rbf_svm(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gaussian-kernel SVM (C = 1), the kernel approximated by random Fourier features."""
-    df = _with_rff(_prepared(spark, base_dir, output_folder(spark, "rbf_svm")))
-    return _accuracy_row(spark, *_fit_svm(df, "rff_features", SVM_C))
+    with _prepared(spark, base_dir, output_folder(spark, "rbf_svm")) as df:
+        return _accuracy_row(spark, *_fit_svm(_with_rff(df), "rff_features", SVM_C))
 
 
-def _forest_cv(spark: SparkSession, df: DataFrame) -> list[tuple[int, int, float]]:
+def _forest_cv(df: DataFrame) -> list[tuple[int, int, float]]:
     """Mean ten-fold accuracy of every forest candidate on the training rows."""
-    train = df.where(~F.col("is_test")).withColumn("features", F.col("raw_features"))
-    rf = md.forest_classifier(10, 2, SPLIT_SEED)
-    maps = [{rf.numTrees: t, rf.maxDepth: d} for t, d in FOREST_GRID]
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=maps,
-                        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
-                        foldCol="fold", numFolds=FOLDS, parallelism=8)
-    fitted = cv.fit(train)
-    return [(t, d, float(m)) for (t, d), m in zip(FOREST_GRID, fitted.avgMetrics)]
+    def candidate(trees: int, depth: int):
+        return lambda rows: md.forest_classifier(trees, depth, SPLIT_SEED).setFeaturesCol("raw_features")
+
+    scores = md.cross_validate(df.where(~F.col("is_test")), [candidate(t, d) for t, d in FOREST_GRID])
+    return [(t, d, score["held_out"]) for (t, d), score in zip(FOREST_GRID, scores)]
 
 
 def _best(candidates: list[tuple], score_at: int):
@@ -185,58 +188,38 @@ def _best(candidates: list[tuple], score_at: int):
 
 def grid_search_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best (trees, depth) of the 25-candidate grid by ten-fold CV accuracy."""
-    df = _prepared(spark, base_dir, output_folder(spark, "grid_search_forest"))
-    t, d, score = _best(_forest_cv(spark, df), 2)
+    with _prepared(spark, base_dir, output_folder(spark, "grid_search_forest")) as df:
+        t, d, score = _best(_forest_cv(df), 2)
     return spark.createDataFrame([(t, d, score)], "trees int, max_depth int, cv_accuracy double")
 
 
-def _svm_fold_scores(train: DataFrame, kernel: str, c: float, fold: int, fit_rows: int):
-    """Fit one candidate without ``fold``; score both sides of the split in one pass."""
-    features = "rff_features" if kernel == "rbf" else "z_features"
-    rows = train.withColumn("features", F.col(features))
-    model, seconds = md.timed_fit(md.svm_estimator(c, fit_rows), rows.where(F.col("fold") != fold))
-    hit = (F.col("prediction") == F.col("label")).cast("double")
-    held = F.col("fold") == fold
-    scores = model.transform(rows).agg(F.avg(F.when(~held, hit)).alias("train"),
-                                       F.avg(F.when(held, hit)).alias("valid")).first()
-    return scores["train"], scores["valid"], seconds
-
-
-def _svm_cv(df: DataFrame, parallelism: int = 8) -> list[tuple[str, float, float, float, float]]:
-    """Per SVM candidate: mean train accuracy, validation accuracy and fit seconds.
-
-    The sixty (candidate, fold) fits are independent Spark jobs, submitted from a small
-    thread pool so that they share the executors.
-    """
-    from concurrent.futures import ThreadPoolExecutor
+def _svm_cv(df: DataFrame) -> list[tuple[str, float, float, float, float]]:
+    """Per SVM candidate: mean train accuracy, validation accuracy and fit seconds."""
+    def candidate(kernel: str, c: float):
+        return lambda rows: md.svm_estimator(c, rows).setFeaturesCol(
+            "rff_features" if kernel == "rbf" else "z_features")
 
     train = df.where(~F.col("is_test")).cache()
-    sizes = {r["fold"]: r["count"] for r in train.groupBy("fold").count().collect()}
-    total = sum(sizes.values())
-    tasks = [(kernel, c, f) for kernel, c in SVM_GRID for f in range(FOLDS)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(
-            lambda t: _svm_fold_scores(train, t[0], t[1], t[2], total - sizes.get(t[2], 0)), tasks))
-    out = []
-    for i, (kernel, c) in enumerate(SVM_GRID):
-        part = results[i * FOLDS:(i + 1) * FOLDS]
-        out.append((kernel, c, sum(p[0] for p in part) / FOLDS, sum(p[1] for p in part) / FOLDS,
-                    sum(p[2] for p in part) / FOLDS))
-    train.unpersist()
-    return out
+    try:
+        scores = md.cross_validate(train, [candidate(kernel, c) for kernel, c in SVM_GRID])
+    finally:
+        train.unpersist()
+    return [(kernel, c, score["train"], score["held_out"], score["seconds"])
+            for (kernel, c), score in zip(SVM_GRID, scores)]
 
 
 def cross_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean train and validation accuracy and fit time of the six SVM candidates."""
-    df = _with_rff(_prepared(spark, base_dir, output_folder(spark, "cross_validation_report")))
-    return spark.createDataFrame(_svm_cv(df), "kernel string, c double, mean_train_accuracy double, "
+    with _prepared(spark, base_dir, output_folder(spark, "cross_validation_report")) as df:
+        rows = _svm_cv(_with_rff(df))
+    return spark.createDataFrame(rows, "kernel string, c double, mean_train_accuracy double, "
                                  "mean_validation_accuracy double, mean_fit_seconds double")
 
 
 def grid_search_svm(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best SVM kernel and C by ten-fold CV accuracy (ties: smaller C, then linear)."""
-    df = _with_rff(_prepared(spark, base_dir, output_folder(spark, "grid_search_svm")))
-    kernel, c, _, score, _ = _best(_svm_cv(df), 3)
+    with _prepared(spark, base_dir, output_folder(spark, "grid_search_svm")) as df:
+        kernel, c, _, score, _ = _best(_svm_cv(_with_rff(df)), 3)
     return spark.createDataFrame([(kernel, c, score)], "kernel string, c double, cv_accuracy double")
 
 
@@ -248,17 +231,16 @@ def model_comparison_report(spark: SparkSession, base_dir: str, out_dir: str | N
     written as a table.
     """
     out = output_folder(spark, "model_comparison_report", out_dir)
-    df = _with_rff(_prepared(spark, base_dir, out))
-    rows = []
-    rows.append(("linear_regression", *_fit_linear_regression(df), None))
-    rows.append(("mlp", *_fit_mlp(df), None))
-    rows.append(("random_forest", *_fit_forest(df, FOREST_TREES, FOREST_DEPTH), None))
-    rows.append(("svm", *_fit_svm(df, "rff_features", SVM_C), None))
-    t, d, forest_cv = _best(_forest_cv(spark, df), 2)
-    rows.append(("tuned_forest", *_fit_forest(df, t, d), forest_cv))
-    kernel, c, _, svm_cv, _ = _best(_svm_cv(df), 3)
-    rows.append(("tuned_svm", *_fit_svm(df, "rff_features" if kernel == "rbf" else "z_features", c),
-                 svm_cv))
+    with _prepared(spark, base_dir, out) as prepared:
+        df = _with_rff(prepared)
+        t, d, forest_score = _best(_forest_cv(df), 2)
+        kernel, c, _, svm_score, _ = _best(_svm_cv(df), 3)
+        rows = [("linear_regression", *_fit_linear_regression(df), None),
+                ("mlp", *_fit_mlp(df), None),
+                ("random_forest", *_fit_forest(df, FOREST_TREES, FOREST_DEPTH), None),
+                ("svm", *_fit_svm(df, "rff_features", SVM_C), None),
+                ("tuned_forest", *_fit_forest(df, t, d), forest_score),
+                ("tuned_svm", *_fit_svm(df, "rff_features" if kernel == "rbf" else "z_features", c), svm_score)]
     report = spark.createDataFrame(rows, "model string, train_accuracy double, test_accuracy double, "
                                    "cv_accuracy double")
     return save_table(spark, report, f"{out}/report")

@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import assert_matches_sql, data_root
 from quarry.plans import models as plans
@@ -117,3 +118,78 @@ def test_constant_and_null_features_keep_their_rows(spark):
     scaled = md.standardize(rows, ["a", "b"]).fillna(0.0, ["z_0", "z_1"])
     assembled = md.assemble(scaled, ["z_0", "z_1"]).orderBy("row_id").collect()
     assert [list(r["features"]) for r in assembled] == [[-1.0, 0.0], [0.0, 0.0], [1.0, 0.0]]
+
+
+def test_candidates_scored_together_equal_single_fits(spark, small_dir):
+    from quarry.operators import models as md
+
+    rows = md.assign_folds(plans._samples(spark, small_dir).withColumn("label", F.col("label").cast("double")),
+                           "label", 3, 7)
+    rows = md.assemble(rows, plans.NUMERIC[:4]).select("features", "label", "fold").cache()
+    builders = [lambda n: md.forest_classifier(3, 2, 5), lambda n: md.forest_classifier(5, 4, 5),
+                lambda n: md.svm_estimator(0.1, n, max_iter=5)]
+    found = md.cross_validate(rows, builders)
+    for build, scores in zip(builders, found):
+        own, held_out = [], []
+        for fold in range(3):
+            others, rest = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+            model = build(others.count()).fit(others)
+            own.append(md.accuracy_of(model.transform(others)))
+            held_out.append(md.accuracy_of(model.transform(rest)))
+        assert scores["train"] == pytest.approx(np.mean(own), abs=1e-12)
+        assert scores["held_out"] == pytest.approx(np.mean(held_out), abs=1e-12)
+        assert scores["seconds"] > 0
+    rows.unpersist()
+
+
+def test_forest_grid_chooses_the_best_mean(spark, small_dir, monkeypatch):
+    seen = []
+    whole = plans.md.cross_validate
+    monkeypatch.setattr(plans, "FOREST_GRID", [(2, 2), (2, 6), (4, 2)])
+
+    def recorded(train, candidates, **options):
+        seen.extend(whole(train, candidates, **options))
+        return seen
+
+    monkeypatch.setattr(plans.md, "cross_validate", recorded)
+    best = plans.grid_search_forest(spark, small_dir).first()
+    means = {(t, d): s["held_out"] for (t, d), s in zip(plans.FOREST_GRID, seen, strict=True)}
+    assert (best.trees, best.max_depth) == min(means, key=lambda c: (-means[c], c))
+    assert best.cv_accuracy == max(means.values())
+
+
+def test_equal_candidates_go_to_the_simpler_one(spark, small_dir, monkeypatch):
+    sizes = []
+
+    def scores(best: set[int]):
+        def score(train, candidates):
+            sizes.append((len(candidates), train.select("fold").distinct().count()))
+            return [{"train": 1.0, "held_out": 0.9 if i in best else 0.5, "seconds": 1.0}
+                    for i in range(len(candidates))]
+        return score
+
+    ties = {plans.FOREST_GRID.index(c) for c in ((30, 8), (30, 6), (50, 2))}
+    monkeypatch.setattr(plans.md, "cross_validate", scores(ties))
+    assert tuple(plans.grid_search_forest(spark, small_dir).first()) == (30, 6, 0.9)
+    ties = {plans.SVM_GRID.index(c) for c in (("rbf", 0.01), ("linear", 0.01), ("linear", 0.1))}
+    monkeypatch.setattr(plans.md, "cross_validate", scores(ties))
+    assert tuple(plans.grid_search_svm(spark, small_dir).first()) == ("linear", 0.01, 0.9)
+    assert sizes == [(25, 10), (6, 10)]
+
+
+def test_comparison_keeps_the_three_accuracies_apart(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(plans, "FOREST_GRID", [(3, 2), (5, 4)])
+    monkeypatch.setattr(plans, "SVM_GRID", [("linear", 0.01), ("rbf", 0.01)])
+    monkeypatch.setattr(plans, "FOREST_TREES", 5)
+    report = plans.model_comparison_report(spark, small_dir, str(tmp_path))
+    rows = {r.model: r for r in report.collect()}
+    assert set(rows) == {"linear_regression", "mlp", "random_forest", "svm", "tuned_forest", "tuned_svm"}
+    assert {m for m, r in rows.items() if r.cv_accuracy is not None} == {"tuned_forest", "tuned_svm"}
+    single = plans.linear_regression_classifier(spark, small_dir).first()
+    assert tuple(rows["linear_regression"])[1:3] == tuple(single)
+    forest = plans.grid_search_forest(spark, small_dir).first()
+    assert rows["tuned_forest"].cv_accuracy == pytest.approx(forest.cv_accuracy, abs=1e-12)
+    with plans._prepared(spark, small_dir, str(tmp_path / "again")) as df:
+        refit = plans._fit_forest(df, forest.trees, forest.max_depth)
+    assert tuple(rows["tuned_forest"])[1:3] == pytest.approx(refit, abs=1e-12)
+    assert spark.read.parquet(f"{tmp_path}/report").count() == 6
