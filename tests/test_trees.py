@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from table_checks import assert_matches_sql
 from quarry.operators import trees as tr
 from quarry.plans import trees as plans
-from quarry.session import job_folder
+from quarry.session import job_folder, path_exists
 
 # Six rows with a numeric, a text and a numeric column; labels 0 0 1 0 1 1.
 SIX = [(0, 7.0, "oak", -1.5, 0), (1, 6.0, "elm", 0.5, 0), (2, 9.0, "oak", 4.0, 1),
@@ -215,6 +215,22 @@ def test_only_the_smaller_sibling_is_counted(spark, small_dir):
     assert counted <= rows.agg(F.sum("w")).first()[0] / 2
 
 
+def test_small_nodes_split_alike_in_one_task_and_level_by_level(spark):
+    features = [[None, float("nan"), 1.0, 2.5, -0.0], [3.0, 0.0, None], [None, "é", "b", "a"]]
+    rows = [(i, *(f[i * (k + 3) // 2 % len(f)] for k, f in enumerate(features)), int(i * i % 11 < 5)) for i in range(120)]
+    df = spark.createDataFrame(rows, "row_id long, x double, y double, c string, label int")
+    weights = tr.bootstrap_weights(spark, df, "row_id", 2, 3)
+    found = []
+    for limit in (0, tr.TASK_ROWS):
+        out = job_folder(spark, "test_task_rows")
+        nodes = tr.fit_trees(spark, df, ["x", "y"], ["c"], "label", out, weights=weights, feature_seed=1, min_rows=3,
+                             max_depth=4, task_rows=limit)
+        found.append(sorted(repr(r.asDict() | {"gain": r.gain and round(r.gain, 12)}) for r in nodes.collect()))
+        # In one task, deeper levels need no tables, and so no jobs, of their own.
+        assert path_exists(spark, f"{out}/rows_2") == (limit == 0)
+    assert found[0] == found[1] and len(found[0]) > 10
+
+
 def test_full_tree_fits_training_rows(spark):
     # Separable rows: a full tree must reproduce every training label.
     rows = [(i, float(i % 7), "a" if i % 3 else "b", int((i % 7) > 3 or i % 3 == 0)) for i in range(60)]
