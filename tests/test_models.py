@@ -142,6 +142,26 @@ def test_candidates_scored_together_equal_single_fits(spark, small_dir):
     rows.unpersist()
 
 
+def test_forests_of_several_depths_share_one_exact_fit(spark, mid_dir, monkeypatch):
+    from quarry.operators import models as md
+
+    rows = plans._samples(spark, mid_dir).withColumn("label", F.col("label").cast("double"))
+    rows = md.assemble(md.assign_folds(rows, "label", 2, 7), plans.NUMERIC).select("features", "label", "fold").cache()
+    expected = []
+    for depth in (1, 3, 7):
+        for fold in range(2):
+            model = md.forest_classifier(6, depth, 5).fit(rows.where(F.col("fold") != fold))
+            expected.append([md.accuracy_of(model.transform(rows.where(F.col("fold") == side))) for side in (1 - fold, fold)])
+    fits, timed_fit = [], md.timed_fit
+    monkeypatch.setattr(md, "timed_fit", lambda *given: fits.append(given) or timed_fit(*given))
+    found = md.cross_validate(rows, [lambda n, d=d: md.forest_classifier(6, d, 5) for d in (1, 3, 7)])
+    for i, scores in enumerate(found):
+        own, held_out = np.mean(expected[2 * i:2 * i + 2], axis=0)
+        assert (scores["train"], scores["held_out"]) == pytest.approx((own, held_out), abs=1e-12)
+    assert len(fits) == 2
+    rows.unpersist()
+
+
 def test_forest_grid_chooses_the_best_mean(spark, small_dir, monkeypatch):
     seen = []
     whole = plans.md.cross_validate
