@@ -162,6 +162,40 @@ def test_forests_of_several_depths_share_one_exact_fit(spark, mid_dir, monkeypat
     rows.unpersist()
 
 
+def test_machines_fitted_together_are_as_good_as_single_fits(spark):
+    from quarry.operators import models as md
+
+    # Points and labels made up for this test: a noisy line between the classes.
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(400, 2))
+    y = (x @ [2.0, -1.0] + 0.3 + rng.normal(scale=0.5, size=400) > 0).astype(float)
+    rows = spark.createDataFrame([(*map(float, a), float(b), i % 2) for i, (a, b) in enumerate(zip(x, y))],
+                                 "a double, b double, label double, fold int").coalesce(1)
+    rows = md.assemble(rows, ["a", "b"]).cache()
+    scores = md.cross_validate(rows, [md.SvmCandidate(0.1, "features")])[0]
+    models = [md.svm_estimator(0.1, 200).fit(rows.where(F.col("fold") != fold)) for fold in range(2)]
+    for name, shift in (("train", 1), ("held_out", 0)):
+        single = [md.accuracy_of(m.transform(rows.where(F.col("fold") == (f + shift) % 2))) for f, m in enumerate(models)]
+        assert scores[name] == pytest.approx(np.mean(single), abs=0.015)
+    assert scores["seconds"] > 0
+    rows.unpersist()
+
+
+def test_solver_reaches_the_lowest_point_of_a_kinked_function():
+    from quarry.operators import hinge
+
+    solver = hinge.minimise(np.array([4.0, -3.0]))
+    point = next(solver)
+    for _ in range(1000):
+        away = point - [1.0, 2.0]
+        try:
+            point = solver.send((abs(away[0]) + away @ away + 1.0, np.array([np.sign(away[0]), 0.0]) + 2 * away))
+        except StopIteration as end:
+            assert end.value == pytest.approx([1.0, 2.0], abs=0.01)
+            return
+    pytest.fail("the solver did not end")
+
+
 def test_forest_grid_chooses_the_best_mean(spark, small_dir, monkeypatch):
     seen = []
     whole = plans.md.cross_validate
