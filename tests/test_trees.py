@@ -231,6 +231,17 @@ def test_small_nodes_split_alike_in_one_task_and_level_by_level(spark):
     assert found[0] == found[1] and len(found[0]) > 10
 
 
+def test_few_rows_are_drawn_and_labelled_by_many_tasks(spark):
+    # Growing and walking trees takes long for its few bytes, so one part of input must not stay one task.
+    df = spark.range(200).selectExpr("id AS row_id", "double(id % 9) AS x", "string(id % 4) AS c", "int(id % 5 = 0) AS label").coalesce(1)
+    out = job_folder(spark, "test_many_tasks")
+    nodes = tr.fit_trees(spark, df, ["x"], ["c"], "label", out, weights=tr.bootstrap_weights(spark, df, "row_id", 2, 3), feature_seed=1)
+    cores = spark.sparkContext.defaultParallelism
+    assert len(spark.read.parquet(f"{out}/rows_0").inputFiles()) > cores
+    labelled = tr.predict(df, nodes, ["x"], ["c"], df.selectExpr("0 AS tree", "row_id"))
+    assert labelled.select(F.spark_partition_id()).distinct().count() > cores
+
+
 def test_full_tree_fits_training_rows(spark):
     # Separable rows: a full tree must reproduce every training label.
     rows = [(i, float(i % 7), "a" if i % 3 else "b", int((i % 7) > 3 or i % 3 == 0)) for i in range(60)]
