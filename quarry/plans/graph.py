@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import graph as g
 from quarry.operators import pagerank as pr
 from quarry.plans.common import output_folder, save_table
-from quarry.session import job_folder
+from quarry.session import job_folder, parts_for
 from quarry.sources.tables import read_table
 from quarry.sources.text import write_tsv
 
@@ -145,8 +145,10 @@ def degree_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def intended_degree_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Degree leaders after removing repeated rows and keeping weight >= 5."""
-    clean = g.filter_edges(g.distinct_edges(_edges(spark, base_dir)), 5)
-    return g.degree_leaders(g.degree_table(clean))
+    edges = _edges(spark, base_dir)
+    leaders = g.degree_leaders(g.degree_table(g.filter_edges(g.distinct_edges(edges), 5)))
+    with parts_for(spark, 2 * edges.count()):
+        return save_table(spark, leaders, f"{job_folder(spark, 'intended_degree_leaders')}/table")
 
 
 def edge_contributions(spark: SparkSession, base_dir: str) -> DataFrame:

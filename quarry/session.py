@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +38,30 @@ def build_session(app_name: str = "quarry", master: str | None = None,
     return spark
 
 
+# Rows that a shuffled part should hold at most, and the bytes that this many take on disk.
+PART_ROWS = 1_000_000
+PART_SIZES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m", "spark.sql.files.maxPartitionBytes": "32m"}
+
+
+@contextmanager
+def parts_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs that run inside deal ``rows`` rows to as many tasks as it takes to keep each small.
+
+    With a fixed number of parts, the memory of a task that groups or joins them grows with
+    the table. The former settings hold again afterwards.
+    """
+    parts = "spark.sql.shuffle.partitions"
+    wanted = {parts: str(max(int(spark.conf.get(parts)), -(-rows // PART_ROWS))), **PART_SIZES}
+    before = {key: spark.conf.get(key) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def checkpoint_folder(spark: SparkSession, required: bool = True) -> str | None:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

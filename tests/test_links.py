@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from table_checks import assert_matches_sql
+from quarry import session
 from quarry.operators import cleaning, links
+from quarry.plans import graph as graph_jobs
 from quarry.plans import links as link_jobs
 from quarry.plans import ngrams as ngram_jobs
 from quarry.session import job_folder
@@ -54,3 +59,16 @@ def test_column_types(spark):
     got = {r.column_name: tuple(r)[1:] for r in cleaning.infer_column_types(df, df.columns).collect()}
     assert got == {"whole": ("integer", 0, 4, 0, 0, 3), "real": ("double", 0, 2, 2, 0, 4),
                    "empty": ("string", 4, 0, 0, 0, 3), "mixed": ("string", 1, 2, 0, 1, 2)}
+
+
+@pytest.mark.parametrize("job", [graph_jobs.intended_degree_leaders])
+def test_parts_grow_in_number_with_the_edges(spark, tmp_path, monkeypatch, job):
+    # A task's memory stays bounded only if larger tables are shuffled to more parts.
+    spark.range(400).selectExpr("id % 90 AS src", "id * 7 % 101 AS dst", "int(9) AS weight").write.parquet(f"{tmp_path}/graph_edges.parquet")
+    parts, seen = "spark.sql.shuffle.partitions", []
+    monkeypatch.setattr(session, "PART_ROWS", 20)
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: seen.append(spark.conf.get(parts)) or write(self, *a, **k))
+    before = spark.conf.get(parts)
+    assert job(spark, str(tmp_path)).count() > 0
+    assert set(seen) == {"40"} and spark.conf.get(parts) == before
