@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators import links
 from quarry.operators.graph import filter_edges
-from quarry.session import job_folder
+from quarry.plans.common import save_table
+from quarry.session import job_folder, parts_for
 from quarry.sources.tables import read_table
 
 MIN_LINK_WEIGHT = 5
@@ -40,7 +41,9 @@ FROM r JOIN b USING (product_id) WHERE rank <= 5
 def graph_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """The islands formed by links of weight 5 or more: every node's island and its size."""
     edges = read_table(spark, base_dir, "graph_edges")
-    return links.components(edges, filter_edges(edges, MIN_LINK_WEIGHT), job_folder(spark, "graph_components"))
+    out = job_folder(spark, "graph_components")
+    with parts_for(spark, 2 * edges.count()):
+        return save_table(spark, links.components(edges, filter_edges(edges, MIN_LINK_WEIGHT), out), f"{out}/table")
 
 
 def triangle_counts(spark: SparkSession, base_dir: str) -> DataFrame:
