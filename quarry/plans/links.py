@@ -48,7 +48,9 @@ def graph_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def triangle_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """How tightly each node's neighbours are linked: its triangles and clustering coefficient."""
-    return links.triangle_counts(read_table(spark, base_dir, "graph_edges").select("src", "dst"))
+    edges = read_table(spark, base_dir, "graph_edges").select("src", "dst")
+    with parts_for(spark, 2 * edges.count()):
+        return save_table(spark, links.triangle_counts(edges), f"{job_folder(spark, 'triangle_counts')}/table")
 
 
 def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:

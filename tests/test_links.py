@@ -61,7 +61,7 @@ def test_column_types(spark):
                    "empty": ("string", 4, 0, 0, 0, 3), "mixed": ("string", 1, 2, 0, 1, 2)}
 
 
-@pytest.mark.parametrize("job", [link_jobs.graph_components, graph_jobs.intended_degree_leaders])
+@pytest.mark.parametrize("job", [link_jobs.graph_components, link_jobs.triangle_counts, graph_jobs.intended_degree_leaders])
 def test_parts_grow_in_number_with_the_edges(spark, tmp_path, monkeypatch, job):
     # A task's memory stays bounded only if larger tables are shuffled to more parts.
     spark.range(400).selectExpr("id % 90 AS src", "id * 7 % 101 AS dst", "int(9) AS weight").write.parquet(f"{tmp_path}/graph_edges.parquet")
