@@ -215,6 +215,17 @@ def test_only_the_smaller_sibling_is_counted(spark, small_dir):
     assert counted <= rows.agg(F.sum("w")).first()[0] / 2
 
 
+def test_counts_of_a_large_node_take_no_row_per_value(spark):
+    # A thousand distinct values of two features are counted in arrays, one per range of values.
+    df = spark.range(1000).selectExpr("id AS row_id", "double(id) AS x", "string(id % 300) AS c", "int(id > 700) AS label")
+    out = job_folder(spark, "test_counts_in_arrays")
+    nodes = tr.fit_trees(spark, df, ["x"], ["c"], "label", out)
+    counts = spark.read.parquet(f"{out}/counts_0")
+    assert counts.count() <= 2 * tr.VALUE_PARTS
+    assert counts.agg(F.sum(F.size("n"))).first()[0] == 1300 and counts.agg(F.sum("n_sum")).first()[0] == 2000
+    assert [(r.feature, r.num_value) for r in nodes.where("node = '0'").collect()] == [("x", 700.0)]
+
+
 def test_small_nodes_split_alike_in_one_task_and_level_by_level(spark):
     features = [[None, float("nan"), 1.0, 2.5, -0.0], [3.0, 0.0, None], [None, "é", "b", "a"]]
     rows = [(i, *(f[i * (k + 3) // 2 % len(f)] for k, f in enumerate(features)), int(i * i % 11 < 5)) for i in range(120)]
